@@ -1,9 +1,13 @@
-"""Text rules: call durations, HTML notes, contact match keys, timestamp text."""
+"""Text rules: call durations, HTML notes, contact match keys, timestamp text.
+
+Rules are Spark SQL text over column names (see `sqltext`).
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from leadflow.functions.sqltext import expr, q
 
 # Whole-text HH:MM:SS with two digits each (`\z` is the true end of input).
 HMS_PATTERN = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -17,73 +21,78 @@ CONNECTED_STATUS = {
 }
 
 
-def _col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def hms_seconds(c) -> Column:
+def hms_seconds_sql(c: str) -> str:
     """'HH:MM:SS' -> seconds (bigint); caller checks the form first."""
-    c = _col(c)
-    def part(i: int) -> Column:
-        return F.split_part(c, F.lit(":"), F.lit(i)).cast("bigint")
-    return part(1) * 3600 + part(2) * 60 + part(3)
+    return " + ".join(f"CAST(split_part({c}, ':', {i}) AS BIGINT) * {m}" for i, m in ((1, 3600), (2, 60), (3, 1)))
 
 
-def is_connected_call(service="service", status="status") -> Column:
+def is_connected_call_sql(service: str = "service", status: str = "status") -> str:
     """The call reached its service's own connected status (exact, case-sensitive)."""
-    s, st = _col(service), _col(status)
-    cond = F.lit(False)
-    for svc, ok in CONNECTED_STATUS.items():
-        cond = cond | ((s == svc) & (st == ok))
-    return F.coalesce(cond, F.lit(False))
+    conds = " OR ".join(f"({service} = {q(s)} AND {status} = {q(ok)})" for s, ok in CONNECTED_STATUS.items())
+    return f"coalesce({conds}, false)"
+
+
+def is_connected_call(service: str = "service", status: str = "status") -> Column:
+    return expr(is_connected_call_sql(service, status))
+
 
+def call_seconds_sql(service: str = "service", status: str = "status", call_duration: str = "call_duration",
+                     duration: str = "duration") -> str:
+    pat = q(HMS_PATTERN)
+    return (f"CASE WHEN {service} IN ('OZONETEL', 'CALL_LOGGER') AND {status} = 'COMPLETED' "
+            f"AND {call_duration} RLIKE {pat} THEN {hms_seconds_sql(call_duration)} "
+            f"WHEN {service} = 'KNOWLARITY' AND {status} = 'Connected' AND {duration} RLIKE {pat} "
+            f"THEN {hms_seconds_sql(duration)} "
+            f"WHEN {service} = 'SALES_TRAIL' AND {status} = 'ANSWERED' THEN try_cast({duration} AS BIGINT) END")
 
-def call_seconds(service="service", status="status", call_duration="call_duration",
-                 duration="duration") -> Column:
+
+def call_seconds(service: str = "service", status: str = "status", call_duration: str = "call_duration",
+                 duration: str = "duration") -> Column:
     """Talk seconds under the per-service rule; NULL when the rule gives none.
 
     OZONETEL / CALL_LOGGER + 'COMPLETED' + call_duration HH:MM:SS;
     KNOWLARITY + 'Connected' + duration HH:MM:SS; SALES_TRAIL + 'ANSWERED' +
     duration as integer text. Case-sensitive, nothing trimmed.
     """
-    s, st = _col(service), _col(status)
-    cd, d = _col(call_duration), _col(duration)
-    return (
-        F.when(s.isin("OZONETEL", "CALL_LOGGER") & (st == "COMPLETED") & cd.rlike(HMS_PATTERN),
-               hms_seconds(cd))
-        .when((s == "KNOWLARITY") & (st == "Connected") & d.rlike(HMS_PATTERN), hms_seconds(d))
-        .when((s == "SALES_TRAIL") & (st == "ANSWERED"), d.try_cast("bigint"))
-    )
+    return expr(call_seconds_sql(service, status, call_duration, duration))
+
 
+def html_to_text_sql(c: str) -> str:
+    t = c
+    for old, new in (("</p>", "\n"), ("</div>", "\n"), ("&lt;", "<"), ("&gt;", ">"), ("&amp;", "&")):
+        t = f"replace({t}, {q(old)}, {q(new)})"
+    return f"trim(regexp_replace({t}, '<[^>]+>', ''))"
 
-def html_to_text(c) -> Column:
+
+def html_to_text(c: str) -> Column:
     """Notes HTML fragment -> plain text.
 
     In this order: '</p>' and '</div>' become a newline; '&lt;', '&gt;',
     '&amp;' are decoded; every '<...>' group is removed (decoded ones too);
     leading and trailing spaces (U+0020 only) are trimmed.
     """
-    t = _col(c)
-    t = F.replace(t, F.lit("</p>"), F.lit("\n"))
-    t = F.replace(t, F.lit("</div>"), F.lit("\n"))
-    t = F.replace(t, F.lit("&lt;"), F.lit("<"))
-    t = F.replace(t, F.lit("&gt;"), F.lit(">"))
-    t = F.replace(t, F.lit("&amp;"), F.lit("&"))
-    t = F.regexp_replace(t, r"<[^>]+>", "")
-    return F.trim(t)
+    return expr(html_to_text_sql(c))
+
 
+def phone_key_sql(c: str) -> str:
+    return f"coalesce(regexp_replace(right({c}, 10), '[^0-9]', ''), '')"
 
-def phone_key(c) -> Column:
+
+def phone_key(c: str) -> Column:
     """Last 10 characters, then digits only; NULL -> ''."""
-    return F.coalesce(F.regexp_replace(F.right(_col(c), F.lit(10)), r"[^0-9]", ""), F.lit(""))
+    return expr(phone_key_sql(c))
+
+
+def email_key_sql(c: str) -> str:
+    return f"coalesce(lower({c}), '')"
 
 
-def email_key(c) -> Column:
+def email_key(c: str) -> Column:
     """Lower-case, untrimmed; NULL -> ''."""
-    return F.coalesce(F.lower(_col(c)), F.lit(""))
+    return expr(email_key_sql(c))
 
 
-def iso_local_text(c) -> Column:
+def iso_local_text(c: str) -> Column:
     """'YYYY-MM-DD HH:MM:SS Asia/Calcutta' -> 'YYYY-MM-DDTHH:MM:SS+05:30'."""
-    t = F.regexp_replace(_col(c), r"(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2}:\d{2})", "$1T$2")
-    return F.replace(t, F.lit(" Asia/Calcutta"), F.lit("+05:30"))
+    pat = q(r"(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2}:\d{2})")
+    return expr(f"replace(regexp_replace({c}, {pat}, '$1T$2'), ' Asia/Calcutta', '+05:30')")

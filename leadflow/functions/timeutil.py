@@ -18,13 +18,24 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+LOCAL_SHIFT = f"INTERVAL {LOCAL_OFFSET_MINUTES} MINUTES"
+
+
+def local_time_sql(c: str) -> str:
+    return f"({c} + {LOCAL_SHIFT})"
+
+
 def local_time(c) -> Column:
-    """UTC timestamp -> local wall-clock timestamp."""
-    return _col(c) + F.expr(f"INTERVAL {LOCAL_OFFSET_MINUTES} MINUTES")
+    """UTC timestamp -> local wall-clock timestamp (column name, SQL text or Column)."""
+    if isinstance(c, str):
+        return F.expr(local_time_sql(c))
+    return c + F.expr(LOCAL_SHIFT)
 
 
 def local_date(c) -> Column:
     """Calendar date of a UTC timestamp in local time."""
+    if isinstance(c, str):
+        return F.expr(f"to_date({local_time_sql(c)})")
     return F.to_date(local_time(c))
 
 
@@ -64,9 +75,9 @@ def month_start(c) -> Column:
     return F.trunc(_col(c), "month")
 
 
-def full_name(first, last) -> Column:
+def full_name(first: str, last: str) -> Column:
     """first, a space, last; NULL when either part is NULL."""
-    return F.concat(_col(first), F.lit(" "), _col(last))
+    return F.expr(f"concat({first}, ' ', {last})")
 
 
 def ordinal_date_text(d) -> Column:

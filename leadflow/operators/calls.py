@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadflow.functions.sqltext import in_list
 from leadflow.functions.text import call_seconds, is_connected_call
-from leadflow.functions.timeutil import local_date, local_time, month_start
+from leadflow.functions.timeutil import local_date, local_time_sql, month_start
 
 CALL_COLUMNS = ["id", "lead_id", "agent_id", "service", "status", "direction", "created_at"]
 RAW_COLUMNS = ["id", "lead_id", "agent_id", "service", "status", "direction",
@@ -31,20 +32,17 @@ def distinct_calls(call_log: DataFrame) -> DataFrame:
 
 def agent_call_stats(calls: DataFrame) -> DataFrame:
     """Decomposable call counters per (lead, agent) of distinct calls."""
-    sec, d = F.col("seconds"), F.col("direction")
-    out_ = d == "OUTBOUND"
-    in_ = d == "INBOUND"
-    inbound_ok = in_ & (F.col("status").isin(*INBOUND_CONNECTED_STATUSES)
-                        | ((F.col("service") == "CALL_LOGGER") & (sec >= 10)))
-    return calls.groupBy("lead_id", "agent_id").agg(
-        F.count("id").alias("calls"),
-        F.count_if(F.coalesce(out_, F.lit(False))).alias("outbound_dialled"),
-        F.count_if(F.coalesce(out_ & (sec > 10), F.lit(False))).alias("outbound_connected"),
-        F.count_if(F.coalesce(in_, F.lit(False))).alias("inbound_calls"),
-        F.count_if(F.coalesce(inbound_ok, F.lit(False))).alias("inbound_connected"),
-        F.sum(sec).alias("_sum_s"),
-        F.sum(F.when(sec > 10, sec)).alias("_sum_long"),
-        F.count(F.when(sec > 10, sec)).alias("_n_long"))
+    inbound_ok = (f"direction = 'INBOUND' AND (status IN ({in_list(INBOUND_CONNECTED_STATUSES)}) "
+                  f"OR (service = 'CALL_LOGGER' AND seconds >= 10))")
+    return calls.groupBy("lead_id", "agent_id").agg(*[F.expr(e) for e in (
+        "count(id) AS calls",
+        "count_if(coalesce(direction = 'OUTBOUND', false)) AS outbound_dialled",
+        "count_if(coalesce(direction = 'OUTBOUND' AND seconds > 10, false)) AS outbound_connected",
+        "count_if(coalesce(direction = 'INBOUND', false)) AS inbound_calls",
+        f"count_if(coalesce({inbound_ok}, false)) AS inbound_connected",
+        "sum(seconds) AS _sum_s",
+        "sum(CASE WHEN seconds > 10 THEN seconds END) AS _sum_long",
+        "count(CASE WHEN seconds > 10 THEN seconds END) AS _n_long")])
 
 
 def role_call_stats(stats: DataFrame, leads: DataFrame, role_col: str) -> DataFrame:
@@ -52,20 +50,19 @@ def role_call_stats(stats: DataFrame, leads: DataFrame, role_col: str) -> DataFr
     owner = leads.select(F.col("id").alias("lead_id"), F.col(role_col).alias("agent_id")) \
         .where(F.col("agent_id").isNotNull())
     x = stats.join(owner, ["lead_id", "agent_id"])
-    return x.select(
+    return x.selectExpr(
         "lead_id", "calls", "outbound_dialled", "outbound_connected", "inbound_calls", "inbound_connected",
-        F.expr("_sum_s div 60").alias("total_minutes"),
-        F.when(F.col("_n_long") > 0, F.expr("_sum_long div (_n_long * 60)")).alias("avg_minutes"))
+        "_sum_s div 60 AS total_minutes",
+        "CASE WHEN _n_long > 0 THEN _sum_long div (_n_long * 60) END AS avg_minutes")
 
 
 def call_event_summary(calls: DataFrame) -> DataFrame:
     """Per lead: first/last local call time, calls, answered calls."""
-    answered = F.lower(F.col("status")).isin(*ANSWERED_STATUSES)
-    return calls.groupBy("lead_id").agg(
-        local_time(F.min("created_at")).alias("first_call_at"),
-        local_time(F.max("created_at")).alias("last_call_at"),
-        F.count("id").alias("calls"),
-        F.count_if(F.coalesce(answered, F.lit(False))).alias("answered_calls"))
+    return calls.groupBy("lead_id").agg(*[F.expr(e) for e in (
+        f"{local_time_sql('min(created_at)')} AS first_call_at",
+        f"{local_time_sql('max(created_at)')} AS last_call_at",
+        "count(id) AS calls",
+        f"count_if(coalesce(lower(status) IN ({in_list(ANSWERED_STATUSES)}), false)) AS answered_calls")])
 
 
 def _blank(c: Column) -> Column:

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadflow.functions.timeutil import local_time
+from leadflow.functions.sqltext import in_list
+from leadflow.functions.timeutil import local_time, local_time_sql
 from leadflow.operators.ordering import DEFAULT_BLOCK_WIDTH, id_block, top_n, with_previous
 
 # Funnel milestones of the counselling audit: output column -> statuses.
@@ -51,8 +52,9 @@ def dedupe_copies(df: DataFrame, key: str) -> DataFrame:
 def first_times(df: DataFrame, key: str, ts: str, status: str,
                 sets: dict[str, list[str]], local: bool = True) -> DataFrame:
     """Per key, the earliest (local) time of a row whose status is in each set."""
-    t = local_time(ts) if local else F.col(ts)
-    aggs = [F.min(F.when(F.col(status).isin(*vals), t)).alias(name) for name, vals in sets.items()]
+    t = local_time_sql(ts) if local else ts
+    aggs = [F.expr(f"min(CASE WHEN {status} IN ({in_list(vals)}) THEN {t} END)").alias(name)
+            for name, vals in sets.items()]
     return df.groupBy(key).agg(*aggs)
 
 
@@ -99,16 +101,15 @@ def cycle_milestones(history: DataFrame, bounds: DataFrame,
     """
     rows = history.select("lead_id", "history_date", "status").join(
         bounds.select("lead_id", "first_start", "second_start", "last_start"), "lead_id", "left")
-    hd = F.col("history_date")
-    in_first = (hd >= F.col("first_start")) & (hd < F.col("second_start"))
-    in_last = hd >= F.col("last_start")
-    t = local_time("history_date")
+    in_first = "history_date >= first_start AND history_date < second_start"
+    in_last = "history_date >= last_start"
+    t = local_time_sql("history_date")
     aggs = []
     for name, vals in sets.items():
         base = name[:-3] if name.endswith("_at") else name
-        hit = F.col("status").isin(*vals)
-        aggs.append(F.min(F.when(hit & in_first, t)).alias(f"first_{base}_at"))
-        aggs.append(F.min(F.when(hit & in_last, t)).alias(f"last_{base}_at"))
+        hit = f"status IN ({in_list(vals)})"
+        aggs.append(F.expr(f"min(CASE WHEN {hit} AND {in_first} THEN {t} END)").alias(f"first_{base}_at"))
+        aggs.append(F.expr(f"min(CASE WHEN {hit} AND {in_last} THEN {t} END)").alias(f"last_{base}_at"))
     return rows.groupBy("lead_id").agg(*aggs)
 
 
@@ -119,16 +120,14 @@ def final_status_summary(history: DataFrame) -> DataFrame:
     lead and its time the latest non-LOST row's; both only when now LOST.
     """
     agg = history.groupBy("lead_id").agg(
-        F.max_by("status", "history_id").alias("cur_status"),
-        F.max("history_date").alias("_last"),
-        F.max(F.when(F.col("status") != LOST, F.col("status"))).alias("_before"),
-        F.max(F.when(F.col("status") != LOST, F.col("history_date"))).alias("_before_at"))
-    lost = F.col("cur_status") == LOST
-    return agg.select(
-        "lead_id", "cur_status",
-        local_time("_last").alias("cur_status_at"),
-        F.when(lost, F.col("_before")).alias("status_before_lost"),
-        F.when(lost, local_time("_before_at")).alias("status_before_lost_at"))
+        F.expr("max_by(status, history_id)").alias("cur_status"),
+        F.expr("max(history_date)").alias("_last"),
+        F.expr(f"max(CASE WHEN status <> '{LOST}' THEN status END)").alias("_before"),
+        F.expr(f"max(CASE WHEN status <> '{LOST}' THEN history_date END)").alias("_before_at"))
+    return agg.selectExpr(
+        "lead_id", "cur_status", f"{local_time_sql('_last')} AS cur_status_at",
+        f"CASE WHEN cur_status = '{LOST}' THEN _before END AS status_before_lost",
+        f"CASE WHEN cur_status = '{LOST}' THEN {local_time_sql('_before_at')} END AS status_before_lost_at")
 
 
 def last_status_change(transitions: DataFrame) -> DataFrame:

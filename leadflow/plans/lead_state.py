@@ -19,7 +19,12 @@ def lead_state(t: Tables) -> DataFrame:
     """Per lead: current status and time, first qualification (NULL when disqualified), last-cycle qualification.
 
     Columns: lead_id, cur_status, cur_status_at, qualified_at, last_qualified_at.
+    Built once per table set; reports that share it share one plan.
     """
+    return t.memo("lead_state", lambda: _lead_state(t))
+
+
+def _lead_state(t: Tables) -> DataFrame:
     hist = t.status_history
     final = H.final_status_summary(hist).select("lead_id", "cur_status", "cur_status_at")
     ms = H.status_milestones(hist, {"qualified_at": H.STATUS_MILESTONES["qualified_at"]})

@@ -70,7 +70,7 @@ def lead_mart_of(t: Tables) -> DataFrame:
     x = x.join(cb, "_counsellor_branch", "left")
 
     dq = F.coalesce(F.col("dis_ql"), F.lit(0))
-    is_bd = F.coalesce(F.col("is_bd"), F.lit(0)) == 1
+    is_bd = "coalesce(is_bd, 0) = 1"
     return x.select(
         "lead_id", "student_id", "name", "email", "phone", local_time("created_at").alias("created_at"),
         "client_country", "country", L.dest_country("country").alias("dest_country"),

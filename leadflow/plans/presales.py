@@ -93,9 +93,9 @@ def _category_counts(base: DataFrame, col: str, as_of) -> DataFrame:
     return trailing_counts(base.withColumn("category", c), "category", "lead_created_date", as_of)
 
 
-def presales_bundle(t: Tables, as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
+def presales_bundle(t: Tables, as_of=DEFAULT_AS_OF, base: DataFrame | None = None) -> dict[str, DataFrame]:
     """The fourteen summaries: {stream, intake, branch, channel} x {all, UK, USA} + {otp, passport} x all."""
-    base = presales_lead_base_of(t, as_of)
+    base = base if base is not None else presales_lead_base_of(t, as_of)
     scopes = {"all": base, "uk": base.where(F.col("dest_country") == "UK"),
               "usa": base.where(F.col("dest_country") == "USA")}
     out: dict[str, DataFrame] = {}
@@ -127,8 +127,17 @@ def presales_summary(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS
 
 def publish_presales_report(spark: SparkSession, base_dir: str, out_root: str,
                             as_of: str = DEFAULT_AS_OF) -> list[str]:
-    """Write each summary (with header) under `out_root/report=<name>`."""
-    return write_bundle(presales_bundle(Tables(spark, base_dir), as_of), out_root, fmt="csv")
+    """Write each summary (with header) under `out_root/report=<name>`.
+
+    The lead base is computed once and kept (memory, spilling to disk) while
+    the fourteen small summaries are written.
+    """
+    t = Tables(spark, base_dir)
+    base = presales_lead_base_of(t, as_of).persist()
+    try:
+        return write_bundle(presales_bundle(t, as_of, base=base), out_root, fmt="csv")
+    finally:
+        base.unpersist()
 
 
 # Reference SQL (DuckDB) with the default as_of.

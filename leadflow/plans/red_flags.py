@@ -144,10 +144,10 @@ def ageing_leads_of(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
     leads = t.leads.where(F.col("is_repeated") == 0).select(F.col("id").alias("lead_id"), "counsellor_id", "intake")
     x = leads.join(staff, "counsellor_id").join(state, "lead_id")
     days = F.date_diff(date_lit(as_of), F.to_date("cur_status_at")).cast("int")
-    return x.select("lead_id", "counsellor_name", "branch_name", "cur_status",
-                    F.concat(L.intake_term("intake"), F.lit(","), F.date_format("intake", "yyyy")).alias("intake_term"),
-                    days.alias("ageing_days"), L.ageing_bucket(days).alias("ageing_bucket"),
-                    L.ageing_bucket_ql(days).alias("ageing_bucket_ql"))
+    return (x.select("lead_id", "counsellor_name", "branch_name", "cur_status",
+                     L.intake_term_year("intake").alias("intake_term"), days.alias("ageing_days"))
+            .select("*", L.ageing_bucket("ageing_days").alias("ageing_bucket"),
+                    L.ageing_bucket_ql("ageing_days").alias("ageing_bucket_ql")))
 
 
 def ageing_leads(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

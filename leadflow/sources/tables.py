@@ -37,6 +37,13 @@ class Tables:
             self._frames[name] = read_table(self.spark, self.base_dir, name)
         return self._frames[name]
 
+    def memo(self, name: str, build):
+        """A derived frame built once per table set (shared by the reports built on it)."""
+        key = "memo:" + name
+        if key not in self._frames:
+            self._frames[key] = build()
+        return self._frames[key]
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)

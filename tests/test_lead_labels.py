@@ -29,10 +29,9 @@ def test_matches_reference_sql(spark, base_dir, query, sql):
 
 
 def test_score_bucket_edges(spark):
-    from pyspark.sql import functions as F
     from leadflow.functions.labels import score_bucket
     df = spark.createDataFrame([(v,) for v in [0.0, 10.0, 10.5, 91.0, -1.0, None, 100.5, 0.1]], "s double")
-    got = [r[0] for r in df.select(score_bucket(F.col("s"))).collect()]
+    got = [r[0] for r in df.select(score_bucket("s")).collect()]
     assert got == ["0", "1-10", "11-20", "91-100", "undi", "undi", "91-100", "1-10"]
 
 
