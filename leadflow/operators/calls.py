@@ -25,9 +25,13 @@ ANSWERED_STATUSES = ["completed", "connected", "answered"]
 
 
 def distinct_calls(call_log: DataFrame) -> DataFrame:
-    """One row per call id with its talk seconds (copies of a call are identical)."""
-    return (call_log.dropDuplicates(["id"])
-            .select(*CALL_COLUMNS, call_seconds().alias("seconds")))
+    """Distinct calls with their talk seconds (copies of a call are identical).
+
+    A distinct over the projected columns is a hash aggregate with a
+    map-side partial step, shuffled on all columns, so copies collapse
+    before the shuffle and no id or lead concentrates in one task.
+    """
+    return call_log.select(*CALL_COLUMNS, call_seconds().alias("seconds")).distinct()
 
 
 def agent_call_stats(calls: DataFrame) -> DataFrame:

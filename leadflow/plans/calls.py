@@ -38,7 +38,8 @@ def call_stats_counsellor(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def call_event_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per lead, first and last call time, calls and answered calls."""
-    return C.call_event_summary(C.distinct_calls(_log(spark, base_dir)))
+    calls = _log(spark, base_dir).select("id", "lead_id", "status", "created_at").distinct()
+    return C.call_event_summary(calls)
 
 
 def call_log_validation(spark: SparkSession, base_dir: str) -> DataFrame:
