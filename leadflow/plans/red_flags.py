@@ -200,17 +200,27 @@ def flagged_rows(t: Tables, as_of=DEFAULT_AS_OF, since=DELAYED_SINCE, excluded_l
 
 
 def red_flag_counts_of(flagged: DataFrame) -> DataFrame:
-    branch = (flagged.where(F.col("branch_name").isNotNull())
-              .groupBy("report", "branch_name").agg(F.count_distinct("lead_id").alias("lead_count"))
-              .select("report", F.lit("branch").alias("grain"), "branch_name",
-                      F.lit(None).cast("string").alias("person"), "lead_count"))
-    by_person = flagged.withColumn(
-        "branch_name", F.when(F.col("report") != "opportunity", F.col("branch_name")))
-    person = (by_person.where(F.col("person").isNotNull()
-                              & (F.col("branch_name").isNotNull() | (F.col("report") == "opportunity")))
-              .groupBy("report", "branch_name", "person").agg(F.count_distinct("lead_id").alias("lead_count"))
-              .select("report", F.lit("person").alias("grain"), "branch_name", "person", "lead_count"))
-    return branch.unionByName(person)
+    """Distinct flagged leads per (report, branch) and per (report, branch, person), in one pass.
+
+    Each flagged row is expanded to the keys of both grains and one distinct
+    count runs over them, so the checks behind `flagged` are computed once.
+    The distinct count shuffles on (keys, lead) first, so a busy branch is
+    still spread over tasks. Opportunity leads are counted per person without
+    a branch.
+    """
+    branch_key = F.when(F.col("branch_name").isNotNull(), F.struct(
+        F.lit("branch").alias("grain"), F.col("branch_name").alias("branch_name"),
+        F.lit(None).cast("string").alias("person")))
+    person_branch = F.when(F.col("report") != "opportunity", F.col("branch_name"))
+    person_key = F.when(F.col("person").isNotNull()
+                        & (person_branch.isNotNull() | (F.col("report") == "opportunity")), F.struct(
+        F.lit("person").alias("grain"), person_branch.alias("branch_name"),
+        F.col("person").cast("string").alias("person")))
+    keys = F.filter(F.array(branch_key, person_key), lambda k: k.isNotNull())
+    x = flagged.select("report", "lead_id", F.explode(keys).alias("_k")).select("report", "lead_id", "_k.*")
+    return (x.groupBy("report", "grain", "branch_name", "person")
+            .agg(F.count_distinct("lead_id").alias("lead_count"))
+            .select("report", "grain", "branch_name", "person", "lead_count"))
 
 
 def red_flag_counts(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
