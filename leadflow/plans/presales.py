@@ -19,6 +19,7 @@ from leadflow.operators.lookups import branch_names, has_any
 from leadflow.operators.summaries import (complete, keep_if_any, term_sort_key, trailing_counts,
                                           with_shares_and_total)
 from leadflow.plans.lead_labels import EXCLUDED_ASSOCIATE_ID, TAG_OTP_VERIFIED
+from leadflow.session import ensure_checkpoint_dir
 from leadflow.sources.sinks import write_bundle
 from leadflow.sources.tables import Tables
 
@@ -119,8 +120,17 @@ def presales_bundle(t: Tables, as_of=DEFAULT_AS_OF, base: DataFrame | None = Non
 
 
 def presales_summary(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """All fourteen pre-sales summaries as one long table keyed by (summary, category)."""
-    bundle = presales_bundle(Tables(spark, base_dir), as_of)
+    """All fourteen pre-sales summaries as one long table keyed by (summary, category).
+
+    The lead base (one row per base lead, built from the status audit, leads
+    and tags) is written once as a reliable checkpoint under the shared
+    checkpoint folder, so the fourteen small summaries read it instead of
+    each re-running its joins.
+    """
+    ensure_checkpoint_dir(spark)
+    t = Tables(spark, base_dir)
+    base = presales_lead_base_of(t, as_of).checkpoint(eager=True)
+    bundle = presales_bundle(t, as_of, base=base)
     return reduce(DataFrame.unionByName,
                   [df.select(F.lit(name).alias("summary"), "*") for name, df in bundle.items()])
 
