@@ -42,8 +42,8 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 MAX_FALSE_SHARE = 0.05
 ERROR_LEVEL = 0.05
-#: One labelled bad document caught outweighs this many good ones lost.
-GOOD_WEIGHT = 2.0
+#: This many bad documents must be caught for every good one lost.
+GOOD_WEIGHT = 5.0
 #: Cutoff tables up to this many strata are broadcast; larger ones join by key.
 BROADCAST_STRATA = 10_000
 
