@@ -10,8 +10,8 @@ fingerprint among a window's 32-byte strings is its anchor, equal windows have
 equal anchors, and neighbouring windows mostly share one. So
 
 1.  each text is cut into segments of windows with a common anchor;
-2.  segments whose anchor occurs only once in the corpus hold no repeat and
-    leave here; segments with equal bytes collapse to one row with a count;
+2.  segments whose anchor occurs only once in the corpus, inside the segment
+    too, hold no repeat and leave here; segments with equal bytes collapse to one row with a count;
 3.  the distinct segments of an anchor meet in one shard, whose suffix array
     is built by induced sorting, and permuted common prefixes of 200 bytes or
     more mark the windows that occur in more than one segment;
@@ -29,7 +29,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType)
+from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, IntegerType, LongType, StringType, StructField, StructType)
 
 from leadflow.llm.suffix_arrays import permuted_common_prefixes, suffix_array
 from leadflow.llm.text_blocks import SpanHasher, blocks
@@ -38,17 +38,15 @@ from leadflow.sources.tables import read_table
 
 REPEAT_BYTES = 200
 ANCHOR_BYTES = 32
-#: One occurrence of an anchor lies in so many windows; a longer segment repeats it within itself.
-ONE_ANCHOR_WINDOWS = REPEAT_BYTES - ANCHOR_BYTES + 1
+WINDOW_GRAMS = REPEAT_BYTES - ANCHOR_BYTES + 1
 #: Bytes of distinct segments that one suffix array indexes, about.
 SHARD_BYTES = 2 << 20
 #: Span lists of up to this many documents are broadcast to the scan that applies them.
 BROADCAST_DOCUMENTS = 200_000
 
 SEGMENT = StructType([StructField("anchor", LongType()), StructField("print", LongType()),
-                      StructField("start", IntegerType()), StructField("windows", IntegerType())])
-SEGMENT_ARROW = pa.struct([("anchor", pa.int64()), ("print", pa.int64()), ("start", pa.int32()),
-                           ("windows", pa.int32())])
+                      StructField("start", IntegerType()), StructField("windows", IntegerType()),
+                      StructField("twice", BooleanType())])
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -64,13 +62,18 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _block_segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(row, anchor, print, start in the row, windows) of every segment of a block."""
+    """(row, anchor, print, start in the row, windows, anchor occurs twice) of every segment of a block."""
     n = len(data)
     if n < REPEAT_BYTES:
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
+        return tuple(np.zeros(0, np.int64) for _ in range(6))
     hasher = SpanHasher(data)
     grams = hasher(np.arange(n - ANCHOR_BYTES + 1), np.arange(ANCHOR_BYTES, n + 1))
-    anchor = sliding_minimum(grams, ONE_ANCHOR_WINDOWS)
+    # the place rides in the low bits: the leftmost and the rightmost smallest string of each window
+    mask = np.uint64((1 << n.bit_length()) - 1)
+    place = np.arange(len(grams), dtype=np.uint64)
+    left = (sliding_minimum((grams & ~mask) | place, WINDOW_GRAMS) & mask).astype(np.int64)
+    right = (~sliding_minimum((grams & ~mask) | (place ^ mask), WINDOW_GRAMS) & mask).astype(np.int64)
+    anchor = grams[left]
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(anchor)]
     inside = np.arange(len(anchor)) + REPEAT_BYTES <= offsets[1:][row]
     new = np.ones(len(anchor), dtype=bool)
@@ -79,23 +82,25 @@ def _block_segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     new[1:] |= inside[1:] != inside[:-1]
     first = np.flatnonzero(new)
     windows = np.diff(np.append(first, len(anchor)))
+    twice = left[first] != right[first + windows - 1]
     use = inside[first]
-    first, windows = first[use], windows[use]
+    first, windows, twice = first[use], windows[use], twice[use]
     return (row[first], anchor[first], hasher(first, first + windows + REPEAT_BYTES - 1),
-            first - offsets[:-1][row[first]], windows)
+            first - offsets[:-1][row[first]], windows, twice)
 
 
 @F.arrow_udf(ArrayType(SEGMENT))
 def segments(text: pa.Array) -> pa.Array:
     """The segments of each whole text; texts under 200 bytes have none."""
-    parts = [(np.zeros(0, np.int64),) * 5]
+    parts = [(np.zeros(0, np.int64),) * 6]
     for at, data, offsets in blocks(text):
         row, *rest = _block_segments(data, offsets)
         parts.append((row + at, *rest))
-    row, anchor, prints, start, windows = (np.concatenate(x) for x in zip(*parts, strict=True))
+    row, anchor, prints, start, windows, twice = (np.concatenate(x) for x in zip(*parts, strict=True))
     values = pa.StructArray.from_arrays(
         [pa.array(anchor.astype(np.uint64).view(np.int64)), pa.array(prints.astype(np.uint64).view(np.int64)),
-         pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32))], names=SEGMENT.names)
+         pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32)),
+         pa.array(twice.astype(bool))], names=SEGMENT.names)
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(len(text) + 1)).astype(np.int32)), values)
 
 
@@ -134,8 +139,8 @@ def repeated_in_shard(table: pa.Table) -> pa.Table:
 def repeated_windows(texts: DataFrame) -> DataFrame:
     """(id, start, windows): runs of 200-byte windows that also start elsewhere, for (id, text) rows with unique ids."""
     cut = texts.select("id", F.explode(segments("text")).alias("s")).select("id", "s.*")
-    anchors = cut.groupBy("anchor").agg(F.count("*").alias("n"), F.max("windows").alias("longest")).where(
-        (F.col("n") > 1) | (F.col("longest") > ONE_ANCHOR_WINDOWS)).select("anchor")
+    anchors = cut.groupBy("anchor").agg(F.count("*").alias("n"), F.max("twice").alias("twice")).where(
+        "n > 1 OR twice").select("anchor")
     shared = cut.join(anchors, "anchor").checkpoint()
     distinct = shared.groupBy("anchor", "print", "windows").agg(
         F.count("*").alias("n"), F.min(F.struct("id", "start")).alias("at")).checkpoint()
