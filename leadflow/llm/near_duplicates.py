@@ -30,8 +30,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from leadflow.llm.text_blocks import (SpanHasher, blocks, fold_ascii_case, run_hashes, scramble, windows_inside,
-                                      words)
+from leadflow.llm.text_blocks import (SpanHasher, blocks, fold_ascii_case, order_within_rows, run_hashes, scramble,
+                                      windows_inside, words)
 from leadflow.operators.graph import connected_components
 from leadflow.session import ensure_checkpoint_dir
 from leadflow.sources.tables import read_table
@@ -68,7 +68,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     whole = [run_hashes(hashes[first[r]:first[r + 1]], int(counts[r]))[0] ^ np.uint64(counts[r]) for r in short]
     found = np.concatenate([found, np.array(whole, dtype=np.uint64)])
     rows = np.concatenate([rows, short])
-    order = np.lexsort((found, rows))
+    order = order_within_rows(found, rows)
     found, rows = found[order], rows[order]
     new = np.ones(len(found), dtype=bool)
     new[1:] = (found[1:] != found[:-1]) | (rows[1:] != rows[:-1])

@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from leadflow.llm.text_blocks import SpanHasher, blocks, run_hashes, runs, windows_inside, words
+from leadflow.llm.text_blocks import SpanHasher, blocks, order_within_rows, run_hashes, runs, windows_inside, words
 from leadflow.session import ensure_checkpoint_dir
 from leadflow.sources.tables import read_table
 
@@ -66,7 +66,7 @@ def _per_row(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _count_earlier(keys: np.ndarray, rows: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
     """Which entries share their key with another one of the same row, and per row how many repeat an earlier one."""
-    order = np.lexsort((keys, rows))
+    order = order_within_rows(keys, rows)
     same = np.zeros(len(keys), dtype=bool)
     same[1:] = (keys[order][1:] == keys[order][:-1]) & (rows[order][1:] == rows[order][:-1])
     earlier = np.bincount(rows[order][same], minlength=n_rows)

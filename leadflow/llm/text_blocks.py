@@ -118,3 +118,16 @@ def windows_inside(first_word: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarr
     rows = np.repeat(np.arange(len(counts)), counts)
     within = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
     return first_word[:-1][rows] + within, rows
+
+
+def order_within_rows(keys: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Order by row, then by 64-bit key. Rows are small numbers, so both mostly fit one word that sorts fast."""
+    if len(keys) == 0:
+        return np.zeros(0, np.int64)
+    bits = np.uint64(max(1, int(rows.max()).bit_length()))
+    packed = (rows.astype(np.uint64) << (np.uint64(64) - bits)) | (keys >> bits)
+    order = np.argsort(packed)
+    packed, ordered = packed[order], keys[order]
+    if ((packed[1:] == packed[:-1]) & (ordered[1:] != ordered[:-1])).any():
+        return np.lexsort((keys, rows))
+    return order
