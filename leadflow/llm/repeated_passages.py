@@ -41,8 +41,8 @@ ANCHOR_BYTES = 32
 WINDOW_GRAMS = REPEAT_BYTES - ANCHOR_BYTES + 1
 #: Bytes of distinct segments that one suffix array indexes, about.
 SHARD_BYTES = 2 << 20
-#: Span lists of up to this many documents are broadcast to the scan that applies them.
-BROADCAST_DOCUMENTS = 200_000
+#: Spans are broadcast to the scan that applies them up to this many numbers in all.
+BROADCAST_NUMBERS = 2_000_000
 
 SEGMENT = StructType([StructField("anchor", LongType()), StructField("print", LongType()),
                       StructField("start", IntegerType()), StructField("windows", IntegerType()),
@@ -143,13 +143,17 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
         "n > 1 OR twice").select("anchor")
     shared = cut.join(anchors, "anchor").checkpoint()
     distinct = shared.groupBy("anchor", "print", "windows").agg(
-        F.count("*").alias("n"), F.min(F.struct("id", "start")).alias("at")).checkpoint()
+        F.count("*").alias("n"), F.max("twice").alias("twice"), F.min(F.struct("id", "start")).alias("at")).checkpoint()
 
     copied = distinct.where("n > 1").select("anchor", "print", "windows")
     whole = shared.join(copied, ["anchor", "print", "windows"], "left_semi").select("id", "start", "windows")
 
-    wanted = distinct.select(F.col("at.id").alias("id"), F.col("at.start").alias("start"), "anchor", "windows")
-    size = distinct.agg(F.sum(F.col("windows") + REPEAT_BYTES)).first()[0] or 0
+    # an anchor left with one distinct segment, seen once in it, has nothing to be compared with
+    open_ = distinct.groupBy("anchor").agg(F.count("*").alias("n"), F.max("twice").alias("twice")).where(
+        "n > 1 OR twice").select("anchor")
+    wanted = distinct.join(open_, "anchor").select(
+        F.col("at.id").alias("id"), F.col("at.start").alias("start"), "anchor", "windows").checkpoint()
+    size = wanted.agg(F.sum(F.col("windows") + REPEAT_BYTES)).first()[0] or 0
     shards = max(1, math.ceil(size / SHARD_BYTES))
     pieces = texts.join(wanted, "id").select(
         "id", "start", F.pmod(F.xxhash64("anchor"), F.lit(shards)).cast("int").alias("shard"),
@@ -158,41 +162,45 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     return whole.union(found)
 
 
+@F.arrow_udf(ArrayType(IntegerType()))
+def merged_spans(starts: pa.Array, windows: pa.Array) -> pa.Array:
+    """Byte ranges covered by the windows that begin in each run, as start, end, start, end, ... in order."""
+    out = []
+    for first, length in zip(starts.to_pylist(), windows.to_pylist(), strict=True):
+        order = np.argsort(first)
+        start = np.array(first)[order]
+        end = np.maximum.accumulate(start + np.array(length)[order] + REPEAT_BYTES - 1)
+        new = np.append(True, start[1:] > end[:-1])
+        last = np.append(np.flatnonzero(new)[1:] - 1, len(end) - 1)
+        out.append(np.stack([start[new], end[last]], axis=1).ravel().astype(np.int32))
+    return pa.array(out, pa.list_(pa.int32()))
+
+
 def spans_by_document(windows: DataFrame) -> DataFrame:
-    """(id, spans): the byte ranges to remove, as an unordered list bounded by the document's own length."""
-    return windows.groupBy("id").agg(F.collect_list(
-        F.struct(F.col("start").alias("start"), (F.col("start") + F.col("windows") + REPEAT_BYTES - 1).alias("end"))
-    ).alias("spans"))
+    """(id, spans): the byte ranges to remove; the gathered lists are bounded by the document's own length."""
+    return windows.groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("windows").alias("windows")
+                                     ).select("id", merged_spans("starts", "windows").alias("spans"))
 
 
 CUT = StructType([StructField("n_bytes", LongType()), StructField("n_removed", LongType()),
                   StructField("n_spans", LongType()), StructField("kept_bytes", BinaryType())])
 
 
-def _cut_out(value: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[int, int, bytes]:
-    if len(starts) == 0:
-        return 0, 0, value
-    order = np.argsort(starts, kind="stable")
-    starts, ends = starts[order], np.maximum.accumulate(ends[order])
-    new = np.append(True, starts[1:] > ends[:-1])
-    left = starts[new]
-    right = ends[np.append(np.flatnonzero(new)[1:] - 1, len(ends) - 1)]
-    kept = b"".join(value[a:b] for a, b in zip(np.append(0, right), np.append(left, len(value)), strict=True))
-    return len(value) - len(kept), len(left), kept
+def _cut_out(value: bytes, spans: list[int] | None) -> tuple[int, int, int, bytes]:
+    if not spans:
+        return len(value), 0, 0, value
+    edges = [0, *spans, len(value)]
+    kept = b"".join(value[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
+    return len(value), len(value) - len(kept), len(spans) // 2, kept
 
 
 @F.arrow_udf(CUT)
 def without_spans(text: pa.Array, spans: pa.Array) -> pa.Array:
     """What is left of each text, in bytes, with sizes and the number of maximal spans removed."""
-    offsets, inner = spans.offsets.to_numpy(), spans.values
-    starts, ends = (inner.field(i).to_numpy(zero_copy_only=False) for i in (0, 1))
     values = text.cast(pa.binary()).fill_null(b"").to_pylist()
-    has = spans.is_valid().to_numpy(zero_copy_only=False)
-    rows = [_cut_out(v, starts[a:b] if ok else starts[:0], ends[a:b] if ok else ends[:0])
-            for v, a, b, ok in zip(values, offsets[:-1], offsets[1:], has, strict=True)]
-    return pa.StructArray.from_arrays(
-        [pa.array([len(v) for v in values], pa.int64()), pa.array([r[0] for r in rows], pa.int64()),
-         pa.array([r[1] for r in rows], pa.int64()), pa.array([r[2] for r in rows], pa.binary())], names=CUT.names)
+    columns = zip(*map(_cut_out, values, spans.to_pylist()), strict=True) if values else [[]] * 4
+    return pa.StructArray.from_arrays([pa.array(list(c), t) for c, t in zip(
+        columns, [pa.int64()] * 3 + [pa.binary()], strict=True)], names=CUT.names)
 
 
 @F.arrow_udf(StringType())
@@ -210,7 +218,7 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     spans = spans_by_document(repeated_windows(texts)).checkpoint()
-    if spans.count() <= BROADCAST_DOCUMENTS:
+    if (spans.agg(F.sum(F.size("spans") + 2)).first()[0] or 0) <= BROADCAST_NUMBERS:
         spans = F.broadcast(spans)
     spans = spans.select(F.col("id").alias("_id"), F.col("spans").alias("_spans"))
     return docs.join(spans, F.col(id_col) == F.col("_id"), "left").withColumn(

@@ -12,6 +12,9 @@ from __future__ import annotations
 
 import numpy as np
 
+#: Up to this many LMS suffixes are put in order by doubling, which beats further recursion on short strings.
+SHORT = 1 << 18
+
 
 def _smaller_type(text: np.ndarray) -> np.ndarray:
     """True where a suffix is smaller than the one that starts a symbol later; the end mark counts as such."""
@@ -88,6 +91,29 @@ def _induce(text: np.ndarray, smaller: np.ndarray, lms: np.ndarray, starts: np.n
     return array
 
 
+def _by_doubling(names: np.ndarray) -> np.ndarray:
+    """Suffix array of a short string: ranks by the first 1, 2, 4, ... symbols, where ties remain."""
+    n = len(names)
+    rank = np.append(names.astype(np.uint64) + np.uint64(1), np.uint64(0))
+    places, width, order = np.arange(n), 1, np.zeros(n, dtype=np.int64)
+    while len(places):
+        key = (rank[places] << np.uint64(32)) | rank[np.minimum(places + width, n)]
+        by = np.argsort(key)
+        places, key = places[by], key[by]
+        new = np.append(True, key[1:] != key[:-1])
+        first = np.flatnonzero(new)
+        group = np.cumsum(new) - 1
+        # a rank is one more than the number of smaller suffixes, so settled ranks never move
+        head = np.append(True, (key[1:] >> np.uint64(32)) != (key[:-1] >> np.uint64(32)))
+        start = np.maximum.accumulate(np.where(head, np.arange(len(places)), 0))
+        rank[places] = (key >> np.uint64(32)) + (first[group] - start).astype(np.uint64)
+        alone = np.diff(np.append(first, len(places)))[group] == 1
+        order[rank[places[alone]].astype(np.int64) - 1] = places[alone]
+        places = places[~alone]
+        width *= 2
+    return order.astype(np.int32)
+
+
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Start positions of all suffixes in ascending order; `text` must end in a 0 that occurs nowhere else."""
     n = len(text)
@@ -120,7 +146,12 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     if names[-1] + 1 < len(names):
         reduced = np.zeros(n, dtype=np.int32)
         reduced[ordered] = names
-        ordered = lms[suffix_array(reduced[lms])]
+        reduced = reduced[lms]
+        if len(lms) > SHORT:
+            ordered = lms[suffix_array(reduced)]
+        else:  # names with gaps, so that a name is one more than the number of smaller ones
+            smaller_names = np.cumsum(np.bincount(names)) - np.bincount(names)
+            ordered = lms[_by_doubling(smaller_names[reduced])]
     return _induce(text, smaller, ordered, starts, ends)
 
 
