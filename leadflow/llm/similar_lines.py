@@ -36,15 +36,12 @@ from leadflow.sources.tables import read_table
 
 MIN_PERCENT = 75
 COUNTER_BITS = 16
-#: Sets above this size use 256 bits of their bitmap, the others 128.
-SMALL_SET = 128
-#: Lists of up to this many documents are broadcast to the scan that they select from.
-BROADCAST_DOCUMENTS = 500_000
+#: Lists of line numbers are broadcast to the scan that picks the lines up to this many numbers in all.
+BROADCAST_NUMBERS = 4_000_000
 
-BITMAP = [StructField(f"bits_{i}", LongType()) for i in range(4)]
-LINE = StructType([StructField("line", IntegerType()), StructField("size", IntegerType()),
-                   StructField("set_a", LongType()), StructField("set_b", LongType())])
-LISTED_LINE = StructType([*LINE.fields, *BITMAP, StructField("prefix", ArrayType(LongType()))])
+LISTED_LINE = StructType([StructField("line", IntegerType()), StructField("size", IntegerType()),
+                          StructField("bits_0", LongType()), StructField("bits_1", LongType()),
+                          StructField("prefix", ArrayType(LongType()))])
 
 
 def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -71,36 +68,50 @@ def _distinct(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nda
     return hashes, line, np.searchsorted(line, np.arange(len(first)))
 
 
-def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words per counter in all texts of one task."""
+def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines of (id, text) rows as (id, line, set_a, set_b); then, with a NULL id, (counter, words) of the whole task."""
+    names = ["id", "line", "set_a", "set_b"]
     total = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
     for batch in batches:
-        for _, data, offsets in blocks(batch.column(0)):
-            starts, ends, _ = words(data, offsets)
-            counter = SpanHasher(data)(starts, ends) >> np.uint64(64 - COUNTER_BITS)
-            total += np.bincount(counter.astype(np.int64), minlength=len(total))
+        ids = batch.column(0)
+        for at, data, offsets in blocks(batch.column(1)):
+            row, number, first, hashes = _lines(data, offsets)
+            if not len(row):
+                continue
+            total += np.bincount((hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(total))
+            hashes, _, bounds = _distinct(hashes, first)
+            a, b = (np.add.reduceat(scramble(hashes + np.uint64(i)), bounds[:-1]) for i in (1, 2))
+            yield pa.RecordBatch.from_arrays(
+                [ids.take(pa.array(row + at)), pa.array(number.astype(np.int32)), _signed(a), _signed(b)], names=names)
     some = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(total[some])], names=["counter", "n"])
+    yield pa.RecordBatch.from_arrays([pa.nulls(len(some), pa.int64()), pa.array(some.astype(np.int32)),
+                                      pa.array(total[some]), pa.nulls(len(some), pa.int64())], names=names)
 
 
-def rarity(texts: DataFrame) -> np.ndarray:
-    """Rank of each counter, the rarest first."""
-    counted = texts.select("text").mapInArrow(word_counts, "counter int, n long").groupBy("counter").agg(F.sum("n"))
+def scan_lines(texts: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """Every line that holds a word with its set fingerprint, and the rank of each word counter, rarest first."""
+    scanned = texts.select("id", "text").mapInArrow(_scan, "id long, line int, set_a long, set_b long").checkpoint()
     total = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
+    counted = scanned.where("id IS NULL").groupBy("line").agg(F.sum("set_a"))
     for counter, n in counted.collect():  # at most 65,536 rows
         total[counter] = n
     rank = np.empty(len(total), dtype=np.uint64)
     rank[np.argsort(total, kind="stable")] = np.arange(len(total), dtype=np.uint64)
-    return rank
+    return scanned.where("id IS NOT NULL"), rank
 
 
 def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(x).view(np.int64))
 
 
-def _describe(data: np.ndarray, offsets: np.ndarray, rank: np.ndarray, listed: bool) -> tuple[np.ndarray, list[pa.Array]]:
-    """Row and the LINE (or LISTED_LINE) fields of every line that holds a word."""
+def _list_lines(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray,
+                rank: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
+    """Row and LISTED_LINE fields of the wanted lines, given as row * 2^32 + line."""
     row, number, first, hashes = _lines(data, offsets)
+    use = np.isin((row << 32) + number, wanted)
+    hashes = hashes[np.repeat(use, np.diff(first))]
+    first = np.append(0, np.cumsum(np.diff(first)[use]))
+    row, number = row[use], number[use]
     if not len(row):
         return row, []
     # the counter is the top of the hash: put its rank there and words sort by rarity
@@ -108,72 +119,67 @@ def _describe(data: np.ndarray, offsets: np.ndarray, rank: np.ndarray, listed: b
     ranked = (rank[hashes >> top] << top) | (hashes & np.uint64((1 << int(top)) - 1))
     ranked, line, bounds = _distinct(ranked, first)
     size = np.diff(bounds)
-    mixed = scramble(ranked)
-    fields = [pa.array(number.astype(np.int32)), pa.array(size.astype(np.int32)),
-              *[_signed(np.add.reduceat(scramble(mixed + np.uint64(i)), bounds[:-1])) for i in (1, 2)]]
-    if listed:
-        bit = (mixed & np.uint64(255)).astype(np.int64)
-        bit = np.where(size[line] > SMALL_SET, bit, bit & 127)
-        flips = np.bincount(line * 256 + bit, minlength=len(size) * 256) & 1
-        bits = np.packbits(flips.astype(np.uint8).reshape(-1, 256), axis=1).view(np.uint64)
-        length = size - -(-MIN_PERCENT * size // 100) + 1
-        prefix = np.arange(len(ranked)) - bounds[:-1][line] < length[line]
-        fields += [_signed(bits[:, i]) for i in range(4)]
-        fields.append(pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)).astype(np.int32)),
-                                               _signed(ranked[prefix])))
-    return row, fields
-
-
-def lines(texts: DataFrame, rank: np.ndarray, listed: bool = False) -> DataFrame:
-    """(id, line, size, set_a, set_b) of every line that holds a word; `listed` adds bitmap and rarest words."""
-    kind = LISTED_LINE if listed else LINE
-
-    def find(column: pa.Array) -> pa.Array:
+    bit = (scramble(ranked) & np.uint64(127)).astype(np.int64)
+    flips = np.bincount(line * 128 + bit, minlength=len(size) * 128) & 1
+    bits = np.packbits(flips.astype(np.uint8).reshape(-1, 128), axis=1).view(np.uint64)
+    length = size - -(-MIN_PERCENT * size // 100) + 1
+    prefix = np.arange(len(ranked)) - bounds[:-1][line] < length[line]
+    lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)).astype(np.int32)), _signed(ranked[prefix]))
+    return row, [pa.array(number.astype(np.int32)), pa.array(size.astype(np.int32)), _signed(bits[:, 0]),
+                 _signed(bits[:, 1]), lists]
+
+
+def listed_lines(text: Column, numbers: Column, rank: np.ndarray) -> Column:
+    """array<LISTED_LINE>: size, parity bitmap and rarest words of the numbered lines of each text."""
+    def find(texts: pa.Array, numbers: pa.Array) -> pa.Array:
         rows, values = [np.zeros(0, np.int64)], []
-        for at, data, offsets in blocks(column):
-            row, fields = _describe(data, offsets, rank, listed)
+        starts = numbers.offsets.to_numpy()
+        flat = numbers.values.to_numpy(zero_copy_only=False).astype(np.int64)
+        for at, data, offsets in blocks(texts):
+            own = starts[at:at + len(offsets)]
+            wanted = (np.repeat(np.arange(len(offsets) - 1), np.diff(own)) << 32) + flat[own[0]:own[-1]]
+            row, fields = _list_lines(data, offsets, wanted, rank)
             if len(row):
                 rows.append(row + at)
-                values.append(pa.StructArray.from_arrays(fields, names=kind.names))
+                values.append(pa.StructArray.from_arrays(fields, names=LISTED_LINE.names))
         if not values:
-            return _no_lines(len(column), kind)
-        ends = np.searchsorted(np.concatenate(rows), np.arange(len(column) + 1)).astype(np.int32)
+            return pa.array([[]] * len(texts), pa.list_(pa.struct([
+                ("line", pa.int32()), ("size", pa.int32()), ("bits_0", pa.int64()), ("bits_1", pa.int64()),
+                ("prefix", pa.list_(pa.int64()))])))
+        ends = np.searchsorted(np.concatenate(rows), np.arange(len(texts) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.concat_arrays(values))
 
-    found = F.arrow_udf(find, ArrayType(kind))(F.col("text"))
-    return texts.select("id", F.explode(found).alias("l")).select("id", "l.*")
+    return F.arrow_udf(find, ArrayType(LISTED_LINE))(text, numbers)
 
 
-def _no_lines(rows: int, kind: StructType) -> pa.Array:
-    types = {IntegerType: pa.int32(), LongType: pa.int64(), ArrayType: pa.list_(pa.int64())}
-    struct = pa.struct([(f.name, types[type(f.dataType)]) for f in kind.fields])
-    return pa.array([[]] * rows, pa.list_(struct))
+def _by_document(places: DataFrame) -> DataFrame:
+    """(id, numbers) from structs `at` (id, line), broadcast if they are few; a list is bounded by its document."""
+    lists = places.groupBy(F.col("at.id").alias("id")).agg(F.collect_list("at.line").alias("numbers")).checkpoint()
+    size = lists.agg(F.sum(F.size("numbers") + 2)).first()[0] or 0
+    return F.broadcast(lists) if size <= BROADCAST_NUMBERS else lists
 
 
-def candidates(listed: DataFrame) -> DataFrame:
-    """Pairs (a, b) of first occurrences, a the earlier, that pass every filter; a and b are structs (id, line)."""
-    bits = [b.name for b in BITMAP]
-    sets = listed.groupBy("set_a", "set_b").agg(
-        F.min(F.struct("id", "line")).alias("at"), *[F.first(c).alias(c) for c in ("size", *bits, "prefix")])
-    under = sets.select("at.id", "at.line", "size", *bits, F.posexplode("prefix").alias("place", "word"))
+def candidates(texts: DataFrame, firsts: DataFrame, rank: np.ndarray) -> DataFrame:
+    """Pairs (a, b) of first occurrences, a the earlier, that pass every filter; all are structs (id, line)."""
+    listed = texts.join(_by_document(firsts), "id").select(
+        "id", F.explode(listed_lines(F.col("text"), F.col("numbers"), rank)).alias("l"))
+    place, word = F.posexplode("l.prefix").alias("place", "word"), ["id", "l.line", "l.size", "l.bits_0", "l.bits_1"]
+    # size and place share a column: the rows of this join are most of what the operator moves
+    under = listed.select(*word, place).select(
+        "word", "id", "line", (F.shiftleft(F.col("size").cast("long"), 32) + F.col("place")).alias("shape"),
+        "bits_0", "bits_1")
     x, y = under.alias("x"), under.alias("y")
-
-    def differ(i: int, j: int) -> Column:
-        return F.bit_count(F.col(f"x.bits_{i}").bitwiseXOR(F.col(f"y.bits_{j}")))
-
-    crossed = [F.bit_count(F.col(f"x.bits_{i}").bitwiseXOR(F.col(f"x.bits_{i + 2}")).bitwiseXOR(
-        F.col(f"y.bits_{i}")).bitwiseXOR(F.col(f"y.bits_{i + 2}"))) for i in (0, 1)]
-    same_class = (F.col("x.size") > SMALL_SET) == (F.col("y.size") > SMALL_SET)
-    distance = F.when(same_class, differ(0, 0) + differ(1, 1) + differ(2, 2) + differ(3, 3)).otherwise(sum(crossed))
-    both = F.col("x.size") + F.col("y.size")
-    smaller, larger = F.least("x.size", "y.size"), F.greatest("x.size", "y.size")
-    rest = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
+    x_size, y_size = F.shiftright("x.shape", 32), F.shiftright("y.shape", 32)
+    x_rest, y_rest = (size - F.col(f"{side}.shape").bitwiseAND(F.lit(0xFFFFFFFF))
+                      for side, size in (("x", x_size), ("y", y_size)))
+    distance = sum((F.bit_count(F.col(f"x.bits_{i}").bitwiseXOR(F.col(f"y.bits_{i}"))) for i in (0, 1)), F.lit(0))
+    both = x_size + y_size
     share = 100 + MIN_PERCENT  # similar sets have at least MIN_PERCENT * both / share words in common
     earlier = (F.col("x.id") < F.col("y.id")) | ((F.col("x.id") == F.col("y.id")) & (F.col("x.line") < F.col("y.line")))
     return x.join(y, (F.col("x.word") == F.col("y.word")) & earlier
-                  & (100 * smaller >= MIN_PERCENT * larger)
-                  & (share * rest >= MIN_PERCENT * both)
-                  & (share * distance <= (share - 2 * MIN_PERCENT) * both)).select(
+                  & (share * distance <= (share - 2 * MIN_PERCENT) * both)
+                  & (100 * F.least(x_size, y_size) >= MIN_PERCENT * F.greatest(x_size, y_size))
+                  & (share * F.least(x_rest, y_rest) >= MIN_PERCENT * both)).select(
         F.struct("x.id", "x.line").alias("a"), F.struct("y.id", "y.line").alias("b")).distinct()
 
 
@@ -198,18 +204,11 @@ def similar(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(found, pa.bool_())
 
 
-def _few(rows: DataFrame) -> DataFrame:
-    """Broadcast `rows`, one per document, if they are few; else leave them to a shuffle."""
-    rows = rows.checkpoint()
-    return F.broadcast(rows) if rows.count() <= BROADCAST_DOCUMENTS else rows
-
-
-def links(texts: DataFrame, rank: np.ndarray) -> DataFrame:
+def links(texts: DataFrame, firsts: DataFrame, rank: np.ndarray) -> DataFrame:
     """Pairs (a, b) of different word sets that are similar, named by their first occurrences, a the earlier."""
-    pairs = candidates(lines(texts, rank, listed=True)).checkpoint()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("at")).distinct().groupBy(F.col("at.id").alias("id")).agg(
-        F.collect_list("at.line").alias("numbers"))  # bounded by the document's own lines
-    chosen = texts.join(_few(wanted), "id").select("id", F.explode(F.arrays_zip(
+    pairs = candidates(texts, firsts, rank).checkpoint()
+    wanted = _by_document(pairs.select(F.explode(F.array("a", "b")).alias("at")).distinct())
+    chosen = texts.join(wanted, "id").select("id", F.explode(F.arrays_zip(
         "numbers", pick_lines("text", "numbers").alias("words"))).alias("l")).select(
         F.struct("id", F.col("l.numbers").alias("line")).alias("at"), F.col("l.words").alias("words"))
     left = chosen.select(F.col("at").alias("a"), F.col("words").alias("left"))
@@ -228,14 +227,14 @@ def judge_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where(
         "id IS NOT NULL AND text IS NOT NULL")
-    rank = rarity(texts)
-    found = links(texts, rank).checkpoint()
+    every, rank = scan_lines(texts)
+    firsts = every.groupBy("set_a", "set_b").agg(F.min(F.struct("id", "line")).alias("at"))
+    found = links(texts, firsts, rank).checkpoint()
     ends = found.select(F.col("b").alias("at"), F.col("a.id").alias("partner"), F.lit(1).alias("later")).union(
         found.select(F.col("a").alias("at"), F.col("a.id").alias("partner"), F.lit(0).alias("later")))
     linked = ends.groupBy("at").agg(F.count("*").alias("n_links"), F.max("later").alias("later"),
                                     F.min("partner").alias("partner"))
-    every = lines(texts, rank).checkpoint()
-    sets = every.groupBy("set_a", "set_b").agg(F.min(F.struct("id", "line")).alias("at")).join(linked, "at", "left")
+    sets = firsts.join(linked, "at", "left")
     judged = every.join(sets, ["set_a", "set_b"]).select(
         "id", "line", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.least("at.id", "partner").alias("class_id"),
         ((F.struct("id", "line") != F.col("at")) | (F.coalesce("later", F.lit(0)) == 1)).alias("gone"))
@@ -270,9 +269,11 @@ def document_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """`docs` without lines that repeat an earlier one; documents that lose every line with a word go too."""
     judged = judge_lines(docs).where("n_removed > 0").select(
-        F.col("doc_id").alias("_id"), F.col("removed").alias("_removed"), (F.col("n_removed") == F.col("n_lines")).alias(
-            "_empty"))
-    cut = docs.join(_few(judged), F.col("doc_id") == F.col("_id"), "left").where(~F.coalesce("_empty", F.lit(False)))
+        F.col("doc_id").alias("_id"), F.col("removed").alias("_removed"),
+        (F.col("n_removed") == F.col("n_lines")).alias("_empty")).checkpoint()
+    if (judged.agg(F.sum(F.size("_removed") + 2)).first()[0] or 0) <= BROADCAST_NUMBERS:
+        judged = F.broadcast(judged)
+    cut = docs.join(judged, F.col("doc_id") == F.col("_id"), "left").where(~F.coalesce("_empty", F.lit(False)))
     text = F.when(F.col("_id").isNull(), F.col("text")).otherwise(without_lines("text", "_removed"))
     return cut.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast(
         docs.schema["n_chars"].dataType)).select(*docs.columns)
