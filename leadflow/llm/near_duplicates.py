@@ -18,8 +18,10 @@ components of the links.
 A band shared by very many documents never becomes all pairs. First every
 member is compared with the band's smallest member only, which joins true
 copies into components. Then only members that are still in different
-components are compared with each other, through their sketches, inside the
-join. No candidate between different components is skipped.
+components are compared with each other, inside the join and in the first band
+that two of them share. Such documents can be many and just below 75 %, so
+they get a second, eight times larger odd sketch, of 1,024 samples, that tells
+them apart. No candidate between different components is skipped.
 """
 
 from __future__ import annotations
@@ -43,11 +45,13 @@ SAMPLES = BANDS * BAND_ROWS
 SKETCH_WORDS = 8
 #: Expected XOR count at 75 % is 57 of 512 with a standard deviation of 9.
 MAX_SKETCH_BITS = 111
+#: The large sketch expects 453 of 4,096 at 75 %, with a standard deviation of 24; again 5 or more are allowed for.
+LARGE_SAMPLES, MAX_LARGE_BITS = 1024, 580
 #: Up to this many document ids (8 bytes each) are broadcast to pick texts out of a scan.
 BROADCAST_IDS = 1_000_000
 
-_SEEDS = scramble(np.arange(1, 2 * SAMPLES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-FACTORS, SHIFTS = _SEEDS[:SAMPLES] | np.uint64(1), _SEEDS[SAMPLES:]
+_SEEDS = scramble(np.arange(1, 2 * LARGE_SAMPLES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+FACTORS, SHIFTS = _SEEDS[:LARGE_SAMPLES] | np.uint64(1), _SEEDS[LARGE_SAMPLES:]
 
 FEATURES_TYPE = StructType([
     StructField("n_shingles", LongType()), StructField("set_a", LongType()), StructField("set_b", LongType()),
@@ -76,20 +80,21 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return found, np.searchsorted(rows, np.arange(len(offsets)))
 
 
-def min_hashes(sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def min_hashes(sets: np.ndarray, bounds: np.ndarray, count: int = SAMPLES) -> np.ndarray:
     """(row, sample) MinHash values; every row must hold a shingle."""
-    out = np.empty((len(bounds) - 1, SAMPLES), dtype=np.uint64)
-    for i in range(SAMPLES):
+    out = np.empty((len(bounds) - 1, count), dtype=np.uint64)
+    for i in range(count):
         out[:, i] = np.minimum.reduceat((sets ^ SHIFTS[i]) * FACTORS[i], bounds[:-1])
     return out
 
 
 def odd_sketches(samples: np.ndarray) -> np.ndarray:
-    """(row, word) parity bitmaps of the numbered samples."""
-    bit = (scramble(samples + SHIFTS[None, :]) >> np.uint64(55)).astype(np.int64)
-    n = len(samples)
-    flips = np.bincount((np.arange(n)[:, None] * 512 + bit).ravel(), minlength=n * 512) & 1
-    return np.packbits(flips.astype(np.uint8).reshape(n, 512), axis=1).view(np.uint64)
+    """(row, word) parity bitmaps of the numbered samples, with four bits for each sample."""
+    n, count = samples.shape
+    size = 4 * count
+    bit = (scramble(samples + SHIFTS[None, :count]) >> np.uint64(65 - size.bit_length())).astype(np.int64)
+    flips = np.bincount((np.arange(n)[:, None] * size + bit).ravel(), minlength=n * size) & 1
+    return np.packbits(flips.astype(np.uint8).reshape(n, size), axis=1).view(np.uint64)
 
 
 def _lists(table: np.ndarray) -> pa.Array:
@@ -130,6 +135,13 @@ def set_features(text: pa.Array) -> pa.Array:
         names=FEATURES_TYPE.names)
 
 
+@F.arrow_udf(ArrayType(LongType()))
+def large_sketch(text: pa.Array) -> pa.Array:
+    """Odd sketch of LARGE_SAMPLES samples of each text, which must hold a word."""
+    found = [odd_sketches(min_hashes(*shingle_sets(data, offsets), LARGE_SAMPLES)) for _, data, offsets in blocks(text)]
+    return _lists(np.concatenate(found) if found else np.zeros((0, LARGE_SAMPLES // 16), np.uint64))
+
+
 FEATURES_ARROW = pa.struct([("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()),
                             ("bands", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64()))])
 
@@ -150,9 +162,9 @@ def shared_shingles(left: pa.Array, right: pa.Array) -> pa.Array:
                     pa.int64())
 
 
-def sketch_distance(a: str, b: str) -> Column:
+def sketch_distance(a: str, b: str, words_: int = SKETCH_WORDS) -> Column:
     """Number of bits in which two sketches differ."""
-    return sum((F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(SKETCH_WORDS)), F.lit(0))
+    return sum((F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(words_)), F.lit(0))
 
 
 def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
@@ -193,7 +205,7 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     reps = named.join(classes.select(F.col("rep").alias("id")), "id", "left_semi").select(
         "id", "n_shingles", "bands", "sketch")
 
-    in_band = reps.select("id", F.explode("bands").alias("band"))
+    in_band = reps.select("id", F.posexplode("bands").alias("number", "band"))
     shared = in_band.groupBy("band").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last")
     in_band = in_band.join(shared.select("band", "a"), "band").checkpoint()
     sketches = reps.select("id", "sketch").join(in_band.select("id").distinct(), "id", "left_semi").checkpoint()
@@ -210,15 +222,21 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     # what the comparison with the smallest member left apart
     labelled = in_band.join(groups, "id", "left").select(
-        "band", "id", "a", F.coalesce("component", "id").alias("component"))
+        "band", "number", "id", "a", F.coalesce("component", "id").alias("component"))
     split = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low < high").select("band")
-    apart = labelled.join(split, "band").join(sketches, "id").checkpoint()
+    apart = labelled.join(split, "band").checkpoint()
+    ids = apart.select("id").distinct().checkpoint()
+    sketches = _texts_of(texts, ids).select("id", large_sketch("text").alias("sketch")).join(
+        reps.select("id", "bands"), "id").checkpoint()
+    apart = apart.join(sketches, "id")
     x, y = apart.alias("x"), apart.alias("y")
+    first_shared = F.array_position(F.zip_with("x.bands", "y.bands", lambda p, q: p == q), F.lit(True)) - 1
     second = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.id") < F.col("y.id"))
                     & (F.col("x.id") != F.col("x.a")) & (F.col("x.component") != F.col("y.component"))
-                    & (sketch_distance("x.sketch", "y.sketch") <= MAX_SKETCH_BITS)).select(
-        F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+                    & (sketch_distance("x.sketch", "y.sketch", LARGE_SAMPLES // 16) <= MAX_LARGE_BITS)
+                    & (first_shared == F.col("x.number"))).select(
+        F.col("x.id").alias("a"), F.col("y.id").alias("b"))
     links = links.union(confirmed(second, reps, texts)).checkpoint()
     groups = _components(links).withColumnRenamed("id", "rep")
 
