@@ -84,7 +84,7 @@ def labelled_pages(count: int = 240, seed: int = 7) -> list[str]:
     pages = []
     for i in range(count):
         body = ARTICLE + "".join(rng.sample(EXTRAS, rng.randint(0, 5)))
-        page = "".join(rng.sample(BEFORE, rng.randint(1, 4))) + HOLDERS[i % len(HOLDERS)].replace("{a}", body)
+        page = "".join(rng.sample(BEFORE, rng.randint(0, 4))) + HOLDERS[i % len(HOLDERS)].replace("{a}", body)
         page += "".join(rng.sample(AFTER, rng.randint(1, 3)))
         while "{n}" in page:
             page = page.replace("{n}", "<ul>" + "<li>{l}</li>" * rng.randint(2, 7) + "</ul>", 1)
@@ -93,5 +93,7 @@ def labelled_pages(count: int = 240, seed: int = 7) -> list[str]:
                 page = page.replace(mark, _words(rng, rng.randint(low, high)), 1)
         while "{l}" in page:
             page = page.replace("{l}", f'<a href="/x">{_words(rng, rng.randint(1, 4))}</a>', 1)
-        pages.append(f"<!DOCTYPE html><html><head><title>{_words(rng, 4)}</title></head><body>{page}</body></html>")
+        if i % 4:  # the others are fragments, without the elements around the body
+            page = f"<!DOCTYPE html><html><head><title>{_words(rng, 4)}</title></head><body>{page}</body></html>"
+        pages.append(page)
     return pages

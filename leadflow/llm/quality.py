@@ -33,7 +33,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from leadflow.llm.text_blocks import SpanHasher, blocks, order_within_rows, run_hashes, runs, windows_inside, words
+from leadflow.llm.text_blocks import (SpanHasher, blocks, order_within_rows, packed_rows, run_hashes, runs,
+                                      windows_inside, words)
 from leadflow.session import ensure_checkpoint_dir
 from leadflow.sources.tables import read_table
 
@@ -256,4 +257,5 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
     ensure_checkpoint_dir(spark)
     labels = read_table(spark, base_dir, "labels").select("doc_id", "quality")
     labelled = with_counts(docs.select("doc_id", "lang", "text").join(labels, "doc_id"))
-    return judge(with_counts(docs), fit_cutoffs(labelled)).where("kept").select(*docs.columns)
+    counted = with_counts(packed_rows(docs, "lang", "text"))
+    return judge(counted, fit_cutoffs(labelled)).where("kept").select("_row.*")

@@ -29,10 +29,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, IntegerType, LongType, StringType, StructField, StructType)
+from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, IntegerType, LongType, StringType, StructField,
+                               StructType)
 
 from leadflow.llm.suffix_arrays import permuted_common_prefixes, suffix_array
-from leadflow.llm.text_blocks import SpanHasher, blocks
+from leadflow.llm.text_blocks import SpanHasher, blocks, packed_rows, with_text
 from leadflow.session import ensure_checkpoint_dir
 from leadflow.sources.tables import read_table
 
@@ -234,8 +235,7 @@ def repeated_passage_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """`docs` with every passage that repeats cut out of its text; no row goes. A NULL text stays NULL."""
-    cut = cut_repeated_passages(docs)
+    cut = cut_repeated_passages(packed_rows(docs, "doc_id", "text"))
     text = F.when(F.col("text").isNull() | (F.col("cut.n_removed") == 0), F.col("text")).otherwise(
         whole_characters("cut.kept_bytes"))
-    return cut.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast(
-        docs.schema["n_chars"].dataType)).select(*docs.columns)
+    return cut.select(with_text(text, docs).alias("_row")).select("_row.*")

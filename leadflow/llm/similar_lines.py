@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, IntegerType, LongType, StringType, StructField,
                                StructType)
 
-from leadflow.llm.text_blocks import SpanHasher, blocks, order_within_rows, runs, scramble, words
+from leadflow.llm.text_blocks import (SpanHasher, blocks, order_within_rows, packed_rows, runs, scramble, with_text,
+                                      words)
 from leadflow.session import ensure_checkpoint_dir
 from leadflow.sources.tables import read_table
 
@@ -273,7 +274,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) ->
         (F.col("n_removed") == F.col("n_lines")).alias("_empty")).checkpoint()
     if (judged.agg(F.sum(F.size("_removed") + 2)).first()[0] or 0) <= BROADCAST_NUMBERS:
         judged = F.broadcast(judged)
-    cut = docs.join(judged, F.col("doc_id") == F.col("_id"), "left").where(~F.coalesce("_empty", F.lit(False)))
+    cut = packed_rows(docs, "doc_id", "text").join(judged, F.col("doc_id") == F.col("_id"), "left").where(
+        ~F.coalesce("_empty", F.lit(False)))
     text = F.when(F.col("_id").isNull(), F.col("text")).otherwise(without_lines("text", "_removed"))
-    return cut.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast(
-        docs.schema["n_chars"].dataType)).select(*docs.columns)
+    return cut.select(with_text(text, docs).alias("_row")).select("_row.*")

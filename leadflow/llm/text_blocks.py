@@ -17,6 +17,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 20
 
@@ -131,3 +133,14 @@ def order_within_rows(keys: np.ndarray, rows: np.ndarray) -> np.ndarray:
     if ((packed[1:] == packed[:-1]) & (ordered[1:] != ordered[:-1])).any():
         return np.lexsort((keys, rows))
     return order
+
+
+def packed_rows(docs: DataFrame, *names: str) -> DataFrame:
+    """The named columns, and `_row` with all columns: names that are added later cannot clash with those of `docs`."""
+    return docs.select(*names, F.struct("*").alias("_row"))
+
+
+def with_text(text: Column, docs: DataFrame) -> Column:
+    """`_row` with another text and its length in characters, in the types of `docs`."""
+    length = F.char_length(text).cast(docs.schema["n_chars"].dataType)
+    return F.col("_row").withField("text", text).withField("n_chars", length)
