@@ -176,7 +176,7 @@ def confirmed(pairs: DataFrame, reps: DataFrame, texts: DataFrame) -> DataFrame:
     """The (a, b) pairs whose full shingle sets are similar enough."""
     sizes = reps.select("id", "n_shingles")
     near = pairs.checkpoint()
-    ids = near.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
+    ids = near.select(F.col("a").alias("id")).union(near.select("b")).distinct().checkpoint()
     chosen = _texts_of(texts, ids).join(sizes, "id")
     left = chosen.select(F.col("id").alias("a"), F.col("text").alias("text_a"), F.col("n_shingles").alias("n_a"))
     right = chosen.select(F.col("id").alias("b"), F.col("text").alias("text_b"), F.col("n_shingles").alias("n_b"))

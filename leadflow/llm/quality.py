@@ -121,6 +121,10 @@ def text_counts(text: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(x) for x in table], names=list(COUNTS))
 
 
+#: So declared, the counts are taken once for each row and not again for every condition on them.
+text_counts = text_counts.asNondeterministic()
+
+
 def _share(part: str, whole: str) -> Column:
     """Thousandths, between 0 and 1000."""
     return F.least(F.lit(1000), F.coalesce(F.floor(F.try_divide(F.lit(1000) * F.col(part), F.col(whole))), F.lit(0)))
@@ -256,6 +260,6 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
     """The rows of `docs` that the quality rules keep, in all their columns."""
     ensure_checkpoint_dir(spark)
     labels = read_table(spark, base_dir, "labels").select("doc_id", "quality")
-    labelled = with_counts(docs.select("doc_id", "lang", "text").join(labels, "doc_id"))
+    labelled = with_counts(docs.select("doc_id", "lang", "text")).drop("text").join(labels, "doc_id")
     counted = with_counts(packed_rows(docs, "lang", "text"))
     return judge(counted, fit_cutoffs(labelled)).where("kept").select("_row.*")

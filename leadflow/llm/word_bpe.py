@@ -31,10 +31,17 @@ from leadflow.llm.text_blocks import blocks
 from leadflow.sources.tables import read_table
 
 #: Distinct words remembered by a task before it starts a new memory.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
 NO_RANK = np.iinfo(np.int32).max
 
 
+def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, which: np.ndarray) -> np.ndarray:
+    """The chosen stretches of `values`, one after the other."""
+    chosen = lengths[which]
+    ends = np.cumsum(chosen)
+    return values[np.repeat(starts[which] - (ends - chosen), chosen) + np.arange(int(chosen.sum()))]
+
+
 class WordBpe:
     """Encoder and decoder for one vocabulary file."""
 
@@ -77,6 +84,14 @@ class WordBpe:
         self._starts = np.zeros(0, np.int64)
         self._ids = np.zeros(0, np.int32)
 
+    def _look_up(self, symbols: np.ndarray, piece: np.ndarray, where: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank of the pairs that begin at `where`, and their place among the sorted keys."""
+        after = np.minimum(where + 1, len(symbols) - 1)
+        key = symbols[where] * self._size + symbols[after]
+        at = np.minimum(np.searchsorted(self._keys, key), len(self._keys) - 1)
+        known = (after > where) & (piece[after] == piece[where]) & (self._keys[at] == key)
+        return np.where(known, self._ranks[at], NO_RANK), at
+
     def merge(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all pieces in a row, and each piece's number of tokens."""
         lengths = np.array([len(p) for p in pieces], dtype=np.int64)
@@ -89,18 +104,16 @@ class WordBpe:
         symbols, piece = symbols[known], piece[known]
 
         done_ids, done_piece = [], []
+        rank, at = self._look_up(symbols, piece, np.arange(len(symbols)))
         while len(symbols):
-            joined = piece[1:] == piece[:-1]
-            key = symbols[:-1] * self._size + symbols[1:]
-            at = np.minimum(np.searchsorted(self._keys, key), len(self._keys) - 1)
-            rank = np.where(joined & (self._keys[at] == key), self._ranks[at], NO_RANK)
-            first = np.flatnonzero(np.append(True, ~joined))
-            lowest = np.minimum.reduceat(np.append(rank, NO_RANK), first)
+            first = np.flatnonzero(np.append(True, piece[1:] != piece[:-1]))
+            lowest = np.minimum.reduceat(rank, first)
             counts = np.diff(np.append(first, len(symbols)))
-            open_ = np.repeat(lowest < NO_RANK, counts)
+            lowest = np.repeat(lowest, counts)
+            open_ = lowest < NO_RANK
             done_ids.append(symbols[~open_])
             done_piece.append(piece[~open_])
-            take = np.append((rank == np.repeat(lowest, counts)[:-1]) & (rank < NO_RANK), False)
+            take = open_ & (rank == lowest)
             # in a run such as "aaa" the pairs overlap: take every other one, from the left
             begins = take.copy()
             begins[1:] &= ~take[:-1]
@@ -108,15 +121,26 @@ class WordBpe:
             take &= (np.arange(len(take)) - run) % 2 == 0
             chosen = np.flatnonzero(take)
             symbols[chosen] = self._made[at[chosen]]
-            keep = open_
-            keep[chosen + 1] = False
-            symbols, piece = symbols[keep], piece[keep]
+            open_[chosen + 1] = False
+            symbols, piece, rank, at, take = symbols[open_], piece[open_], rank[open_], at[open_], take[open_]
+            # only the pairs next to a merged symbol have changed
+            changed = take.copy()
+            changed[:-1] |= take[1:]
+            changed = np.flatnonzero(changed)
+            rank[changed], at[changed] = self._look_up(symbols, piece, changed)
         if not done_ids:
             return np.zeros(0, np.int32), np.zeros(len(pieces), np.int64)
         ids, piece = np.concatenate(done_ids), np.concatenate(done_piece)
         order = np.argsort(piece, kind="stable")
         return ids[order].astype(np.int32), np.bincount(piece, minlength=len(pieces))
 
+    def _merge_distinct(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As merge(), with the work done once for equal pieces."""
+        number = {p: i for i, p in enumerate(dict.fromkeys(pieces))}
+        ids, counts = self.merge(list(number))
+        which = np.fromiter(map(number.__getitem__, pieces), np.int64, len(pieces))
+        return _gather(ids, np.cumsum(counts) - counts, counts, which), counts[which]
+
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in a row and each word's number of tokens, for words without special strings."""
         text = self._normalize(" ".join(words))
@@ -130,7 +154,7 @@ class WordBpe:
             parts = [self._encode_words(words[:half]), self._encode_words(words[half:])]
             return tuple(np.concatenate(x) for x in zip(*parts, strict=True))
         pieces = self._split(text)
-        ids, counts = self.merge([p for p, _ in pieces])
+        ids, counts = self._merge_distinct([p for p, _ in pieces])
         word = np.searchsorted(gaps, np.array([at for _, (at, _) in pieces], dtype=np.int64))
         return ids, np.bincount(word, counts, minlength=len(words)).astype(np.int64)
 
@@ -164,13 +188,10 @@ class WordBpe:
         if new:
             self._learn(new)
         known = self._known
-        index = np.fromiter((known[w] for w in words), np.int64, len(words))
-        lengths = self._lengths[index]
-        ends = np.cumsum(lengths)
-        total = int(ends[-1]) if len(ends) else 0
-        at = np.repeat(self._starts[index] - (ends - lengths), lengths) + np.arange(total)
+        index = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
         per_text = np.append(0, np.cumsum([len(s) for s in split])).astype(np.int64)
-        return self._ids[at], np.diff(np.append(0, ends)[per_text])
+        ends = np.append(0, np.cumsum(self._lengths[index]))
+        return _gather(self._ids, self._starts, self._lengths, index), np.diff(ends[per_text])
 
 
 @lru_cache(maxsize=2)
@@ -195,7 +216,10 @@ def encode(text: Column, vocabulary_path: str) -> Column:
 
 
 def decode(ids: Column, vocabulary_path: str) -> Column:
-    """Text of each list of ids, special tokens included: this vocabulary has no decoder, so tokens stand apart."""
+    """Text of each list of ids, special tokens included: this vocabulary has no decoder, so tokens stand apart.
+
+    A NULL list gives an empty text.
+    """
     def text(lists: pa.Array) -> pa.Array:
         tokens = load(vocabulary_path).tokens
         parts = []
@@ -207,7 +231,8 @@ def decode(ids: Column, vocabulary_path: str) -> Column:
             parts.append(pc.binary_join(pa.ListArray.from_arrays(offsets, values), " "))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
-    return F.arrow_udf(text, StringType())(ids)
+    # the coalesce also keeps Spark from encoding a second time inside this function's own pass
+    return F.arrow_udf(text, StringType())(F.coalesce(ids, F.array().cast("array<int>")))
 
 
 def encoded_documents(spark: SparkSession, base_dir: str, vocabulary_path: str | None = None) -> DataFrame:
