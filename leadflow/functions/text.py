@@ -43,7 +43,8 @@ def call_seconds_sql(service: str = "service", status: str = "status", call_dura
             f"AND {call_duration} RLIKE {pat} THEN {hms_seconds_sql(call_duration)} "
             f"WHEN {service} = 'KNOWLARITY' AND {status} = 'Connected' AND {duration} RLIKE {pat} "
             f"THEN {hms_seconds_sql(duration)} "
-            f"WHEN {service} = 'SALES_TRAIL' AND {status} = 'ANSWERED' THEN try_cast({duration} AS BIGINT) END")
+            f"WHEN {service} = 'SALES_TRAIL' AND {status} = 'ANSWERED' "
+            f"AND translate({duration}, '0123456789', '') = '' THEN try_cast({duration} AS BIGINT) END")
 
 
 def call_seconds(service: str = "service", status: str = "status", call_duration: str = "call_duration",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.timeutil import date_lit
 from leadflow.operators.matching import unsent
+from leadflow.sources.tables import has_data
 
 
 def append_unsent(spark: SparkSession, new: DataFrame, ledger_path: str, match_cols: list[str],
@@ -19,8 +20,7 @@ def append_unsent(spark: SparkSession, new: DataFrame, ledger_path: str, match_c
     fixed when the job is planned, so the appended files never feed back
     into the same run.
     """
-    from leadflow.streaming.status import _exists
-    if _exists(spark, ledger_path):
+    if has_data(spark, ledger_path):
         ledger = spark.read.parquet(ledger_path)
         fresh = unsent(new, ledger, match_cols, distinct).select(*ledger.columns)
     else:
@@ -39,8 +39,8 @@ def refund_backfill(requests: DataFrame, payments: DataFrame, as_of,
     blank date next to a status that now reads 'refunded' gets as_of. Values
     already present are never overwritten.
     """
-    refunded = (payments.where(F.lower("status") == "refunded").select("tx_id", "status").distinct()
-                .dropDuplicates(["tx_id"]))
+    # one transaction may carry several spellings: the smallest is taken on every run
+    refunded = payments.where(F.lower("status") == "refunded").groupBy("tx_id").agg(F.min("status").alias("status"))
     out = requests
     for name, (tx_col, status_col, date_col) in pairs.items():
         lk = refunded.select(F.col("tx_id").alias(f"_{name}_tx"), F.col("status").alias(f"_{name}_status"))

@@ -80,7 +80,7 @@ def term_sort_key(c: Column) -> Column:
 
 
 def keep_if_any(views: list[DataFrame], category: str, col: str = "yesterday") -> list[DataFrame]:
-    """Keep in every view only categories with a non-zero `col` in at least one view."""
+    """Give every view the categories with a non-zero `col` in at least one view, with zeros where it has none."""
     keys = reduce(DataFrame.unionByName,
                   [v.where(F.col(col) > 0).select(category) for v in views]).distinct()
-    return [v.join(keys, category, "left_semi") for v in views]
+    return [keys.join(v, category, "left").fillna(0).select(*v.columns) for v in views]

@@ -2,8 +2,8 @@
 
 A cross-sold lead is one that came from a sister brand (its UTM source is one
 of the cross-sales sources). For each such lead the rollup collapses the
-student's other counselling leads to one row (latest creation, furthest
-status, milestone dates: MAX of every column), adds the cross-sold lead's
+student's other counselling leads to their number and the newest of them
+(every source column is that one lead's), adds the cross-sold lead's
 own stage dates from the status audit and the digest of its latest notes.
 """
 
@@ -42,7 +42,9 @@ def cross_sales_visibility_of(t: Tables, since: str = CROSS_SALES_SINCE) -> Data
     roll_cols = [c for c in source.columns if c != "student_id"]
     rollup = (targets.select("lead_id", "student_id").join(source, "student_id")
               .groupBy("lead_id").agg(F.count("source_lead_id").alias("source_leads"),
-                                      *[F.max(c).alias(c) for c in roll_cols]))
+                                      F.max_by(F.struct(*roll_cols), F.struct("source_created_at", "source_lead_id"))
+                                      .alias("source"))
+              .select("lead_id", "source_leads", "source.*"))
     digest = note_digest_of(t.notes).withColumnRenamed("digest", "notes_digest")
     out = (targets.join(rollup, "lead_id", "left").join(ms, "lead_id", "left").join(final, "lead_id", "left")
            .join(digest, "lead_id", "left"))

@@ -28,8 +28,13 @@ BASE_WINDOW_DAYS = 91
 
 
 def presales_lead_base_of(t: Tables, as_of=DEFAULT_AS_OF,
-                          excluded_associate_id: int = EXCLUDED_ASSOCIATE_ID) -> DataFrame:
+                          excluded_associate_id: int = EXCLUDED_ASSOCIATE_ID,
+                          counsellor_branch: bool = False) -> DataFrame:
+    """One row per lead in scope; `counsellor_branch` prefers the counsellor's branch to the lead's own."""
     leads = t.leads
+    if counsellor_branch:
+        home = t.staff.select(F.col("id").alias("counsellor_id"), F.col("branch_id").alias("_home"))
+        leads = leads.join(home, "counsellor_id", "left").withColumn("branch_id", F.coalesce("_home", "branch_id"))
     q = H.status_milestones(t.status_history, {"qualified_at": H.STATUS_MILESTONES["qualified_at"]})
     otp = has_any(t.lead_tags, "lead_id", "tag_id", [TAG_OTP_VERIFIED], "_lid", "_otp")
     day = date_lit(as_of)
@@ -96,7 +101,7 @@ def _category_counts(base: DataFrame, col: str, as_of) -> DataFrame:
 
 def presales_bundle(t: Tables, as_of=DEFAULT_AS_OF, base: DataFrame | None = None) -> dict[str, DataFrame]:
     """The fourteen summaries: {stream, intake, branch, channel} x {all, UK, USA} + {otp, passport} x all."""
-    base = base if base is not None else presales_lead_base_of(t, as_of)
+    base = base if base is not None else presales_lead_base_of(t, as_of, counsellor_branch=True)
     scopes = {"all": base, "uk": base.where(F.col("dest_country") == "UK"),
               "usa": base.where(F.col("dest_country") == "USA")}
     out: dict[str, DataFrame] = {}
@@ -129,7 +134,7 @@ def presales_summary(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS
     """
     ensure_checkpoint_dir(spark)
     t = Tables(spark, base_dir)
-    base = presales_lead_base_of(t, as_of).checkpoint(eager=True)
+    base = presales_lead_base_of(t, as_of, counsellor_branch=True).checkpoint(eager=True)
     bundle = presales_bundle(t, as_of, base=base)
     return reduce(DataFrame.unionByName,
                   [df.select(F.lit(name).alias("summary"), "*") for name, df in bundle.items()])
@@ -143,7 +148,7 @@ def publish_presales_report(spark: SparkSession, base_dir: str, out_root: str,
     the fourteen small summaries are written.
     """
     t = Tables(spark, base_dir)
-    base = presales_lead_base_of(t, as_of).persist()
+    base = presales_lead_base_of(t, as_of, counsellor_branch=True).persist()
     try:
         return write_bundle(presales_bundle(t, as_of, base=base), out_root, fmt="csv")
     finally:

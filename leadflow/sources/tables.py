@@ -19,6 +19,21 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a dataset holds at least one data file: a first write that stopped leaves a folder without any."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(target):
+        return False
+    root = files.makeQualified(target).toString().rstrip("/") + "/"
+    found = files.listFiles(target, True)
+    while found.hasNext():
+        inner = found.next().getPath().toString().removeprefix(root).split("/")
+        if not any(name.startswith(("_", ".")) for name in inner):
+            return True
+    return False
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Scan one table of the base folder."""
     return spark.read.parquet(table_path(base_dir, name))

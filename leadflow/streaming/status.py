@@ -17,18 +17,12 @@ from pyspark.sql.streaming import StreamingQuery
 from leadflow.functions.timeutil import local_time
 from leadflow.operators.history import LOST, status_transitions
 from leadflow.session import work_dir
-from leadflow.sources.tables import read_table, table_path
+from leadflow.sources.tables import has_data, read_table, table_path
 from leadflow.streaming.sources import read_stream
 
 AUDIT_COLUMNS = ["history_id", "history_date", "lead_id", "status", "is_repeated", "changed_by_id"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def read_audit(spark: SparkSession, audit_path: str) -> DataFrame:
     return spark.read.parquet(audit_path).select(*AUDIT_COLUMNS)
 
@@ -36,16 +30,28 @@ def read_audit(spark: SparkSession, audit_path: str) -> DataFrame:
 def merge_status_batch(spark: SparkSession, batch: DataFrame, audit_path: str, batch_id: int) -> None:
     """Merge one batch of audit rows into the clean copy at `audit_path`, keyed by history_id."""
     rows = batch.select(*AUDIT_COLUMNS).dropDuplicates(["history_id"])
-    if _exists(spark, audit_path):
+    if has_data(spark, audit_path):
         known = spark.read.parquet(audit_path).where(F.col("batch_id") != batch_id).select("history_id")
         rows = rows.join(known, "history_id", "left_anti")
     rows.select(*AUDIT_COLUMNS).write.mode("overwrite").parquet(f"{audit_path.rstrip('/')}/batch_id={batch_id}")
 
 
+def next_batch(spark: SparkSession, audit_path: str) -> int:
+    """The number after the last batch that brought rows into the copy; 0 for a new copy."""
+    if not has_data(spark, audit_path):
+        return 0
+    last = spark.read.parquet(audit_path).agg(F.max("batch_id")).first()[0]
+    return 0 if last is None else last + 1
+
+
 def status_audit_merge(spark: SparkSession, base_dir: str, audit_path: str | None = None,
-                       batch_id: int = 0) -> DataFrame:
-    """Merge the status audit table as one batch into the clean copy; return the copy."""
+                       batch_id: int | None = None) -> DataFrame:
+    """Merge the status audit table as one batch into the clean copy; return the copy.
+
+    Without a batch number the rows become a new batch. Name the number only to write that batch again.
+    """
     path = audit_path or f"{work_dir(spark, 'status-audit')}/audit"
+    batch_id = next_batch(spark, path) if batch_id is None else batch_id
     merge_status_batch(spark, read_table(spark, base_dir, "status_history"), path, batch_id)
     return read_audit(spark, path)
 

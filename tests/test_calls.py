@@ -87,3 +87,10 @@ def test_quantiles_rank_within_one_percent(spark, base_dir):
             target = math.ceil(p * len(vals))
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * len(vals) + 1e-9
+
+
+def test_plain_seconds_are_digits_only(spark):
+    from leadflow.functions.text import call_seconds
+    rows = spark.createDataFrame([("SALES_TRAIL", "ANSWERED", None, d) for d in ("45", " 45 ", "-5", "", None, "7x")],
+                                 "service string, status string, call_duration string, duration string")
+    assert [r[0] for r in rows.select(call_seconds()).collect()] == [45, None, None, None, None, None]

@@ -12,3 +12,14 @@ def test_one_row_per_cross_sold_lead_with_source_count(spark, base_dir):
           AND t.created_at + INTERVAL 330 MINUTE >= TIMESTAMP '2023-01-01'
         GROUP BY t.id""").fetchall())
     assert got == want
+
+
+def test_source_columns_come_from_the_newest_source_lead(spark, base_dir):
+    rows = CS.cross_sales_visibility(spark, base_dir).where("source_leads > 0").collect()
+    leads = dict(duck(base_dir).execute("SELECT id, (status, student_id, created_at + INTERVAL 330 MINUTE) FROM leads")
+                 .fetchall())
+    assert rows and any(r.source_leads > 1 for r in rows)
+    for r in rows:
+        status, student, created = (leads[r.source_lead_id].values() if isinstance(leads[r.source_lead_id], dict)
+                                    else leads[r.source_lead_id])
+        assert (r.source_status, r.student_id, r.source_created_at) == (status, student, created)

@@ -26,6 +26,7 @@ def test_unsent_needs_a_shared_column(spark):
 
 def test_append_twice_adds_nothing(spark, tmp_path):
     path = str(tmp_path / "ledger")
+    (tmp_path / "ledger" / "_temporary").mkdir(parents=True)  # a first append that stopped
     # Made-up conversion rows for the test.
     new = spark.createDataFrame([("gc1", "2025-01-01 10:00:00", None), ("gc2", "2025-01-02 11:00:00", "5")],
                                 "click string, at string, value string")

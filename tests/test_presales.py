@@ -36,3 +36,22 @@ def test_summary_has_fourteen_tables(spark, sf001):
     df = PS.presales_summary(spark, sf001, as_of="2025-06-01")
     assert df.select("summary").distinct().count() == 14
     assert df.where(F.col("category") == "Total").count() == 14
+
+
+def test_views_share_the_kept_categories_with_zeros(spark):
+    from leadflow.operators.summaries import keep_if_any
+    views = [spark.createDataFrame(rows, "category string, yesterday long, last_7 long")
+             for rows in ([("Fall,2026", 2, 3), ("Fall,2027", 0, 4)], [("Spring,2026", 1, 1)])]
+    found = [{tuple(r) for r in v.collect()} for v in keep_if_any(views, "category")]
+    assert found == [{("Fall,2026", 2, 3), ("Spring,2026", 0, 0)}, {("Fall,2026", 0, 0), ("Spring,2026", 1, 1)}]
+
+
+def test_summary_counts_a_lead_in_its_counsellors_branch(spark, base_dir):
+    from leadflow.plans.presales import presales_lead_base_of
+    from leadflow.sources.tables import Tables
+    t = Tables(spark, base_dir)
+    found = {r.lead_id: r.branch for r in presales_lead_base_of(t, counsellor_branch=True).collect()}
+    branch = {r.id: r.name for r in t.branches.collect()}
+    home = {r.id: r.branch_id for r in t.staff.collect()}
+    leads = {r.id: branch.get(home.get(r.counsellor_id) or r.branch_id) for r in t.leads.collect()}
+    assert found and found == {i: leads[i] for i in found}

@@ -62,3 +62,14 @@ def test_lead_status_with_late_rows_over_batches(spark, odd):
     split_into_files(spark, f"{odd}/status_history.parquet", f"{work}/src", 5)
     SS.start_lead_status(spark, f"{work}/src", f"{work}/out", max_files_per_trigger=2).awaitTermination()
     assert_same(SS.current_lead_status(spark, f"{work}/out"), SS.LEAD_STATUS_STREAM_SQL, odd)
+
+
+def test_later_merges_with_default_arguments_add_to_the_copy(spark, odd, tmp_path):
+    hist = spark.read.parquet(f"{odd}/status_history.parquet")
+    for name, keep in (("a", "history_id % 2 = 0"), ("b", "history_id % 2 = 1")):
+        hist.where(keep).write.parquet(f"{tmp_path}/{name}/status_history.parquet")
+    (tmp_path / "audit" / "batch_id=0").mkdir(parents=True)  # what a first write that stopped leaves behind
+    path = f"{tmp_path}/audit"
+    for name in ("a", "b", "a"):
+        SS.status_audit_merge(spark, f"{tmp_path}/{name}", path)
+    assert_same(SS.read_audit(spark, path), SS.STATUS_AUDIT_MERGE_SQL, odd)
