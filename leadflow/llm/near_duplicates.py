@@ -49,6 +49,8 @@ MAX_SKETCH_BITS = 111
 LARGE_SAMPLES, MAX_LARGE_BITS = 1024, 580
 #: Up to this many document ids (8 bytes each) are broadcast to pick texts out of a scan.
 BROADCAST_IDS = 1_000_000
+#: Texts of up to this many bytes in all are broadcast to the pairs that compare them.
+BROADCAST_BYTES = 16 << 20
 
 _SEEDS = scramble(np.arange(1, 2 * LARGE_SAMPLES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 FACTORS, SHIFTS = _SEEDS[:LARGE_SAMPLES] | np.uint64(1), _SEEDS[LARGE_SAMPLES:]
@@ -177,7 +179,9 @@ def confirmed(pairs: DataFrame, reps: DataFrame, texts: DataFrame) -> DataFrame:
     sizes = reps.select("id", "n_shingles")
     near = pairs.checkpoint()
     ids = near.select(F.col("a").alias("id")).union(near.select("b")).distinct().checkpoint()
-    chosen = _texts_of(texts, ids).join(sizes, "id")
+    chosen = _texts_of(texts, ids).join(sizes, "id").checkpoint()
+    if (chosen.agg(F.sum(F.octet_length("text"))).first()[0] or 0) <= BROADCAST_BYTES:
+        chosen = F.broadcast(chosen)
     left = chosen.select(F.col("id").alias("a"), F.col("text").alias("text_a"), F.col("n_shingles").alias("n_a"))
     right = chosen.select(F.col("id").alias("b"), F.col("text").alias("text_b"), F.col("n_shingles").alias("n_b"))
     both = near.join(right, "b").join(left, "a").withColumn("shared", shared_shingles("text_a", "text_b"))
