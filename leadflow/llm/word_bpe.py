@@ -31,7 +31,7 @@ from leadflow.llm.text_blocks import blocks
 from leadflow.sources.tables import read_table
 
 #: Distinct words remembered by a task before it starts a new memory.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 100_000
 NO_RANK = np.iinfo(np.int32).max
 
 
