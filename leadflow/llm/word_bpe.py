@@ -209,6 +209,7 @@ def encode(text: Column, vocabulary_path: str) -> Column:
             part, n = bpe.encode([whole[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)])
             found.append(part)
             counts.append(n)
+        pa.default_memory_pool().release_unused()  # what the last batch took
         return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)).astype(np.int32)),
                                         pa.array(np.concatenate(found)))
 
@@ -221,6 +222,7 @@ def decode(ids: Column, vocabulary_path: str) -> Column:
     A NULL list gives an empty text.
     """
     def text(lists: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()
         tokens = load(vocabulary_path).tokens
         parts = []
         for at in range(0, len(lists), 256):
