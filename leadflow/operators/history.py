@@ -9,7 +9,7 @@ except where a rule says so.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadflow.functions.sqltext import in_list
@@ -49,33 +49,37 @@ def dedupe_copies(df: DataFrame, key: str) -> DataFrame:
     return df.dropDuplicates([key])
 
 
-def first_times(df: DataFrame, key: str, ts: str, status: str,
-                sets: dict[str, list[str]], local: bool = True) -> DataFrame:
-    """Per key, the earliest (local) time of a row whose status is in each set."""
-    t = local_time_sql(ts) if local else ts
-    aggs = [F.expr(f"min(CASE WHEN {status} IN ({in_list(vals)}) THEN {t} END)").alias(name)
-            for name, vals in sets.items()]
-    return df.groupBy(key).agg(*aggs)
+def first_times(sets: dict[str, list[str]], where: str = "true") -> list[Column]:
+    """Aggregates: the earliest local time of a row whose status is in each set, of the rows that meet `where`."""
+    return [F.expr(f"min(CASE WHEN status IN ({in_list(vals)}) AND {where} THEN {local_time_sql('history_date')} END)")
+            .alias(name) for name, vals in sets.items()]
 
 
 def status_milestones(history: DataFrame, sets: dict[str, list[str]] = STATUS_MILESTONES) -> DataFrame:
     """First local time of each milestone over first-time (is_repeated = 0) rows."""
-    rows = history.where(F.col("is_repeated") == 0)
-    return first_times(rows, "lead_id", "history_date", "status", sets)
+    return history.where(F.col("is_repeated") == 0).groupBy("lead_id").agg(*first_times(sets))
 
 
-def status_transitions(history: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
-    """Rows whose status differs from the previous row by history_id (first rows kept).
+def with_previous_status(history: DataFrame, *more: str, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
+    """Audit rows without copies, each with the status of the lead's row before it by history_id.
 
-    Output: history_id, lead_id, history_date, status, previous_status.
+    Output: history_id, lead_id, history_date, status, the columns `more`, previous_status.
     """
-    rows = dedupe_copies(history.select("history_id", "lead_id", "history_date", "status"), "history_id")
-    with_prev = with_previous(rows, ["lead_id"], ["history_id"], ["status"],
-                              block=id_block("history_id", block_width))
-    return (with_prev
-            .where(F.col("prev_status").isNull() | (F.col("status") != F.col("prev_status")))
-            .select("history_id", "lead_id", "history_date", "status",
-                    F.col("prev_status").alias("previous_status")))
+    columns = ["history_id", "lead_id", "history_date", "status", *more]
+    rows = dedupe_copies(history.select(*columns), "history_id")
+    return with_previous(rows, ["lead_id"], ["history_id"], ["status"], block=id_block("history_id", block_width)).select(
+        *columns, F.col("prev_status").alias("previous_status"))
+
+
+def real_changes(rows: DataFrame) -> DataFrame:
+    """The rows of `with_previous_status` whose status differs from the previous one (first rows kept)."""
+    return rows.where("previous_status IS NULL OR status <> previous_status").select(
+        "history_id", "lead_id", "history_date", "status", "previous_status")
+
+
+def status_transitions(history: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
+    """Real status changes of an audit: history_id, lead_id, history_date, status, previous_status."""
+    return real_changes(with_previous_status(history, block_width=block_width))
 
 
 def cycle_bounds(transitions: DataFrame) -> DataFrame:
@@ -92,6 +96,19 @@ def cycle_bounds(transitions: DataFrame) -> DataFrame:
             .select("lead_id", "cycles", "first_start", "second_start", "last_start"))
 
 
+def _cycle_aggregates(sets: dict[str, list[str]]) -> list[Column]:
+    """first_* and last_* times of rows that are joined with the bounds of their lead's cycles."""
+    cycles = {"first": "history_date >= first_start AND history_date < second_start",
+              "last": "history_date >= last_start"}
+    found = {cycle: first_times({f"{cycle}_{name.removesuffix('_at')}_at": vals for name, vals in sets.items()}, where)
+             for cycle, where in cycles.items()}
+    return [column for pair in zip(found["first"], found["last"], strict=True) for column in pair]
+
+
+def _with_bounds(rows: DataFrame, bounds: DataFrame) -> DataFrame:
+    return rows.join(bounds.select("lead_id", "first_start", "second_start", "last_start"), "lead_id", "left")
+
+
 def cycle_milestones(history: DataFrame, bounds: DataFrame,
                      sets: dict[str, list[str]] = CYCLE_MILESTONES) -> DataFrame:
     """Milestones inside the first cycle [s1, s2) and the last cycle [sl, inf).
@@ -99,18 +116,24 @@ def cycle_milestones(history: DataFrame, bounds: DataFrame,
     A lead with a single cycle has an empty first cycle (all first_* NULL).
     Every lead of the audit gets a row.
     """
-    rows = history.select("lead_id", "history_date", "status").join(
-        bounds.select("lead_id", "first_start", "second_start", "last_start"), "lead_id", "left")
-    in_first = "history_date >= first_start AND history_date < second_start"
-    in_last = "history_date >= last_start"
-    t = local_time_sql("history_date")
-    aggs = []
-    for name, vals in sets.items():
-        base = name[:-3] if name.endswith("_at") else name
-        hit = f"status IN ({in_list(vals)})"
-        aggs.append(F.expr(f"min(CASE WHEN {hit} AND {in_first} THEN {t} END)").alias(f"first_{base}_at"))
-        aggs.append(F.expr(f"min(CASE WHEN {hit} AND {in_last} THEN {t} END)").alias(f"last_{base}_at"))
-    return rows.groupBy("lead_id").agg(*aggs)
+    rows = _with_bounds(history.select("lead_id", "history_date", "status"), bounds)
+    return rows.groupBy("lead_id").agg(*_cycle_aggregates(sets))
+
+
+_FINAL_AGGREGATES = {
+    "cur_status": "max_by(status, history_id)",
+    "_last": "max(history_date)",
+    "_before": f"max(CASE WHEN status <> '{LOST}' THEN status END)",
+    "_before_at": f"max(CASE WHEN status <> '{LOST}' THEN history_date END)",
+}
+_FINAL_COLUMNS = [
+    "cur_status", f"{local_time_sql('_last')} AS cur_status_at",
+    f"CASE WHEN cur_status = '{LOST}' THEN _before END AS status_before_lost",
+    f"CASE WHEN cur_status = '{LOST}' THEN {local_time_sql('_before_at')} END AS status_before_lost_at"]
+
+
+def _final_aggregates() -> list[Column]:
+    return [F.expr(sql).alias(name) for name, sql in _FINAL_AGGREGATES.items()]
 
 
 def final_status_summary(history: DataFrame) -> DataFrame:
@@ -119,15 +142,7 @@ def final_status_summary(history: DataFrame) -> DataFrame:
     status_before_lost is the alphabetically greatest non-LOST status of the
     lead and its time the latest non-LOST row's; both only when now LOST.
     """
-    agg = history.groupBy("lead_id").agg(
-        F.expr("max_by(status, history_id)").alias("cur_status"),
-        F.expr("max(history_date)").alias("_last"),
-        F.expr(f"max(CASE WHEN status <> '{LOST}' THEN status END)").alias("_before"),
-        F.expr(f"max(CASE WHEN status <> '{LOST}' THEN history_date END)").alias("_before_at"))
-    return agg.selectExpr(
-        "lead_id", "cur_status", f"{local_time_sql('_last')} AS cur_status_at",
-        f"CASE WHEN cur_status = '{LOST}' THEN _before END AS status_before_lost",
-        f"CASE WHEN cur_status = '{LOST}' THEN {local_time_sql('_before_at')} END AS status_before_lost_at")
+    return history.groupBy("lead_id").agg(*_final_aggregates()).selectExpr("lead_id", *_FINAL_COLUMNS)
 
 
 def last_status_change(transitions: DataFrame) -> DataFrame:
@@ -137,6 +152,26 @@ def last_status_change(transitions: DataFrame) -> DataFrame:
         F.max_by("status", F.struct("history_date", "history_id")).alias("last_change_status"))
 
 
+def lead_history(rows: DataFrame, milestones: dict[str, list[str]] = STATUS_MILESTONES,
+                 cycles: dict[str, list[str]] = CYCLE_MILESTONES,
+                 any_time: dict[str, list[str]] | None = None) -> DataFrame:
+    """Everything the marts and reports keep of a lead's audit, in one aggregation.
+
+    `rows` come from `with_previous_status` with is_repeated. The result joins, per lead, `status_milestones`,
+    `cycle_milestones`, `final_status_summary` and `last_status_change`, and the first local time of the
+    `any_time` sets over all rows, repeated leads included.
+    """
+    changed = "(previous_status IS NULL OR status <> previous_status)"
+    summary = _with_bounds(rows, cycle_bounds(real_changes(rows))).groupBy("lead_id").agg(
+        *first_times(milestones, "is_repeated = 0"), *_cycle_aggregates(cycles), *first_times(any_time or {}),
+        *_final_aggregates(),
+        F.expr(f"max(CASE WHEN {changed} THEN {local_time_sql('history_date')} END)").alias("last_change_at"),
+        F.expr(f"max_by(status, CASE WHEN {changed} THEN struct(history_date, history_id) END)")
+        .alias("last_change_status"))
+    hidden = {*_FINAL_AGGREGATES}
+    return summary.selectExpr(*[c for c in summary.columns if c not in hidden], *_FINAL_COLUMNS)
+
+
 def status_before_lost_distinct(history: DataFrame, transitions: DataFrame) -> DataFrame:
     """For leads now LOST: status of the rank-2 change by date (equal dates share a rank)."""
     current = history.groupBy("lead_id").agg(F.max_by("status", "history_id").alias("cur"))
@@ -148,11 +183,3 @@ def status_before_lost_distinct(history: DataFrame, transitions: DataFrame) -> D
               .agg(F.max("status").alias("status_before_lost"),
                    local_time(F.max("history_date")).alias("status_before_lost_at")))
     return lost.join(second, "lead_id", "left")
-
-
-def current_status(history: DataFrame) -> DataFrame:
-    """Per lead: status of the row with the highest history_id, and that row's date."""
-    return history.groupBy("lead_id").agg(
-        F.max_by(F.struct("status", "history_date"), "history_id").alias("_cur")
-    ).select("lead_id", F.col("_cur.status").alias("current_status"),
-             F.col("_cur.history_date").alias("current_date"))

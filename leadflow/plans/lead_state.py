@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from leadflow.operators import history as H
 from leadflow.plans.lead_labels import TAG_DISQUALIFIED
+from leadflow.session import ensure_checkpoint_dir
 from leadflow.sources.tables import Tables
 
 
@@ -15,27 +16,29 @@ def disqualified_leads(lead_tags: DataFrame) -> DataFrame:
     return lead_tags.where(F.col("tag_id") == TAG_DISQUALIFIED).select("lead_id").distinct()
 
 
+def status_audit(t: Tables) -> DataFrame:
+    """The status audit without copies, with each row's previous status: read, ordered and stored once per table set."""
+    def build() -> DataFrame:
+        ensure_checkpoint_dir(t.spark)
+        return H.with_previous_status(t.status_history, "is_repeated").checkpoint()
+    return t.memo("status_audit", build)
+
+
 def lead_state(t: Tables) -> DataFrame:
     """Per lead: current status and time, first qualification (NULL when disqualified), last-cycle qualification.
 
     Columns: lead_id, cur_status, cur_status_at, qualified_at, last_qualified_at.
-    Built once per table set; reports that share it share one plan.
+    Computed and stored once per table set, for all reports that share it.
     """
-    return t.memo("lead_state", lambda: _lead_state(t))
-
-
-def _lead_state(t: Tables) -> DataFrame:
-    hist = t.status_history
-    final = H.final_status_summary(hist).select("lead_id", "cur_status", "cur_status_at")
-    ms = H.status_milestones(hist, {"qualified_at": H.STATUS_MILESTONES["qualified_at"]})
-    bounds = H.cycle_bounds(H.status_transitions(hist))
-    cyc = H.cycle_milestones(hist, bounds, {"qualified_at": H.STATUS_MILESTONES["qualified_at"]}) \
-        .select("lead_id", "last_qualified_at")
-    dq = disqualified_leads(t.lead_tags).withColumn("_dq", F.lit(True))
-    out = (final.join(ms, "lead_id", "left").join(cyc, "lead_id", "left").join(dq, "lead_id", "left"))
-    return out.select("lead_id", "cur_status", "cur_status_at",
-                      F.when(F.col("_dq").isNull(), F.col("qualified_at")).alias("qualified_at"),
-                      "last_qualified_at")
+    def build() -> DataFrame:
+        ensure_checkpoint_dir(t.spark)
+        qualified = {"qualified_at": H.STATUS_MILESTONES["qualified_at"]}
+        rows = H.with_previous_status(t.status_history, "is_repeated")
+        disqualified = disqualified_leads(t.lead_tags).withColumn("_dq", F.lit(True))
+        return H.lead_history(rows, qualified, qualified).join(disqualified, "lead_id", "left").select(
+            "lead_id", "cur_status", "cur_status_at",
+            F.when(F.col("_dq").isNull(), F.col("qualified_at")).alias("qualified_at"), "last_qualified_at").checkpoint()
+    return t.memo("lead_state", build)
 
 
 def lead_state_sql() -> str:

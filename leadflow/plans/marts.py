@@ -5,14 +5,15 @@ to one row per lead first (milestones, cycles, call statistics, final status,
 latest form, first-stage dates, tags), so its grain is exactly one row per
 lead. All of those inputs are grouped by lead id, so Spark joins them without
 shuffling the lead side again: every aggregate comes out hash-partitioned
-on the same key.
+on the same key. The status audit is ordered and stored once per refresh and
+summarised in one aggregation.
 """
 
 from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.functions import labels as L
@@ -22,6 +23,7 @@ from leadflow.operators import history as H
 from leadflow.operators.lookups import branch_names
 from leadflow.plans import applications as AP
 from leadflow.plans.lead_labels import OUTSOURCED_ASSOCIATE_ID, tag_flags_of
+from leadflow.plans.lead_state import status_audit
 from leadflow.plans.notes import last_two_notes_of
 from leadflow.sources.sinks import publish_version, read_current
 from leadflow.sources.tables import Tables
@@ -34,52 +36,61 @@ def _prefixed(df: DataFrame, prefix: str, key: str = "lead_id") -> DataFrame:
     return df.select(key, *[F.col(c).alias(prefix + c) for c in df.columns if c != key])
 
 
-def lead_mart_of(t: Tables) -> DataFrame:
-    hist = t.status_history
-    leads = t.leads.withColumnRenamed("id", "lead_id")
-    transitions = H.status_transitions(hist)
-    bounds = H.cycle_bounds(transitions)
-    tags = tag_flags_of(t.lead_tags)
-    milestones = H.status_milestones(hist)
-    cycles = H.cycle_milestones(hist, bounds)
-    final = H.final_status_summary(hist)
-    last_change = H.last_status_change(transitions)
-    calls = C.agent_call_stats(C.distinct_calls(t.call_log))
-    assoc = _prefixed(C.role_call_stats(calls, t.leads, "associate_id"), "lqt_")
-    cns = _prefixed(C.role_call_stats(calls, t.leads, "counsellor_id"), "cnslr_")
-    form = _prefixed(AP.latest_conversion_form_of(t.conversion_forms, t.applications), "form_")
-    aip = AP.first_stage_date(t.leads, hist, t.applications, AP.AIP_LEAD_STATUSES, AP.AIP_HISTORY_STATUSES,
-                              "aip_date", need_offer_letter=False)
-    offer = AP.first_stage_date(t.leads, hist, t.applications, AP.OFFER_LEAD_STATUSES,
-                                AP.OFFER_HISTORY_STATUSES, "offer_date", need_offer_letter=True)
+def _lead_base(t: Tables) -> DataFrame:
+    """Leads with their tag flags, audit summary, stage dates, staff and branch names, one row per lead."""
+    history = H.lead_history(status_audit(t), any_time={"_aip_at": AP.AIP_HISTORY_STATUSES,
+                                                        "_offer_at": AP.OFFER_HISTORY_STATUSES})
+    applied = t.applications.where(F.col("status") != "NOT_APPLIED").groupBy("student_id").agg(
+        F.lit(True).alias("_applied"), F.max(F.coalesce(F.col("offer_letter") != "", F.lit(False))).alias("_has_letter"))
     staff = t.staff.select(F.col("id").alias("_sid"), full_name("first_name", "last_name").alias("_sname"),
                            F.col("branch_id").alias("_sbranch"))
-    branches = branch_names(t.branches)
-
-    x = leads
-    for df in (tags, milestones, cycles, final, last_change, assoc, cns, form, aip, offer):
-        x = x.join(df, "lead_id", "left")
+    x = (t.leads.withColumnRenamed("id", "lead_id").join(tag_flags_of(t.lead_tags), "lead_id", "left")
+         .join(history, "lead_id", "left").join(applied, "student_id", "left"))
     for role, fk in (("associate", "associate_id"), ("counsellor", "counsellor_id"),
                      ("admission_agent", "admission_agent_id")):
         s = staff.select(F.col("_sid").alias(f"_{role}_id"), F.col("_sname").alias(f"{role}_name"),
                          F.col("_sbranch").alias(f"_{role}_branch"))
         x = x.join(s, x[fk] == s[f"_{role}_id"], "left").drop(f"_{role}_id")
+    branches = branch_names(t.branches)
     x = x.join(branches, x["branch_id"] == F.col("_branch_id"), "left").drop("_branch_id")
     cb = branches.select(F.col("_branch_id").alias("_counsellor_branch"),
                          F.col("branch_name").alias("counsellor_branch"))
-    x = x.join(cb, "_counsellor_branch", "left")
+    return x.join(cb, "_counsellor_branch", "left")
+
 
-    dq = F.coalesce(F.col("dis_ql"), F.lit(0))
-    is_bd = "coalesce(is_bd, 0) = 1"
+def _derived() -> dict[str, Column]:
+    """Columns that both marts derive from `_lead_base`."""
+    agent = F.col("admission_agent_id").isNotNull()
+    return {
+        "dest_country": L.dest_country("country"),
+        "hybrid_intake": L.hybrid_intake("intake"),
+        "lead_category": L.lead_category("utm_source", "utm_medium", "coalesce(is_bd, 0) = 1"),
+        "qualified_at": F.when(F.coalesce(F.col("dis_ql"), F.lit(0)) != 1, F.col("qualified_at")),
+        "aip_date": F.when(agent & F.col("status").isin(AP.AIP_LEAD_STATUSES) & F.col("_applied"),
+                           F.to_date("_aip_at")),
+        "offer_date": F.when(agent & F.col("status").isin(AP.OFFER_LEAD_STATUSES) & F.col("_has_letter"),
+                             F.to_date("_offer_at")),
+    }
+
+
+def lead_mart_of(t: Tables) -> DataFrame:
+    calls = C.agent_call_stats(C.distinct_calls(t.call_log))
+    assoc = _prefixed(C.role_call_stats(calls, t.leads, "associate_id"), "lqt_")
+    cns = _prefixed(C.role_call_stats(calls, t.leads, "counsellor_id"), "cnslr_")
+    form = _prefixed(AP.latest_conversion_form_of(t.conversion_forms, t.applications), "form_")
+    x = _lead_base(t)
+    for df in (assoc, cns, form):
+        x = x.join(df, "lead_id", "left")
+    derived = {name: column.alias(name) for name, column in _derived().items()}
     return x.select(
         "lead_id", "student_id", "name", "email", "phone", local_time("created_at").alias("created_at"),
-        "client_country", "country", L.dest_country("country").alias("dest_country"),
+        "client_country", "country", derived["dest_country"],
         "level_of_study", L.level_of_study_class("level_of_study").alias("clean_level_of_study"),
-        "intake", L.hybrid_intake("intake").alias("hybrid_intake"), L.short_intake("intake").alias("short_intake"),
+        "intake", derived["hybrid_intake"], L.short_intake("intake").alias("short_intake"),
         L.intake_text("intake").alias("intake_text"),
         "utm_source", "utm_medium", "utm_campaign", L.utm_label("utm_source", "utm_medium").alias("utm"),
         L.lead_source("utm_source").alias("lead_source"),
-        L.lead_category("utm_source", "utm_medium", is_bd).alias("lead_category"),
+        derived["lead_category"],
         L.paid_medium("utm_medium").alias("medium"),
         "has_passport", "passport_status", L.passport_label("has_passport", "passport_status").alias("passport_new"),
         "nationality", L.nationality_class("nationality").alias("clean_nationality"),
@@ -95,7 +106,7 @@ def lead_mart_of(t: Tables) -> DataFrame:
         *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("otp_verified", "is_bd", "dashboard_qualified",
                                                              "sd_dq", "dis_ql")],
         *[F.col(c) for c in H.STATUS_MILESTONES if c != "qualified_at"],
-        F.when(dq != 1, F.col("qualified_at")).alias("qualified_at"),
+        derived["qualified_at"],
         *[F.col(f"{p}_{n[:-3]}_at") for n in H.CYCLE_MILESTONES for p in ("first", "last")],
         "cur_status", "cur_status_at", "status_before_lost", "status_before_lost_at",
         "last_change_at", "last_change_status",
@@ -107,7 +118,7 @@ def lead_mart_of(t: Tables) -> DataFrame:
         F.col("form_is_cancel").alias("form_is_cancel"), F.col("form_first_form_at").alias("first_form_at"),
         F.col("form_fy_tuition_fee").alias("fy_tuition_fee"), F.col("form_currency_code").alias("currency_code"),
         F.col("form_application_id").alias("conversion_application_id"),
-        "aip_date", "offer_date", local_time("updated_at").alias("updated_at"))
+        derived["aip_date"], derived["offer_date"], local_time("updated_at").alias("updated_at"))
 
 
 def lead_mart(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -120,10 +131,16 @@ LEAD_MART_FOR_APPLICATIONS = ["lead_id", "cur_status", "dest_country", "hybrid_i
                               "important_at", "aip_date", "offer_date"]
 
 
+def lead_columns_for_applications(t: Tables) -> DataFrame:
+    """The lead mart's columns that the application mart repeats, without the calls and forms it does not need."""
+    derived = _derived()
+    return _lead_base(t).select(*[derived[c].alias(c) if c in derived else c for c in LEAD_MART_FOR_APPLICATIONS])
+
+
 def application_mart_of(t: Tables, lead_mart: DataFrame) -> DataFrame:
     """One row per (application, conversion form of it), or one row when it has no form."""
     apps = t.applications
-    chosen = AP.chosen_lead_of(apps, t.leads, t.status_history)
+    chosen = AP.chosen_lead_of(apps, t.leads, status_audit(t))
     dates = AP.application_status_dates_of(t.application_history)
     pft = AP.application_pft_times_of(t.application_history)
     tat = AP.application_tat_of(apps, dates).drop("created_date")
@@ -163,7 +180,7 @@ def application_mart_of(t: Tables, lead_mart: DataFrame) -> DataFrame:
 def application_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per university application (per conversion form of it), joined to its chosen lead."""
     t = Tables(spark, base_dir)
-    return application_mart_of(t, lead_mart_of(t))
+    return application_mart_of(t, lead_columns_for_applications(t))
 
 
 def refresh_counselling_marts(spark: SparkSession, base_dir: str, out_root: str) -> dict[str, str]:
