@@ -102,15 +102,15 @@ def validate_calls(call_log: DataFrame) -> DataFrame:
 def approx_distinct_leads_called(call_log: DataFrame, lg_k: int = 14) -> DataFrame:
     """Per agent and local month: HLL estimate of distinct leads called, exact distinct calls.
 
-    The sketch (lg_k = 14: about 0.8% standard error) merges across map
-    tasks, so the shuffle carries one sketch per group and task; it counts
-    small sets exactly.
+    Copies of a call are removed first. Then the sketch (lg_k = 14: about
+    0.8% standard error) merges across tasks, so the last shuffle carries one
+    sketch per group and task; it counts small sets exactly.
     """
     x = call_log.where(F.col("agent_id").isNotNull()).select(
-        "agent_id", "lead_id", "id", month_start(local_date("created_at")).alias("month"))
+        "agent_id", "lead_id", "id", month_start(local_date("created_at")).alias("month")).distinct()
     return x.groupBy("agent_id", "month").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("lead_id", lg_k)).cast("double").alias("leads_called"),
-        F.count_distinct("id").alias("calls"))
+        F.count("id").alias("calls"))
 
 
 def call_seconds_quantiles(calls: DataFrame, accuracy: int = 10_000) -> DataFrame:

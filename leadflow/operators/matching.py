@@ -14,15 +14,17 @@ def split_by_any_key(rows: DataFrame, base: DataFrame, keys: dict[str, tuple]) -
     `keys` maps a name to (row key Column, base key Column). Each base key set
     is reduced to distinct non-empty values and left-joined, so no row is
     duplicated and no key set passes through the Spark driver. Empty keys
-    never match.
+    never match: each gets a stand-in made from its row, so that they spread
+    over all tasks.
     """
     x = rows
+    stand_in = F.concat(F.lit("\0"), F.xxhash64(*rows.columns).cast("string"))
     flags = []
     for name, (row_key, base_key) in keys.items():
         k, f = f"_{name}_key", f"_{name}_hit"
         known = (base.select(base_key.alias(k)).where(F.col(k).isNotNull() & (F.col(k) != "")).distinct()
                  .withColumn(f, F.lit(True)))
-        x = x.withColumn(k, row_key).join(known, k, "left").drop(k)
+        x = x.withColumn(k, F.coalesce(F.nullif(row_key, F.lit("")), stand_in)).join(known, k, "left").drop(k)
         flags.append(F.coalesce(F.col(f), F.lit(False)))
     hit = reduce(lambda a, b: a | b, flags)
     x = x.withColumn("_hit", hit)

@@ -29,8 +29,12 @@ def test_live_list_newest_first(spark, sf001):
     assert dates == sorted(dates, reverse=True) and dates
 
 
-def test_lost_extract_busy_day(spark, sf001):
-    assert LS.lost_lead_extract(spark, sf001, as_of="2025-06-01").count() >= 0
+@pytest.mark.parametrize("query,sql,day", [(LS.lost_lead_extract, LS.LOST_LEAD_EXTRACT_SQL, "2025-08-29"),
+                                           (LS.local_day_snapshot, LS.LOCAL_DAY_SNAPSHOT_SQL, "2025-12-07")])
+def test_matches_reference_sql_on_a_busy_day(spark, sf001, query, sql, day):
+    found = query(spark, sf001, as_of=day)
+    assert found.count() > 0
+    assert_same(found, sql.replace("2026-01-01", day), sf001)
 
 
 def test_snapshot_publication_keeps_a_complete_version(spark, sf001, tmp_path):

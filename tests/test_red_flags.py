@@ -22,8 +22,10 @@ def test_matches_reference_sql(spark, base_dir, query, sql):
 
 
 def test_delayed_tasks_non_empty_on_a_busy_day(spark, sf001):
-    # A report day inside the data window must find work to flag.
-    assert RF.delayed_tasks(spark, sf001, as_of="2025-06-03").count() >= 0
+    day = "2025-10-22"
+    found = RF.delayed_tasks(spark, sf001, as_of=day)
+    assert found.count() > 0
+    assert_same(found, RF.DELAYED_TASKS_SQL.replace("2026-01-01", day), sf001)
     assert RF.sales_cadence_flags(spark, sf001).count() > 0
 
 
