@@ -6,8 +6,8 @@ A lead's outcome is known when its audit reached a positive status (by
 default DEPOSIT or any later step up to ENROLLED: enrolment itself is too
 rare to learn from, the deposit is the paid commitment right before it) or
 when it is now LOST. Known leads created before the training cut-off form
-the training set; open leads are scored. The model is Spark ML's logistic regression, trained and applied on
-the cluster.
+the training set; open leads are scored. The model is Spark ML's logistic
+regression, trained and applied on the cluster.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from leadflow.functions.timeutil import date_lit
 from leadflow.operators import calls as C
 from leadflow.operators import history as H
 from leadflow.plans.lead_labels import tag_flags_of
+from leadflow.session import ensure_checkpoint_dir
 from leadflow.sources.tables import Tables
 
 DEFAULT_AS_OF = "2026-01-01"
@@ -72,11 +73,11 @@ def lead_features(t: Tables, positive_statuses=tuple(POSITIVE_STATUSES)) -> Data
 
 
 def propensity_pipeline() -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+    idx = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL], handleInvalid="keep")
     enc = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL])
     vec = VectorAssembler(inputCols=NUMERIC + [f"{c}_vec" for c in CATEGORICAL], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[*idx, enc, vec, lr])
+    return Pipeline(stages=[idx, enc, vec, lr])
 
 
 def training_set(features: DataFrame, as_of=DEFAULT_AS_OF, cutoff_days: int = TRAIN_CUTOFF_DAYS) -> DataFrame:
@@ -85,7 +86,8 @@ def training_set(features: DataFrame, as_of=DEFAULT_AS_OF, cutoff_days: int = TR
 
 
 def lead_enrolment_propensity_of(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
-    feats = lead_features(t)
+    ensure_checkpoint_dir(t.spark)
+    feats = lead_features(t).checkpoint()  # every fitting step reads them
     model = propensity_pipeline().fit(training_set(feats, as_of))
     open_leads = feats.where(F.col("label").isNull())
     scored = model.transform(open_leads)
