@@ -5,17 +5,23 @@ repeated lines, repeated word windows, ...). A rule rejects documents whose
 signal lies at or above a cutoff. Cutoffs are not chosen by hand: labelled
 documents decide them, separately for each stratum (by default the language).
 
-For one rule and stratum the cutoffs are tested from the mildest to the
-strictest. A cutoff passes while an exact binomial test on the labelled good
-documents shows, at the corrected level, that it rejects less than
-`max_false_share / number of rules` of good documents; the first failure ends
-the sequence, so the tests of one sequence need no correction among
-themselves. Sequences share the error level `error_level` equally (Bonferroni
-over strata and rules). All passed cutoffs hold at once, so the one that
-removes most labelled bad documents, net of good ones lost, may be picked
-freely. With probability 1 - error_level every stratum loses less than
-`max_false_share` of its good documents to the rules together. A stratum with
-too few labels to prove anything gets no cutoff and loses nothing.
+The rules of a stratum share one score, the worst of its rules. A signal scores
+by how much likelier a labelled bad document reaches it than any document does,
+so each step of the score stands for one cutoff per rule. The scores come from
+all documents and the labelled bad ones. Which good documents carry a label has
+no part in them, and those stay a fair sample to test on.
+
+The steps are tested from the mildest to the strictest. A step passes while an
+exact binomial test on the labelled good documents shows, at the corrected
+level, that it rejects less than `max_false_share` of good documents; the first
+failure ends the sequence, so the tests of one stratum need no correction among
+themselves. Strata share the error level `error_level` equally (Bonferroni).
+All passed steps hold at once, so the one that removes most labelled bad
+documents, net of good ones lost, may be picked freely. With probability
+1 - error_level every stratum loses less than `max_false_share` of its good
+documents to the rules together. A stratum with too few labels to prove
+anything gets no cutoff and loses nothing; with four strata, 86 labelled good
+documents are enough.
 
 The exact test: with n good documents of which k lie at or above the cutoff,
 P(Binomial(n, p) <= k) <= level, which is the same as the exact
@@ -45,6 +51,10 @@ MAX_FALSE_SHARE = 0.05
 ERROR_LEVEL = 0.05
 #: This many bad documents must be caught for every good one lost.
 GOOD_WEIGHT = 5.0
+#: Steps of the score that the rules of a stratum share.
+STEPS = 100
+#: A signal that few documents reach is judged as if this share of all documents reached it too.
+RARE_SHARE = 0.01
 #: Cutoff tables up to this many strata are broadcast; larger ones join by key.
 BROADCAST_STRATA = 10_000
 
@@ -169,7 +179,7 @@ def binomial_tail(k: int, n: int, p: float) -> float:
 
 
 def choose_cutoff(good: np.ndarray, bad: np.ndarray, max_share: float, level: float) -> int | None:
-    """Cutoff for one rule from its histograms of labelled documents (index = signal), or None."""
+    """Cutoff for one score from its histograms of labelled documents (index = score), or None."""
     n, lost, caught, best, pick = int(good.sum()), 0, 0, 0.0, None
     for cutoff in range(len(good) - 1, 0, -1):
         lost += int(good[cutoff])
@@ -182,54 +192,83 @@ def choose_cutoff(good: np.ndarray, bad: np.ndarray, max_share: float, level: fl
             best, pick = caught - GOOD_WEIGHT * lost, cutoff
     if pick is None:
         return None
-    # between the last good and the first bad signal, stand in the middle of the empty gap
+    # between the last good and the first bad score, stand in the middle of the empty gap
     below = pick - 1
     while below > 0 and not (good[below] or bad[below]):
         below -= 1
     return (pick + below + 1 + 1) // 2
 
 
-def fit_cutoffs(labelled: DataFrame, stratum: str = "lang", label: str = "quality",
+def score_steps(seen: np.ndarray, bad: np.ndarray) -> np.ndarray:
+    """Signal from which each rule reaches each step of the score (rules x STEPS), 1001 where it never does.
+
+    Both histograms are rules x signals: all documents, and the labelled bad ones.
+    """
+    reach, caught = (np.cumsum(h[:, ::-1], axis=1)[:, ::-1] for h in (seen, bad))
+    lift = caught / np.maximum(reach + RARE_SHARE * reach[:, :1], 1)
+    lift[:, 0] = 0  # every document reaches signal 0
+    score = np.maximum.accumulate(lift, axis=1)
+    if not score.any():
+        return np.full((len(seen), STEPS), seen.shape[1])
+    steps = np.arange(1, STEPS + 1) / STEPS
+    return np.stack([np.searchsorted(s, steps) for s in score / score.max()])
+
+
+def _with_stratum(rows: DataFrame, table: DataFrame, stratum: str) -> DataFrame:
+    """`rows` left-joined to a table with one row per `_stratum`; NULL meets NULL."""
+    if table.count() <= BROADCAST_STRATA:
+        table = F.broadcast(table)
+    return rows.join(table, F.col(stratum).eqNullSafe(F.col("_stratum")), "left")
+
+
+def fit_cutoffs(counted: DataFrame, stratum: str = "lang", label: str = "quality",
                 max_false_share: float = MAX_FALSE_SHARE, error_level: float = ERROR_LEVEL) -> DataFrame:
-    """(stratum, one cutoff column per rule) from labelled rows that carry the COUNTS; label 1 is good, 0 bad.
+    """(stratum, one cutoff column per rule) from rows that carry the COUNTS; label 1 is good, 0 bad, NULL unknown.
 
     Rows that fail the base rules take no part: the cutoffs only judge what those leave.
-    The labelled rows are counted per stratum, rule and signal before anything meets in one task.
-    A NULL stratum is a stratum of its own; rows with a NULL label are left out.
+    The rows are counted per stratum, rule and signal before anything meets in one task.
+    A NULL stratum is a stratum of its own.
     """
     names = list(rules())
-    long = labelled.where(~base_failed() & F.col(label).isin(0, 1)).select(
-        F.col(stratum).alias("stratum"), F.col(label).cast("int").alias("label"),
-        F.explode(F.array(*[F.struct(F.lit(i).alias("rule"), value.cast("int").alias("signal"))
-                            for i, value in enumerate(rules().values())])).alias("r"))
-    counted = long.groupBy("stratum", "r.rule", "r.signal").agg(
-        F.sum(F.col("label")).alias("good"), F.sum(1 - F.col("label")).alias("bad"))
-    ensure_checkpoint_dir(labelled.sparkSession)
-    counted = counted.checkpoint()
-    strata = max(1, counted.select("stratum").distinct().count())
-    level, share = error_level / (strata * len(names)), max_false_share / len(names)
+    ensure_checkpoint_dir(counted.sparkSession)
+    rows = counted.where(~base_failed()).select(
+        F.col(stratum).alias("stratum"), F.when(F.col(label).isin(0, 1), F.col(label).cast("int")).alias("label"),
+        F.array(*[value.cast("int") for value in rules().values()]).alias("signals")).checkpoint()
+    histograms = rows.select("stratum", "label", F.posexplode("signals").alias("rule", "signal")).groupBy(
+        "stratum", "rule", "signal").agg(F.count("*").alias("seen"), F.count_if(F.col("label") == 0).alias("bad"))
+    kind = dict(rows.dtypes)["stratum"]
+
+    def score(group: pd.DataFrame) -> pd.DataFrame:
+        table = np.zeros((2, len(names), 1001))
+        table[:, group["rule"], group["signal"]] = group[["seen", "bad"]].to_numpy().T
+        return pd.DataFrame({"_stratum": group["stratum"].iloc[:1], "_steps": [score_steps(*table).tolist()]})
+
+    # without a labelled bad document there is nothing to catch and nothing to test
+    tested = rows.where("label = 0").select(F.col("stratum").alias("_tested")).distinct()
+    scores = histograms.join(tested, F.col("stratum").eqNullSafe(F.col("_tested")), "left_semi").groupBy(
+        "stratum").applyInPandas(score, f"_stratum {kind}, _steps array<array<int>>").checkpoint()
+    level = error_level / max(1, scores.count())
+
+    reached = F.array_max(F.zip_with("signals", "_steps", lambda signal, steps: F.size(
+        F.filter(steps, lambda first: first <= signal))))
+    labelled = _with_stratum(rows.where("label IS NOT NULL"), scores, "stratum").where("_steps IS NOT NULL").groupBy(
+        "stratum", reached.alias("score")).agg(F.sum("label").alias("good"), F.sum(1 - F.col("label")).alias("bad"))
 
     def pick(group: pd.DataFrame) -> pd.DataFrame:
-        row: dict = {"stratum": group["stratum"].iloc[0]}
-        for i, name in enumerate(names):
-            part = group[group["rule"] == i]
-            good = np.bincount(part["signal"], part["good"], minlength=1001)
-            bad = np.bincount(part["signal"], part["bad"], minlength=1001)
-            row[name] = choose_cutoff(good, bad, share, level)
-        return pd.DataFrame([row], columns=["stratum", *names]).astype({n: "Int64" for n in names})
+        good, bad = (np.bincount(group["score"], group[x], minlength=STEPS + 1) for x in ("good", "bad"))
+        step = choose_cutoff(good, bad, max_false_share, level)
+        return pd.DataFrame({"stratum": group["stratum"].iloc[:1], "step": pd.array([step], "Int64")})
 
-    kind = dict(counted.dtypes)["stratum"]
-    return counted.groupBy("stratum").applyInPandas(pick, f"stratum {kind}, " + ", ".join(f"{n} bigint" for n in names))
+    picked = labelled.groupBy("stratum").applyInPandas(pick, f"stratum {kind}, step int")
+    return _with_stratum(picked, scores, "stratum").select("stratum", *[
+        F.get(F.get("_steps", F.lit(i)), F.col("step") - 1).cast("long").alias(name) for i, name in enumerate(names)])
 
 
 def judge(counted: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:
     """Add base_failed, `failed_rules` (names) and `kept` to rows that carry the COUNTS."""
-    cutoffs = cutoffs.checkpoint()
     names = list(rules())
-    small = cutoffs.select(F.col("stratum").alias("_stratum"), F.struct(*names).alias("_cutoffs"))
-    if small.count() <= BROADCAST_STRATA:
-        small = F.broadcast(small)
-    joined = counted.join(small, F.col(stratum).eqNullSafe(F.col("_stratum")), "left")
+    joined = _with_stratum(counted, cutoffs.checkpoint().select(
+        F.col("stratum").alias("_stratum"), F.struct(*names).alias("_cutoffs")), stratum)
     failed = F.array_compact(F.array(*[
         F.when(value >= F.col(f"_cutoffs.{name}"), F.lit(name)) for name, value in rules().items()]))
     return (joined.withColumn("base_failed", base_failed()).withColumn("failed_rules", failed)
@@ -252,7 +291,7 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents").select("doc_id", "lang", "text")
     counted = with_counts(docs).drop("text").checkpoint()
     labels = read_table(spark, base_dir, "labels").select("doc_id", "quality")
-    verdict = judge(counted, fit_cutoffs(counted.join(labels, "doc_id")))
+    verdict = judge(counted, fit_cutoffs(counted.join(labels, "doc_id", "left")))
     return verdict.select("doc_id", *COUNTS[:5], "base_failed", "kept", "failed_rules", "lang")
 
 
@@ -260,6 +299,6 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
     """The rows of `docs` that the quality rules keep, in all their columns."""
     ensure_checkpoint_dir(spark)
     labels = read_table(spark, base_dir, "labels").select("doc_id", "quality")
-    labelled = with_counts(docs.select("doc_id", "lang", "text")).drop("text").join(labels, "doc_id")
+    labelled = with_counts(docs.select("doc_id", "lang", "text")).drop("text").join(labels, "doc_id", "left")
     counted = with_counts(packed_rows(docs, "lang", "text"))
     return judge(counted, fit_cutoffs(labelled)).where("kept").select("_row.*")

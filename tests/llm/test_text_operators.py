@@ -62,6 +62,21 @@ def test_cutoffs_need_proof_and_limit_false_rejections(spark):
     assert quality.choose_cutoff(np.zeros(1001), np.zeros(1001), 0.01, 0.001) is None
 
 
+def test_few_labels_prove_a_cutoff_for_the_worst_rule(spark):
+    def row(lang, label, symbols, capitals):
+        return (lang, label, *{**dict.fromkeys(quality.COUNTS, 0), "n_words": 200, "word_chars": 1000, "n_lines": 5,
+                               "n_symbols": symbols, "n_capitals": capitals}.values())
+
+    rows = [row(lang, q, symbols + i % 5, 20 + i % 40) for lang in ("de", "en", "es", None)
+            for q, symbols, n in ((1, 0, 100), (0, 150, 12), (None, 0, 300), (None, 150, 30)) for i in range(n)]
+    rows += [row("fr", q, symbols, 20) for q, symbols, n in ((1, 0, 50), (0, 150, 12)) for _ in range(n)]
+    counted = spark.createDataFrame(rows, "lang string, quality int, " + ", ".join(f"{c} long" for c in quality.COUNTS))
+    verdict = quality.judge(counted, quality.fit_cutoffs(counted)).collect()
+    assert len(verdict) == len(rows)
+    for r in verdict:  # 50 good documents of "fr" prove nothing
+        assert r.kept == (r.n_symbols < 100 or r.lang == "fr"), r
+
+
 def test_quality_stage_with_no_rows_or_labels(spark, documents, tmp_path):
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     clean = _prose(random.Random(1), 50)
