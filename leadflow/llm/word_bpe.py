@@ -33,6 +33,8 @@ from leadflow.sources.tables import read_table
 #: Distinct words remembered by a task before it starts a new memory.
 REMEMBERED_WORDS = 100_000
 NO_RANK = np.iinfo(np.int32).max
+#: Texts are cut into words at ASCII white space, so a word may still hold other kinds, such as a no-break space.
+WHITE_SPACE = re.compile(r"\s")
 
 
 def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, which: np.ndarray) -> np.ndarray:
@@ -142,41 +144,47 @@ class WordBpe:
         return _gather(ids, np.cumsum(counts) - counts, counts, which), counts[which]
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words in a row and each word's number of tokens, for words without special strings."""
+        """Ids of all words in a row and each word's number of tokens, for words without special strings or white space."""
         text = self._normalize(" ".join(words))
         gaps = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32) == 32)
         if len(gaps) != len(words) - 1:
-            # a word holds white space beyond ASCII: close in on it
-            if len(words) == 1:
-                ids, counts = self.merge([p for p, _ in self._split(text)])
-                return ids, np.array([counts.sum()])
-            half = len(words) // 2
-            parts = [self._encode_words(words[:half]), self._encode_words(words[half:])]
-            return tuple(np.concatenate(x) for x in zip(*parts, strict=True))
+            return self._encode_each(words)
         pieces = self._split(text)
         ids, counts = self._merge_distinct([p for p, _ in pieces])
         word = np.searchsorted(gaps, np.array([at for _, (at, _) in pieces], dtype=np.int64))
         return ids, np.bincount(word, counts, minlength=len(words)).astype(np.int64)
 
+    def _encode_each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As _encode_words(), with every word normalised and split by itself: it may hold white space."""
+        pieces = [[p for p, _ in self._split(self._normalize(w))] for w in words]
+        ids, counts = self._merge_distinct([p for word in pieces for p in word])
+        word = np.repeat(np.arange(len(words)), [len(p) for p in pieces])
+        return ids, np.bincount(word, counts, minlength=len(words)).astype(np.int64)
+
     def _encode_special(self, word: str) -> np.ndarray:
-        parts = [np.array([self._special[p]], np.int32) if p in self._special else self._encode_words([p])[0]
+        parts = [np.array([self._special[p]], np.int32) if p in self._special else self._encode_each([p])[0]
                  for p in self._special_pattern.split(word) if p]
         return np.concatenate(parts)
 
     def _learn(self, words: list[bytes]) -> None:
-        texts = [w.decode() for w in words]
-        special = [bool(self._special_pattern and self._special_pattern.search(t)) if "<" in t else False
-                   for t in texts]
-        plain = [t for t, s in zip(texts, special, strict=True) if not s]
-        odd = [self._encode_special(t) for t, s in zip(texts, special, strict=True) if s]
-        ids, counts = self._encode_words(plain) if plain else (np.zeros(0, np.int32), np.zeros(0, np.int64))
-        ids = np.concatenate([self._ids, ids, *odd])
-        lengths = np.concatenate([self._lengths, counts, np.array([len(o) for o in odd], np.int64)])
-        order = [w for w, s in zip(words, special, strict=True) if not s] + [
-            w for w, s in zip(words, special, strict=True) if s]
-        for i, w in enumerate(order, start=len(self._known)):
+        plain, spaced, special = {}, {}, {}
+        for word in words:
+            text = word.decode()
+            if "<" in text and self._special_pattern and self._special_pattern.search(text):
+                special[word] = text
+            elif not text.isascii() and WHITE_SPACE.search(text):
+                # words of a batch are told apart by the spaces between them
+                spaced[word] = text
+            else:
+                plain[word] = text
+        found = [encode(list(part.values())) for encode, part in
+                 ((self._encode_words, plain), (self._encode_each, spaced)) if part]
+        odd = [self._encode_special(t) for t in special.values()]
+        lengths = np.concatenate([self._lengths, *[n for _, n in found], np.array([len(o) for o in odd], np.int64)])
+        for i, w in enumerate([*plain, *spaced, *special], start=len(self._known)):
             self._known[w] = i
-        self._ids, self._lengths, self._starts = ids, lengths, np.cumsum(lengths) - lengths
+        self._ids = np.concatenate([self._ids, *[ids for ids, _ in found], *odd])
+        self._lengths, self._starts = lengths, np.cumsum(lengths) - lengths
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row and each text's number of tokens."""

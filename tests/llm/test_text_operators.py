@@ -193,6 +193,16 @@ def test_word_bpe_matches_its_library(documents, texts):
         assert row.ids == ids and row.back == library.decode(ids, skip_special_tokens=False)
 
 
+def test_word_bpe_with_white_space_beyond_ascii():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, bpe = Tokenizer.from_file(path), word_bpe.WordBpe(path)
+    # one word adds a gap and another takes one away
+    for text in ("a \u00a0 middle 10\u00a0km b", "oui\u202f! \u3000 non <|endoftext|>\u00a0x \u2003y\u2003 fin", "middle 10 a"):
+        ids, counts = bpe.encode([text.encode()])
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids and counts.tolist() == [len(ids)]
+
+
 def test_shards_keep_equal_texts_together(documents):
     rng = random.Random(6)
     cases = [_prose(rng, rng.randint(1, 60)) for _ in range(400)] + ["copy of a text"] * 50 + [None, "", None]
