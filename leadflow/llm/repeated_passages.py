@@ -15,7 +15,10 @@ equal anchors, and neighbouring windows mostly share one. So
 3.  the distinct segments of an anchor meet in one shard, whose suffix array
     is built by induced sorting, and permuted common prefixes of 200 bytes or
     more mark the windows that occur in more than one segment;
-4.  the marked windows of each document are joined into spans and cut out.
+4.  an anchor with more distinct segments than a shard holds, as under a
+    passage that many documents continue in their own words, is spread over
+    tasks by window: equal windows meet by their fingerprint;
+5.  the marked windows of each document are joined into spans and cut out.
 
 Spans may begin or end inside a character; the remaining bytes are returned
 exactly, and as text with the torn characters left out.
@@ -137,6 +140,31 @@ def repeated_in_shard(table: pa.Table) -> pa.Table:
          pa.array((last - first).astype(np.int32))], names=SHARD_RESULT.names)
 
 
+@F.arrow_udf(ArrayType(LongType()))
+def window_prints(segment: pa.Array) -> pa.Array:
+    """Fingerprints of all windows of each segment, in order."""
+    prints, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for _, data, offsets in blocks(segment):
+        n = np.diff(offsets) - REPEAT_BYTES + 1
+        at = np.arange(int(n.sum())) + np.repeat(offsets[:-1] - (np.cumsum(n) - n), n)
+        prints.append(SpanHasher(data)(at, at + REPEAT_BYTES))
+        counts.append(n)
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)).astype(np.int32)),
+                                    pa.array(np.concatenate(prints).view(np.int64)))
+
+
+def repeated_by_print(pieces: DataFrame) -> DataFrame:
+    """As repeated_in_shard() for all `pieces` (id, start, anchor, bytes), one row for each window."""
+    windows = pieces.select("id", "start", "anchor", "bytes").checkpoint().select(
+        "id", "start", "anchor", F.posexplode(window_prints("bytes")).alias("at", "print"))
+    again = windows.groupBy("anchor", "print").agg(F.count("*").alias("n")).where("n > 1").select(
+        "anchor", "print").checkpoint()
+    if 2 * again.count() <= BROADCAST_NUMBERS:
+        again = F.broadcast(again)
+    return windows.join(again, ["anchor", "print"], "left_semi").select(
+        "id", (F.col("start") + F.col("at")).alias("start"), F.lit(1).alias("windows"))
+
+
 def repeated_windows(texts: DataFrame) -> DataFrame:
     """(id, start, windows): runs of 200-byte windows that also start elsewhere, for (id, text) rows with unique ids."""
     cut = texts.select("id", F.explode(segments("text")).alias("s")).select("id", "s.*")
@@ -150,17 +178,21 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     whole = shared.join(copied, ["anchor", "print", "windows"], "left_semi").select("id", "start", "windows")
 
     # an anchor left with one distinct segment, seen once in it, has nothing to be compared with
-    open_ = distinct.groupBy("anchor").agg(F.count("*").alias("n"), F.max("twice").alias("twice")).where(
-        "n > 1 OR twice").select("anchor")
+    bytes_ = F.col("windows") + REPEAT_BYTES
+    open_ = distinct.groupBy("anchor").agg(
+        F.count("*").alias("n"), F.max("twice").alias("twice"), F.sum(bytes_).alias("size")).where(
+        "n > 1 OR twice").select("anchor", (F.col("size") > SHARD_BYTES).alias("wide"))
     wanted = distinct.join(open_, "anchor").select(
-        F.col("at.id").alias("id"), F.col("at.start").alias("start"), "anchor", "windows").checkpoint()
-    size = wanted.agg(F.sum(F.col("windows") + REPEAT_BYTES)).first()[0] or 0
-    shards = max(1, math.ceil(size / SHARD_BYTES))
+        F.col("at.id").alias("id"), F.col("at.start").alias("start"), "anchor", "windows", "wide").checkpoint()
+    size, any_wide = wanted.agg(F.sum(F.when(~F.col("wide"), bytes_)), F.max("wide")).first()
+    shards = max(1, math.ceil((size or 0) / SHARD_BYTES))
     pieces = texts.join(wanted, "id").select(
-        "id", "start", F.pmod(F.xxhash64("anchor"), F.lit(shards)).cast("int").alias("shard"),
+        "id", "start", "anchor", "wide", F.pmod(F.xxhash64("anchor"), F.lit(shards)).cast("int").alias("shard"),
         F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("windows") + REPEAT_BYTES - 1).alias("bytes"))
-    found = pieces.groupBy("shard").applyInArrow(repeated_in_shard, SHARD_RESULT)
-    return whole.union(found)
+    found = pieces.where(~F.col("wide")).select("id", "start", "shard", "bytes").groupBy("shard").applyInArrow(
+        repeated_in_shard, SHARD_RESULT)
+    found = whole.union(found)
+    return found.union(repeated_by_print(pieces.where("wide"))) if any_wide else found
 
 
 @F.arrow_udf(ArrayType(IntegerType()))

@@ -145,7 +145,7 @@ def test_suffix_array_and_common_prefixes(monkeypatch):
             assert common[b] == len(os.path.commonprefix([text[a:].tolist(), text[b:].tolist()]))
 
 
-def test_repeated_passages_to_the_byte(spark, documents, texts):
+def _check_cuts(documents, texts):
     values = {i: (t or "").encode() for i, t in enumerate(texts, start=1)}
     windows = Counter(v[i:i + 200] for v in values.values() for i in range(len(v) - 199))
     found = repeated_passages.cut_repeated_passages(documents(texts)).select("doc_id", "cut.*").collect()
@@ -160,9 +160,27 @@ def test_repeated_passages_to_the_byte(spark, documents, texts):
         spans = int((np.diff(np.append(0, covered.astype(int))) == 1).sum())
         assert (row.n_bytes, row.n_removed, row.n_spans, bytes(row.kept_bytes)) == (
             len(value), len(value) - len(kept), spans, kept)
+
+
+def test_repeated_passages_to_the_byte(spark, documents, texts):
+    _check_cuts(documents, texts)
     assert repeated_passages.drop_repeated_passages(spark, documents([]), "").count() == 0
 
 
+def test_passage_in_many_documents_is_not_gathered_in_one_task(documents, monkeypatch):
+    in_shard = repeated_passages.repeated_in_shard
+
+    def limited(table):
+        assert sum(map(len, table["bytes"].to_pylist())) < 30_000
+        return in_shard(table)
+
+    rng = random.Random(8)
+    shared = _prose(rng, 60) + " é"
+    monkeypatch.setattr(repeated_passages, "SHARD_BYTES", 4_000)
+    monkeypatch.setattr(repeated_passages, "repeated_in_shard", limited)
+    _check_cuts(documents, [f"{_prose(rng, 30)} {shared}é {_prose(rng, 30)}" for _ in range(300)])
+
+
 def test_token_counts(documents, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = token_counts.load_tokenizer(path)
