@@ -30,9 +30,14 @@ from leadflow.llm.html_training_pages import labelled_pages
 from leadflow.sources.tables import read_table
 
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark
-meta link q s samp small span strike strong sub sup time tt u var wbr""".split())
+meta link q s samp small span strike strong sub sup time tt u var wbr
+math annotation annotation-xml maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom
+mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none
+semantics""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("head script style template noscript svg math iframe object canvas textarea".split())
+UNSEEN = frozenset("head title script style template noscript svg iframe object canvas textarea".split())
+#: Anything else, text too, ends a head that is still open: its end tag and the start tag of the body may be left out.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 #: An open element of the key ends where one of these begins.
 ENDED_BY = {
     "p": frozenset("""address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer
@@ -73,7 +78,13 @@ class PageTree(HTMLParser):
         del self._stack[depth:]
         self._links = 0
 
+    def _end_head(self) -> None:
+        if self._stack[-1][0] == "head":
+            self._pop_to(len(self._stack) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in INLINE:
             self._links += tag == "a"
             if tag == "br":
@@ -110,6 +121,8 @@ class PageTree(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if not data.isspace():
+            self._end_head()
         if self._unseen:
             return
         self._text.append(data)

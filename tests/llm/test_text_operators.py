@@ -296,6 +296,19 @@ def test_main_text_of_pages(spark):
     assert found[0] == found[1] == found[4] == "" and found[3] == "A & B\nSome text here\nMore"
 
 
+def test_main_text_without_head_end_and_with_formulas():
+    model = html_text.default_model()
+    line = "The whole article stands here, with a sentence that is long enough to be read as its main text."
+    article, text = f"<article><h1>Name</h1><p>{line} {line}<p>{line} {line}</article>", f"{line} {line}"
+    for head in ("<title>T</title><meta charset=utf-8><noscript><img src=x></noscript><link href=x>", "<script>x</script>"):
+        for between in ("", "<body>", "</head>", "</head><body>"):
+            assert model.extract([f"<html><head>{head}{between}{article}"]) == [f"Name\n{text}\n{text}"]
+    for page in (f"<html><head><title>T</title><b>{line}</b><title>U</title>", f"<head><title>T</title> {line}"):
+        assert [found for _, found in html_text.PageTree(page).blocks] == [line]
+    formula = "<math><mrow><mi>E</mi><mo>=</mo><mi>m</mi></mrow></math>"
+    assert [found for _, found in html_text.PageTree(f"<p>So {formula} holds.").blocks] == ["So E=m holds."]
+
+
 def test_exact_search(spark):
     rng = np.random.default_rng(3)
     vectors = np.concatenate([rng.normal(size=(300, 6)), np.repeat(rng.normal(size=(1, 6)), 40, axis=0)])
