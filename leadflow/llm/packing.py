@@ -1,10 +1,11 @@
-"""Batches of similar length for training, with the least possible padding.
+"""Batches of similar length for training, with nearly the least possible padding.
 
 A batch is padded to the upper length of its bucket. The bucket bounds come
 from dynamic programming over the histogram of all lengths, which finds the
-`BUCKETS` bounds with the smallest total padding. The histogram keeps every
-length up to 1,024 tokens and steps of 1/64 above, so its size does not grow
-with the data, while the bounds are lengths that really occur.
+`BUCKETS` bounds with the smallest total padding that it can tell. The histogram keeps every
+length up to 1,024 tokens and 64 cells for each doubling above, so its size does
+not grow with the data. Only the longest length of a cell may be a bound, so the
+padding is the least up to 1,024 tokens and nearly the least above.
 
 Inside a bucket of length L, batches hold floor(TOKEN_BUDGET / L) documents,
 at least one: a document longer than the budget is a batch alone, never cut.
