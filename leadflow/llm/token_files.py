@@ -42,11 +42,11 @@ END_ID = 2
 MAX_BITS = 18
 LANE = 256
 PART_IDS = BLOCK_IDS = 1 << 18
-#: Distinct strings that each memory of a task keeps before it starts anew.
-REMEMBERED = 500_000
+#: Distinct strings that each memory of a task keeps before it drops those seen once.
+REMEMBERED = 200_000
 #: Stands for the end of a document among its words.
 END = b"\n"
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 
 # Words of these characters are lower-cased and cut the same way by Python's own functions, as long as the
 # vocabulary asks for just these steps.
@@ -88,15 +88,23 @@ class _Runs:
 
 
 class _Memory:
-    """Ids of strings that were encoded before; all others are encoded once, with `encode`."""
+    """Ids of strings that were encoded before; all others are encoded once, with `encode`.
+
+    A full memory keeps only strings that came up again since they were learned.
+    """
 
     def __init__(self, encode: Callable[[list], _Runs]):
         self._encode = encode
-        self._forget()
-
-    def _forget(self) -> None:
         self._number: dict = {}
         self._runs = _Runs(np.zeros(0, np.int32), np.zeros(0, np.int64))
+        self._used = np.zeros(0, np.int64)
+
+    def _forget(self) -> None:
+        keep = np.flatnonzero(self._used > 1)
+        keep = keep if len(keep) < REMEMBERED // 2 else keep[:0]
+        texts = list(self._number)
+        self._number = {texts[old]: new for new, old in enumerate(keep.tolist())}
+        self._runs, self._used = self._runs.take(keep), self._used[keep] // 2
 
     def take(self, texts: list) -> _Runs:
         if len(self._number) > REMEMBERED:
@@ -106,7 +114,10 @@ class _Memory:
             runs = self._encode(new)
             self._number.update(zip(new, range(len(self._number), len(self._number) + len(new)), strict=True))
             self._runs = self._runs.followed_by(runs)
-        return self._runs.take(np.fromiter(map(self._number.__getitem__, texts), np.int64, len(texts)))
+            self._used = np.append(self._used, np.zeros(len(new), np.int64))
+        index = np.fromiter(map(self._number.__getitem__, texts), np.int64, len(texts))
+        self._used += np.bincount(index, minlength=len(self._used))
+        return self._runs.take(index)
 
 
 class WordEncoder:
@@ -279,6 +290,7 @@ def _encode_blocks(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.
             held.append((names, *encoder.encode(texts)))
             if sum(len(h[1]) for h in held) >= BLOCK_IDS:
                 yield block()
+        pa.default_memory_pool().release_unused()  # what the last batch took
     if held:
         yield block()
 
