@@ -300,5 +300,5 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
     ensure_checkpoint_dir(spark)
     labels = read_table(spark, base_dir, "labels").select("doc_id", "quality")
     labelled = with_counts(docs.select("doc_id", "lang", "text")).drop("text").join(labels, "doc_id", "left")
-    counted = with_counts(packed_rows(docs, "lang", "text"))
+    counted = with_counts(packed_rows(docs, "lang"), "_row.text")  # each text travels once
     return judge(counted, fit_cutoffs(labelled)).where("kept").select("_row.*")

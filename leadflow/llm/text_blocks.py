@@ -53,7 +53,8 @@ def scramble(x: np.ndarray) -> np.ndarray:
 def blocks(column: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, row offsets) for consecutive rows of about `max_bytes`; a longer text is a block alone."""
     if not pa.types.is_binary(column.type):
-        column = column.cast(pa.string()).cast(pa.large_string()).fill_null("")
+        column = column.cast(pa.string()).cast(pa.large_string())
+        column = column.fill_null("") if column.null_count else column
     binary = column.cast(pa.large_binary())
     n = len(binary)
     _, where, values = binary.buffers()
