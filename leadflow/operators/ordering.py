@@ -86,3 +86,23 @@ def top_n(df: DataFrame, keys: list[str], order: list[Column], n: int, rank_col:
 def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """One representative row per key: the first by an explicit order."""
     return top_n(df, keys, order, 1, "_rn").drop("_rn")
+
+
+def best_before(df: DataFrame, keys: list[str], time: str, values: dict[str, Column], block: Column) -> DataFrame:
+    """Add, under each name, the greatest `value` among the rows of the same `keys` with a strictly earlier `time`.
+
+    A value may be a struct whose first fields say which row is best; NULL values never win. `block` must be
+    monotone along `time`, with equal times in one block: the rows of a key are searched block by block, and
+    only the best of each block is carried on to later ones. So a key may hold any share of the rows.
+    """
+    part = [*keys, "_blk"]
+    x = df.withColumn("_blk", block).withColumn("_us", F.unix_micros(F.col(time).cast("timestamp")))
+    for name, value in values.items():
+        x = x.withColumn(f"_val_{name}", value)
+    within = Window.partitionBy(*part).orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = x.groupBy(*part).agg(*[F.max(f"_val_{n}").alias(f"_top_{n}") for n in values]).select(
+        *part, *[F.max(f"_top_{n}").over(earlier).alias(f"_old_{n}") for n in values])
+    found = x.select("*", *[F.max(f"_val_{n}").over(within).alias(f"_new_{n}") for n in values]).join(carried, part)
+    # a row of this block is later than any of the blocks before, but it need not be greater
+    return found.select(*df.columns, *[F.greatest(f"_new_{n}", f"_old_{n}").alias(n) for n in values])

@@ -1,10 +1,8 @@
-"""Cross-sales visibility: what the counselling side knows about a cross-sold lead.
+"""Cross-sales visibility: what became of the leads that counselling handed over to education loans.
 
-A cross-sold lead is one that came from a sister brand (its UTM source is one
-of the cross-sales sources). For each such lead the rollup collapses the
-student's other counselling leads to their number and the newest of them
-(every source column is that one lead's), adds the cross-sold lead's
-own stage dates from the status audit and the digest of its latest notes.
+A loan lead counts as cross-sold if the counselling desk is its source. Its own
+counselling lead is the person's latest one from before the loan lead was
+created, found by phone or e-mail; a later counselling lead never takes its place.
 """
 
 from __future__ import annotations
@@ -15,44 +13,47 @@ from pyspark.sql import functions as F
 from leadflow.functions import labels as L
 from leadflow.functions.timeutil import local_time, ts_lit
 from leadflow.operators import history as H
+from leadflow.operators.lookups import role_lookup, staff_names
+from leadflow.plans.cross_units import earlier_leads, unit_leads_of
+from leadflow.plans.loans import LOAN_MILESTONES, LOAN_STAGES, first_logins
 from leadflow.plans.notes import note_digest_of
 from leadflow.sources.tables import Tables
 
 CROSS_SALES_SINCE = "2023-01-01 00:00:00"
-STAGES = ["contacted_at", "qualified_at", "processing_at", "important_at", "aip_at", "offer_at", "deposit_at",
-          "enrolled_at", "lost_at"]
+#: UTM source of loan leads that counselling handed over.
+COUNSELLING_DESK = "counselling-desk"
+STAGES = [*LOAN_MILESTONES, "logged_in_at", *LOAN_STAGES, "lost_at"]
 
 
 def cross_sales_visibility_of(t: Tables, since: str = CROSS_SALES_SINCE) -> DataFrame:
-    leads = t.leads
-    ms = H.status_milestones(t.status_history, {k: H.STATUS_MILESTONES[k] for k in STAGES})
-    final = H.final_status_summary(t.status_history).select("lead_id", "cur_status")
-    targets = (leads.where(L.lead_source("utm_source") == "Cross_Sales")
-               .select(F.col("id").alias("lead_id"), "student_id", F.col("utm_source").alias("cross_source"),
-                       local_time("created_at").alias("created_at")))
-    source = (leads.where(L.lead_source("utm_source") != "Cross_Sales")
-              .select(F.col("id").alias("source_lead_id"), "student_id",
-                      local_time("created_at").alias("source_created_at"),
-                      L.dest_country("country").alias("source_dest_country"),
-                      L.hybrid_intake("intake").alias("source_intake"), F.col("status").alias("source_status"),
-                      "counsellor_id")
-              .join(ms.select("lead_id", *[F.col(s).alias("source_" + s) for s in ("qualified_at", "processing_at",
-                                                                                   "offer_at", "enrolled_at")])
-                    .withColumnRenamed("lead_id", "source_lead_id"), "source_lead_id", "left"))
-    roll_cols = [c for c in source.columns if c != "student_id"]
-    rollup = (targets.select("lead_id", "student_id").join(source, "student_id")
-              .groupBy("lead_id").agg(F.count("source_lead_id").alias("source_leads"),
-                                      F.max_by(F.struct(*roll_cols), F.struct("source_created_at", "source_lead_id"))
-                                      .alias("source"))
-              .select("lead_id", "source_leads", "source.*"))
-    digest = note_digest_of(t.notes).withColumnRenamed("digest", "notes_digest")
-    out = (targets.join(rollup, "lead_id", "left").join(ms, "lead_id", "left").join(final, "lead_id", "left")
-           .join(digest, "lead_id", "left"))
-    return out.where(F.col("created_at") >= ts_lit(since)).select(
-        "lead_id", "student_id", "cross_source", "created_at", "cur_status", *STAGES,
-        F.coalesce("source_leads", F.lit(0)).alias("source_leads"), *roll_cols, "notes_digest")
+    handed_over = F.lower(F.trim("utm_source")) == COUNSELLING_DESK
+    loans = t.loan_leads.where(handed_over).select(
+        F.col("id").alias("lead_id"), "name", local_time("created_at").alias("created_at"), "status", "lost_reason",
+        "loan_amount", "agent_id").where(F.col("created_at") >= ts_lit(since))
+    stages = H.status_milestones(t.loan_status_history, {**LOAN_MILESTONES, **LOAN_STAGES, "lost_at": ["LOST"]})
+    logins = first_logins(t.loan_applications).select("lead_id", local_time("logged_in_at").alias("logged_in_at"))
+
+    links = earlier_leads(unit_leads_of(t).where("unit IN ('counselling', 'loan')")).where("unit = 'loan'").select(
+        "lead_id", F.col("counselling.lead_id").alias("source_lead_id"))
+    source = (t.leads.select(
+        F.col("id").alias("source_lead_id"), "student_id", local_time("created_at").alias("source_created_at"),
+        F.col("status").alias("source_status"), L.dest_country("country").alias("source_dest_country"),
+        L.hybrid_intake("intake").alias("source_intake"), "branch_id", "counsellor_id")
+        .join(t.branches.select(F.col("id").alias("branch_id"), F.col("name").alias("source_branch")), "branch_id", "left"))
+    digest = note_digest_of(t.notes).select(F.col("lead_id").alias("source_lead_id"), F.col("digest").alias("notes_digest"))
+    x = (loans.join(stages, "lead_id", "left").join(logins, "lead_id", "left").join(links, "lead_id", "left")
+         .join(source, "source_lead_id", "left").join(digest, "source_lead_id", "left"))
+    x = role_lookup(x, staff_names(t.staff), "staff_id", {"loan": "agent_id", "source": "counsellor_id"}, ["staff_name"])
+    return x.select(
+        "lead_id", "name", "created_at", "status", "lost_reason", "loan_amount",
+        F.col("loan_staff_name").alias("loan_agent"), *STAGES, "source_lead_id", "student_id", "source_created_at",
+        "source_status", "source_dest_country", "source_intake", "source_branch",
+        F.col("source_staff_name").alias("source_counsellor"), "notes_digest")
 
 
 def cross_sales_visibility(spark: SparkSession, base_dir: str, since: str = CROSS_SALES_SINCE) -> DataFrame:
-    """Per cross-sold lead: rollup of the student's counselling leads, stage dates, notes digest."""
+    """Per loan lead that came from counselling: its stage times, the counselling lead behind it and its latest notes.
+
+    One row per such lead; without a counselling lead of that person before it, the source columns are NULL.
+    """
     return cross_sales_visibility_of(Tables(spark, base_dir), since)
