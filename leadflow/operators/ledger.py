@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.timeutil import date_lit
 from leadflow.operators.matching import unsent
+from leadflow.session import ensure_checkpoint_dir
 from leadflow.sources.tables import has_data
 
 
@@ -29,6 +30,24 @@ def append_unsent(spark: SparkSession, new: DataFrame, ledger_path: str, match_c
     return fresh
 
 
+def append_unsent_of_day(spark: SparkSession, new: DataFrame, ledger_path: str, match_cols: list[str], day_col: str,
+                         day) -> DataFrame:
+    """Append the distinct rows of `new` that the ledger does not hold for `day` yet; return them.
+
+    The ledger is partitioned by `day_col`, so only that day's rows are read, however long it grows. The same row
+    may be recorded again on another day. NULL equals NULL.
+    """
+    ensure_checkpoint_dir(spark)
+    fresh = new.select(*match_cols).distinct()
+    if has_data(spark, ledger_path):
+        schema = fresh.withColumn(day_col, date_lit(day)).schema  # no need to look for it in other days' files
+        ledger = spark.read.schema(schema).parquet(ledger_path)
+        fresh = unsent(fresh, ledger.where(F.col(day_col) == date_lit(day)), match_cols)
+    fresh = fresh.checkpoint()  # what is returned is what was appended
+    fresh.withColumn(day_col, date_lit(day)).write.mode("append").partitionBy(day_col).parquet(ledger_path)
+    return fresh
+
+
 def refund_backfill(requests: DataFrame, payments: DataFrame, as_of,
                     pairs: dict[str, tuple[str, str, str]]) -> DataFrame:
     """Fill blank refund statuses from refunded payments; stamp as_of on blank refund dates.

@@ -18,17 +18,20 @@ from leadflow.functions.timeutil import date_lit
 TRAILING_WINDOWS = [("yesterday", 0, 1), ("last_7", 6, 7), ("last_30", 29, 30), ("last_90", 89, 90)]
 
 
+def in_window(date_col: str, back: int, as_of) -> Column:
+    """Whether a date lies in the window that ends yesterday (as_of - 1) and begins `back` days before."""
+    y = F.date_sub(date_lit(as_of), 1)
+    return F.coalesce(F.col(date_col).between(F.date_sub(y, back), y), F.lit(False))
+
+
 def trailing_counts(base: DataFrame, category: str, date_col: str, as_of) -> DataFrame:
     """Per category, rows whose date falls in each trailing window ending yesterday (as_of - 1).
 
     `base` holds one row per counted entity, so a conditional count is the
     distinct count.
     """
-    y = F.date_sub(date_lit(as_of), 1)
-    d = F.col(date_col)
     return base.groupBy(category).agg(*[
-        F.count_if(F.coalesce(d.between(F.date_sub(y, back), y), F.lit(False))).alias(name)
-        for name, back, _ in TRAILING_WINDOWS])
+        F.count_if(in_window(date_col, back, as_of)).alias(name) for name, back, _ in TRAILING_WINDOWS])
 
 
 def complete(counts: DataFrame, category: str, categories: list[str]) -> DataFrame:
@@ -79,8 +82,35 @@ def term_sort_key(c: Column) -> Column:
                     F.when(parsable, term_rank).alias("t"), c.alias("c"))
 
 
-def keep_if_any(views: list[DataFrame], category: str, col: str = "yesterday") -> list[DataFrame]:
-    """Give every view the categories with a non-zero `col` in at least one view, with zeros where it has none."""
-    keys = reduce(DataFrame.unionByName,
-                  [v.where(F.col(col) > 0).select(category) for v in views]).distinct()
-    return [keys.join(v, category, "left").fillna(0).select(*v.columns) for v in views]
+def many_with_shares_and_total(counts: DataFrame, summaries: list[str], sort_key: Column) -> DataFrame:
+    """As with_shares_and_total, for all `summaries` at once: `counts` has a row for each summary and category.
+
+    A summary without rows has its 'Total' row alone. The input is read once.
+    """
+    names = [name for name, _, _ in TRAILING_WINDOWS]
+    # one row without a category for each summary makes sure that it has a total
+    frame = counts.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(s) for s in summaries])).alias("summary"), F.lit(None).cast("string").alias("category"),
+        *[F.lit(0).cast("bigint").alias(n) for n in names])
+    own = Window.partitionBy("summary")
+    real = F.col("category").isNotNull()
+    x = counts.select("summary", "category", *names).union(frame).withColumn(
+        "sort_order", F.row_number().over(own.orderBy(real.desc(), sort_key)).cast("int"))
+    columns = [F.col("sort_order")]
+    for name, _, days in TRAILING_WINDOWS:
+        columns.append(F.col(name))
+        if days > 1:
+            columns.append(F.bround(F.col(name) / days, 0).cast("bigint").alias(f"{name}_avg"))
+        columns.append(share_text(F.col(name), F.sum(name).over(own)).alias(f"share_{name}"))
+    x = x.select("summary", "category", *columns)
+    # every row counts for itself and for the total, whose place is that of the row without a category: the last
+    label = F.explode(F.when(real, F.array("category", F.lit(None))).otherwise(F.array(F.lit(None).cast("string"))))
+    total = F.col("label").isNull()
+    columns = [F.max("sort_order").alias("sort_order")]
+    for name, _, days in TRAILING_WINDOWS:
+        columns.append(F.sum(name).alias(name))
+        if days > 1:
+            columns.append(F.sum(f"{name}_avg").alias(f"{name}_avg"))
+        columns.append(F.when(total, "100%").otherwise(F.max(f"share_{name}")).alias(f"share_{name}"))
+    grouped = x.withColumn("label", label).groupBy("summary", "label").agg(*columns)
+    return grouped.select("summary", F.coalesce("label", F.lit("Total")).alias("category"), *grouped.columns[2:])

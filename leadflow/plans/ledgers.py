@@ -5,7 +5,8 @@ sheet exports them) against a ledger of what was already handled. The
 comparison is a left anti join with NULL equal to NULL on the columns both
 sides have, so it is a shuffle on the match columns and never collects a
 sheet. The `send_*` functions append the selected rows to the ledger, so a
-second run with the same input appends nothing.
+second run with the same input appends nothing. Filled refund statuses are
+stored by rewriting only the parts of the table that changed.
 """
 
 from __future__ import annotations
@@ -14,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.functions.timeutil import date_lit
-from leadflow.operators.ledger import append_unsent
+from leadflow.operators.ledger import append_unsent, append_unsent_of_day
 from leadflow.operators.ledger import refund_backfill as backfill_refunds
 from leadflow.operators.matching import unsent
+from leadflow.sources import snapshots
+from leadflow.sources.sheets import with_dates
 
 DEFAULT_AS_OF = "2026-01-01"
 
@@ -26,8 +29,14 @@ REFUND_MATCH_COLUMNS = ["Lead Link", "Payment Date", "Agent Name", "Refund Reaso
                         "Explain The Scenario In Detail", "Email address", "Platform Fee Transaction ID",
                         "Deposit Transaction ID", "Platform Fee Amount", "Deposit Amount"]
 
-# Columns of the contract sheet that identify a sent reminder in the reminder ledger.
-RENEWAL_MATCH_COLUMNS = ["Name of First Party", "Renewal Date", "First Reminder", "Second Reminder"]
+# Columns of the contract sheet, all text; the last three hold dates. The ledger has them as dates, and the day of
+# each reminder.
+REMINDER_DATES = ["renewal_date", "first_reminder", "second_reminder"]
+REMINDER_COLUMNS = ["party", *REMINDER_DATES]
+REMINDED_ON = "reminded_on"
+
+# Columns that tell requests apart when the stored requests are laid out in parts.
+REQUEST_KEY = ["Platform Fee Transaction ID", "Deposit Transaction ID"]
 
 # Refund request columns filled from payments: name -> (transaction id, status, date).
 REFUND_STATUS_COLUMNS = {
@@ -44,19 +53,11 @@ def refund_requests_unsent_of(requests: DataFrame, ledger: DataFrame) -> DataFra
     return unsent(requests, ledger, REFUND_MATCH_COLUMNS).select(*requests.columns)
 
 
-def _on_day(c: str, day) -> F.Column:
-    return F.to_date(F.col(c).try_cast("timestamp_ntz")) == day
-
-
-def renewals_due_of(contracts: DataFrame, ledger: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Distinct contracts whose first or second reminder falls on `as_of` and that the ledger lacks.
-
-    Reminder cells are text; a cell that is not a date never matches.
-    """
+def reminders_due(contracts: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Contracts, with their dates as dates, whose first or second reminder falls on `as_of`."""
     day = date_lit(as_of)
-    due = contracts.where(F.coalesce(_on_day("First Reminder", day) | _on_day("Second Reminder", day),
-                                     F.lit(False)))
-    return unsent(due, ledger, RENEWAL_MATCH_COLUMNS, distinct=True).select(*contracts.columns)
+    return with_dates(contracts.select(*REMINDER_COLUMNS), REMINDER_DATES).where(
+        (F.col("first_reminder") == day) | (F.col("second_reminder") == day))
 
 
 def refund_backfill_of(requests: DataFrame, payments: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -67,15 +68,47 @@ def refund_backfill_of(requests: DataFrame, payments: DataFrame, as_of=DEFAULT_A
     return backfill_refunds(requests, payments, as_of, REFUND_STATUS_COLUMNS)
 
 
+def store_refund_requests(requests: DataFrame, root: str) -> None:
+    """Keep the refund requests under `root`, where `store_refund_statuses` fills them in."""
+    number, _ = snapshots.current(requests.sparkSession, root)
+    snapshots.commit(requests.sparkSession, root, snapshots.write_parts(requests, REQUEST_KEY, root), number)
+
+
+def stored_refund_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The refund requests as of the newest commit."""
+    _, paths = snapshots.current(spark, root)
+    return spark.read.parquet(*paths.values())
+
+
+def store_refund_statuses(spark: SparkSession, payments: DataFrame, root: str, as_of=DEFAULT_AS_OF) -> int:
+    """Fill the blank refund statuses of the stored requests, and keep the result; return the number of parts rewritten.
+
+    Parts without a newly refunded request stay as they are. All others are switched at once, so a run that
+    stops half-way changes nothing, and a second run finds nothing to fill.
+    """
+    number, paths = snapshots.current(spark, root)
+    filled_columns = [c for _, *names in REFUND_STATUS_COLUMNS.values() for c in names]
+    before = F.struct(*[F.col(f"`{c}`") for c in filled_columns])
+    stored = spark.read.parquet(*paths.values()).withColumn("_before", before)
+    filled = refund_backfill_of(stored, payments, as_of)
+    return snapshots.replace_changed_parts(filled, ~before.eqNullSafe(F.col("_before")), REQUEST_KEY, root, number, paths)
+
+
 def send_refund_requests(spark: SparkSession, requests: DataFrame, ledger_path: str) -> DataFrame:
     """Append the unsent refund requests to the ledger at `ledger_path`; return them."""
     return append_unsent(spark, requests, ledger_path, REFUND_MATCH_COLUMNS)
 
 
+def record_reminders(reminders: DataFrame, ledger_path: str) -> None:
+    """Append reminders sent before, from a sheet of REMINDER_COLUMNS and REMINDED_ON, to the ledger."""
+    with_dates(reminders, [*REMINDER_DATES, REMINDED_ON]).select(*REMINDER_COLUMNS, REMINDED_ON).write.mode(
+        "append").partitionBy(REMINDED_ON).parquet(ledger_path)
+
+
 def send_renewal_reminders(spark: SparkSession, contracts: DataFrame, ledger_path: str,
                            as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Append today's unsent contract reminders to the reminder ledger; return them."""
-    day = date_lit(as_of)
-    due = contracts.where(F.coalesce(_on_day("First Reminder", day) | _on_day("Second Reminder", day),
-                                     F.lit(False)))
-    return append_unsent(spark, due, ledger_path, RENEWAL_MATCH_COLUMNS, distinct=True)
+    """Append the contract reminders of `as_of` that the ledger lacks for that day; return them.
+
+    A contract's first reminder never stands in the way of its second. A rerun appends nothing.
+    """
+    return append_unsent_of_day(spark, reminders_due(contracts, as_of), ledger_path, REMINDER_COLUMNS, REMINDED_ON, as_of)

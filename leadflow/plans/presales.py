@@ -7,8 +7,6 @@ base leads created in the windows yesterday / 7 / 30 / 90 days.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +14,9 @@ from leadflow.functions import labels as L
 from leadflow.functions.timeutil import date_lit, local_date
 from leadflow.operators import history as H
 from leadflow.operators.lookups import branch_names, has_any
-from leadflow.operators.summaries import (complete, keep_if_any, term_sort_key, trailing_counts,
-                                          with_shares_and_total)
+from leadflow.operators.summaries import (TRAILING_WINDOWS, complete, in_window, many_with_shares_and_total,
+                                          term_sort_key, trailing_counts, with_shares_and_total)
 from leadflow.plans.lead_labels import EXCLUDED_ASSOCIATE_ID, TAG_OTP_VERIFIED
-from leadflow.session import ensure_checkpoint_dir
 from leadflow.sources.sinks import write_bundle
 from leadflow.sources.tables import Tables
 
@@ -94,65 +91,67 @@ def intake_window_counts(spark: SparkSession, base_dir: str, as_of: str = DEFAUL
     return intake_window_counts_of(presales_lead_base(spark, base_dir, as_of), as_of)
 
 
-def _category_counts(base: DataFrame, col: str, as_of) -> DataFrame:
-    c = F.when(F.col(col).isNull() | (F.col(col) == ""), "others").otherwise(F.col(col))
-    return trailing_counts(base.withColumn("category", c), "category", "lead_created_date", as_of)
-
-
-def presales_bundle(t: Tables, as_of=DEFAULT_AS_OF, base: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The fourteen summaries: {stream, intake, branch, channel} x {all, UK, USA} + {otp, passport} x all."""
-    base = base if base is not None else presales_lead_base_of(t, as_of, counsellor_branch=True)
-    scopes = {"all": base, "uk": base.where(F.col("dest_country") == "UK"),
-              "usa": base.where(F.col("dest_country") == "USA")}
-    out: dict[str, DataFrame] = {}
-    for scope, b in scopes.items():
-        out[f"stream_{scope}"] = with_shares_and_total(
-            _category_counts(b, "level_of_study", as_of), "category", F.col("category"))
-        out[f"branch_{scope}"] = with_shares_and_total(
-            _category_counts(b, "branch", as_of), "category", F.col("category"))
-        out[f"channel_{scope}"] = with_shares_and_total(
-            channel_counts(b, as_of).withColumnRenamed("channel", "category"), "category",
-            L.channel_rank("category"))
-    intakes = keep_if_any([intake_counts(b, as_of).withColumnRenamed("hybrid_intake", "category")
-                           for b in scopes.values()], "category")
-    for scope, counts in zip(scopes, intakes):
-        out[f"intake_{scope}"] = with_shares_and_total(counts, "category", term_sort_key(F.col("category")))
-    out["otp_all"] = with_shares_and_total(_category_counts(base, "otp_verified", as_of), "category",
-                                           F.col("category"))
-    out["passport_all"] = with_shares_and_total(_category_counts(base, "has_passport", as_of), "category",
-                                                F.col("category"))
-    return out
+#: Destination countries with summaries of their own, besides those of all leads.
+SCOPES = {"all": None, "uk": "UK", "usa": "USA"}
+#: Column of the lead base behind each kind of summary.
+KINDS = {"stream": "level_of_study", "branch": "branch", "channel": "channel", "intake": "hybrid_intake",
+         "otp": "otp_verified", "passport": "has_passport"}
+SUMMARIES = [f"{kind}_{scope}" for kind in KINDS for scope in SCOPES if scope == "all" or kind not in ("otp", "passport")]
 
 
-def presales_summary(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """All fourteen pre-sales summaries as one long table keyed by (summary, category).
+def presales_summary_of(base: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The fourteen SUMMARIES: {stream, intake, branch, channel} x SCOPES, and {otp, passport} of all leads.
 
-    The lead base (one row per base lead, built from the status audit, leads
-    and tags) is written once as a reliable checkpoint under the shared
-    checkpoint folder, so the fourteen small summaries read it instead of
-    each re-running its joins.
+    Every lead counts once under each kind, with conditional counts for each scope and window. So the base is
+    aggregated once; all that follows handles one row for each summary and category.
     """
-    ensure_checkpoint_dir(spark)
-    t = Tables(spark, base_dir)
-    base = presales_lead_base_of(t, as_of, counsellor_branch=True).checkpoint(eager=True)
-    bundle = presales_bundle(t, as_of, base=base)
-    return reduce(DataFrame.unionByName,
-                  [df.select(F.lit(name).alias("summary"), "*") for name, df in bundle.items()])
+    category = F.col("k.category")
+    blank = category.isNull() | ((category == "") & (F.col("k.kind") != "intake"))
+    kinds = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(c).cast("string").alias("category"))
+                      for kind, c in KINDS.items()])
+    counted = base.select("dest_country", "lead_created_date", F.explode(kinds).alias("k")).groupBy(
+        F.col("k.kind").alias("kind"),
+        F.when(blank, F.when(F.col("k.kind") == "intake", "Others").otherwise("others")).otherwise(category).alias("category"))
+    tests = {scope: F.lit(True) if country is None else F.col("dest_country") == country for scope, country in SCOPES.items()}
+    counted = counted.agg(*[
+        F.struct(F.lit(scope).alias("scope"), F.count_if(test).alias("leads"), *[
+            F.count_if(test & in_window("lead_created_date", back, as_of)).alias(name)
+            for name, back, _ in TRAILING_WINDOWS]).alias(scope) for scope, test in tests.items()])
+
+    # an intake is shown in every scope if one of them has it yesterday; other categories where they have a lead
+    seen_yesterday = F.greatest(*[F.col(f"{scope}.yesterday") for scope in SCOPES]) > 0
+    rows = counted.withColumn("seen", seen_yesterday).select("kind", "category", "seen", F.explode(F.array(*SCOPES)).alias("s"))
+    rows = rows.where(F.when(F.col("kind") == "intake", F.col("seen")).otherwise(F.col("s.leads") > 0)).select(
+        F.concat_ws("_", "kind", "s.scope").alias("summary"), "category", *[f"s.{name}" for name, _, _ in TRAILING_WINDOWS])
+    rows = rows.where(F.col("summary").isin(SUMMARIES))
+
+    # all channels are always shown
+    channels = base.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(f"channel_{scope}") for scope in SCOPES])).alias("summary"),
+        F.array(*[F.lit(c) for c in L.CHANNELS]).alias("all")).select("summary", F.explode("all").alias("category"))
+    names = [name for name, _, _ in TRAILING_WINDOWS]
+    rows = rows.union(channels.select("*", *[F.lit(0).cast("bigint") for _ in names])).groupBy("summary", "category").agg(
+        *[F.sum(name).alias(name) for name in names])
+    kind = F.split_part("summary", F.lit("_"), F.lit(1))
+    order = F.struct(F.when(kind == "channel", L.channel_rank("category")).alias("channel"),
+                     F.when(kind == "intake", term_sort_key(F.col("category"))).alias("term"), "category")
+    return many_with_shares_and_total(rows, SUMMARIES, order)
+
+
+def presales_summary(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """All fourteen pre-sales summaries as one long table keyed by (summary, category)."""
+    return presales_summary_of(presales_lead_base_of(Tables(spark, base_dir), as_of, counsellor_branch=True), as_of)
 
 
 def publish_presales_report(spark: SparkSession, base_dir: str, out_root: str,
                             as_of: str = DEFAULT_AS_OF) -> list[str]:
-    """Write each summary (with header) under `out_root/report=<name>`.
-
-    The lead base is computed once and kept (memory, spilling to disk) while
-    the fourteen small summaries are written.
-    """
-    t = Tables(spark, base_dir)
-    base = presales_lead_base_of(t, as_of, counsellor_branch=True).persist()
+    """Write each summary (with header) under `out_root/report=<name>`; they are computed once, together."""
+    rows = presales_summary(spark, base_dir, as_of).persist()
     try:
-        return write_bundle(presales_bundle(t, as_of, base=base), out_root, fmt="csv")
+        return write_bundle({name: rows.where(F.col("summary") == name).drop("summary") for name in SUMMARIES},
+                            out_root, fmt="csv")
     finally:
-        base.unpersist()
+        rows.unpersist()
 
 
 # Reference SQL (DuckDB) with the default as_of.

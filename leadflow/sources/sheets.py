@@ -6,7 +6,7 @@ then typed leniently, a bad cell becoming NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -29,3 +29,26 @@ def type_sheet(df: DataFrame, date_cols=(), timestamp_cols=(), date_format: str
                   else F.to_date(F.col(c).try_cast("timestamp_ntz")))
         out = out.withColumn(c, parsed)
     return out
+
+
+#: Ways to write a date, in the order in which they are preferred.
+DATE_FORMATS = ("y-M-d", "d/M/y", "M/d/y", "d-M-y", "d.M.y", "d MMM y")
+
+
+def _as_date(c: str, pattern: str) -> Column:
+    return F.to_date(F.try_to_timestamp(F.trim(F.col(f"`{c}`")), F.lit(pattern)))
+
+
+def with_dates(sheet: DataFrame, columns: list[str], formats: tuple[str, ...] = DATE_FORMATS) -> DataFrame:
+    """Text columns turned into dates, each by the one format that reads most of its cells.
+
+    A single cell such as 01/02/2026 does not tell day from month, but its column does. If formats read equally
+    many cells, the first of `formats` is taken. A cell that is no date in its column's format becomes NULL.
+    """
+    counts = sheet.agg(*[F.count(_as_date(c, f)).alias(f"{i}_{j}")
+                         for i, c in enumerate(columns) for j, f in enumerate(formats)]).first()
+    chosen = {}
+    for i, c in enumerate(columns):
+        read = [counts[f"{i}_{j}"] for j in range(len(formats))]
+        chosen[c] = _as_date(c, formats[read.index(max(read))])
+    return sheet.withColumns(chosen)

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from leadflow.operators.ledger import append_unsent, refund_backfill
 from leadflow.operators.matching import split_by_any_key, unsent
-from leadflow.sources.sheets import type_sheet
+from leadflow.sources.sheets import type_sheet, with_dates
 
 
 def test_unsent_treats_null_as_equal(spark):
@@ -57,3 +57,11 @@ def test_sheet_typing_is_lenient(spark):
     df = spark.createDataFrame([("04/12/2025 10:30", "x"), ("junk", "y"), ("", "z")], "submitted_on string, n string")
     out = type_sheet(df, timestamp_cols=["submitted_on"], timestamp_format="dd/MM/yyyy HH:mm").collect()
     assert [r.submitted_on for r in out] == [dt.datetime(2025, 12, 4, 10, 30), None, None]
+
+
+def test_each_column_tells_its_date_format(spark):
+    rows = [("01/02/2026", "01/02/2026", "2026-02-01", "x"), ("31/01/2026", "01/31/2026", " 2026-1-31 ", None), ("tbc", "", None, "y")]
+    df = with_dates(spark.createDataFrame(rows, "a string, b string, c string, `d e` string"), ["a", "b", "c", "d e"])
+    first, last = dt.date(2026, 2, 1), dt.date(2026, 1, 31)
+    assert [tuple(r) for r in df.collect()] == [
+        (first, dt.date(2026, 1, 2), first, None), (last, last, last, None), (None, None, None, None)]

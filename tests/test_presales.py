@@ -38,12 +38,39 @@ def test_summary_has_fourteen_tables(spark, sf001):
     assert df.where(F.col("category") == "Total").count() == 14
 
 
-def test_views_share_the_kept_categories_with_zeros(spark):
-    from leadflow.operators.summaries import keep_if_any
-    views = [spark.createDataFrame(rows, "category string, yesterday long, last_7 long")
-             for rows in ([("Fall,2026", 2, 3), ("Fall,2027", 0, 4)], [("Spring,2026", 1, 1)])]
-    found = [{tuple(r) for r in v.collect()} for v in keep_if_any(views, "category")]
-    assert found == [{("Fall,2026", 2, 3), ("Spring,2026", 0, 0)}, {("Fall,2026", 0, 0), ("Spring,2026", 1, 1)}]
+def test_intakes_seen_yesterday_are_shown_in_every_scope(spark):
+    import datetime as dt
+    day = dt.date(2025, 6, 1)
+    rows = [("UK", "Fall,2026", 1), ("UK", "Fall,2026", 5), ("UK", "Fall,2027", 40), ("USA", "Spring,2026", 1), ("USA", None, 1)]
+    base = spark.createDataFrame(
+        [(country, intake, day - dt.timedelta(days=back), "PhD", "", "others", "No", "Yes") for country, intake, back in rows],
+        "dest_country string, hybrid_intake string, lead_created_date date, level_of_study string, branch string, "
+        "channel string, otp_verified string, has_passport string")
+    found = {(r.summary, r.category): (r.sort_order, r.yesterday, r.last_7, r.last_90)
+             for r in PS.presales_summary_of(base, "2025-06-01").collect()}
+    assert {k[1]: v for k, v in found.items() if k[0] == "intake_uk"} == {
+        "Spring,2026": (1, 0, 0, 0), "Fall,2026": (2, 1, 2, 2), "Others": (3, 0, 0, 0), "Total": (4, 1, 2, 2)}
+    assert found["intake_usa", "Fall,2026"] == (2, 0, 0, 0) and found["intake_all", "Total"] == (4, 3, 4, 4)
+    assert found["branch_uk", "others"] == (1, 1, 2, 3) and ("passport_all", "Yes") in found
+
+
+def test_summaries_agree_with_those_counted_one_by_one(spark, base_dir):
+    base = PS.presales_lead_base(spark, base_dir, "2025-06-01").persist()
+    found = PS.presales_summary_of(base, "2025-06-01").where("summary = 'channel_all'").drop("summary").collect()
+    assert {tuple(r) for r in found} == {tuple(r) for r in PS.channel_window_counts_of(base, "2025-06-01").collect()}
+    base.unpersist()
+
+
+def test_the_plan_reads_the_lead_base_once(spark, sf001):
+    plan = PS.presales_summary(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parquet") == 5  # leads, staff, status audit, tags and branches
+
+
+def test_published_summaries(spark, sf001, tmp_path):
+    names = PS.publish_presales_report(spark, sf001, str(tmp_path), as_of="2025-06-01")
+    assert len(names) == 14
+    total = spark.read.csv(f"{tmp_path}/report=otp_all", header=True).where("category = 'Total'").collect()
+    assert len(total) == 1 and int(total[0].last_90) > 0
 
 
 def test_summary_counts_a_lead_in_its_counsellors_branch(spark, base_dir):
