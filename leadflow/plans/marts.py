@@ -17,17 +17,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.functions import labels as L
-from leadflow.functions.timeutil import full_name, local_time
+from leadflow.functions.timeutil import date_lit, full_name, local_time
 from leadflow.operators import calls as C
 from leadflow.operators import history as H
 from leadflow.operators.lookups import branch_names
 from leadflow.plans import applications as AP
-from leadflow.plans.lead_labels import OUTSOURCED_ASSOCIATE_ID, tag_flags_of
+from leadflow.plans.funnel import FINAL_STATUS_SUMMARY_SQL
+from leadflow.plans.lead_labels import (EXCLUDED_ASSOCIATE_ID, INCLUSION_FLAG_SQL, OUTSOURCED_ASSOCIATE_ID,
+                                          tag_flags_of)
 from leadflow.plans.lead_state import status_audit
 from leadflow.plans.notes import last_two_notes_of
 from leadflow.sources.sinks import publish_version, read_current
 from leadflow.sources.tables import Tables
 
+DEFAULT_AS_OF = "2026-01-01"
 CALL_STAT_COLUMNS = ["calls", "outbound_dialled", "outbound_connected", "inbound_calls", "inbound_connected",
                      "total_minutes", "avg_minutes"]
 
@@ -73,7 +76,28 @@ def _derived() -> dict[str, Column]:
     }
 
 
-def lead_mart_of(t: Tables) -> DataFrame:
+def _progress(as_of) -> dict[str, Column]:
+    """Columns that say how far a lead of `_lead_base` has come by `as_of`."""
+    derived = _derived()
+    branch = F.coalesce("counsellor_branch", "branch_name")
+    return {
+        "to_be_considered": L.inclusion_flag("associate_id", "country", "lost_reason", EXCLUDED_ASSOCIATE_ID),
+        "ageing_from_cur_status_days": F.date_diff(date_lit(as_of), F.to_date("cur_status_at")),
+        "hybrid_branch": branch,
+        "is_aip": F.when(derived["aip_date"].isNotNull(), 1).otherwise(0),
+        "fin_aip_dat": derived["aip_date"],
+        "is_offer": F.when(derived["offer_date"].isNotNull(), 1).otherwise(0),
+        "fin_offer_dat": derived["offer_date"],
+    }
+
+
+def lead_progress_columns(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Per lead: whether reports count it, days in its status, its branch, and admission and offer flags with dates."""
+    return _lead_base(Tables(spark, base_dir)).select(
+        "lead_id", *[column.alias(name) for name, column in _progress(as_of).items()])
+
+
+def lead_mart_of(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
     calls = C.agent_call_stats(C.distinct_calls(t.call_log))
     assoc = _prefixed(C.role_call_stats(calls, t.leads, "associate_id"), "lqt_")
     cns = _prefixed(C.role_call_stats(calls, t.leads, "counsellor_id"), "cnslr_")
@@ -118,12 +142,13 @@ def lead_mart_of(t: Tables) -> DataFrame:
         F.col("form_is_cancel").alias("form_is_cancel"), F.col("form_first_form_at").alias("first_form_at"),
         F.col("form_fy_tuition_fee").alias("fy_tuition_fee"), F.col("form_currency_code").alias("currency_code"),
         F.col("form_application_id").alias("conversion_application_id"),
-        derived["aip_date"], derived["offer_date"], local_time("updated_at").alias("updated_at"))
+        derived["aip_date"], derived["offer_date"],
+        *[column.alias(name) for name, column in _progress(as_of).items()], local_time("updated_at").alias("updated_at"))
 
 
-def lead_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+def lead_mart(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The wide per-lead counselling mart, one row per lead."""
-    return lead_mart_of(Tables(spark, base_dir))
+    return lead_mart_of(Tables(spark, base_dir), as_of)
 
 
 LEAD_MART_FOR_APPLICATIONS = ["lead_id", "cur_status", "dest_country", "hybrid_intake", "lead_category",
@@ -234,3 +259,17 @@ SELECT 'lead_mart' AS table_name, (SELECT count(*) FROM leads) AS rows
 UNION ALL
 SELECT 'application_mart', (SELECT sum(greatest(1, coalesce(f.n, 0))) FROM apps LEFT JOIN f ON f.application_id = apps.id)
 """
+
+LEAD_PROGRESS_COLUMNS_SQL = f"""
+WITH s AS ({FINAL_STATUS_SUMMARY_SQL}), a AS ({AP.FIRST_AIP_DATE_SQL}), o AS ({AP.FIRST_OFFER_DATE_SQL}),
+i AS ({INCLUSION_FLAG_SQL})
+SELECT l.id AS lead_id, i.to_be_considered,
+  date_diff('day', CAST(s.cur_status_at AS DATE), DATE '{DEFAULT_AS_OF}') AS ageing_from_cur_status_days,
+  coalesce(cb.name, lb.name) AS hybrid_branch,
+  CAST(a.aip_date IS NOT NULL AS INT) AS is_aip, a.aip_date AS fin_aip_dat,
+  CAST(o.offer_date IS NOT NULL AS INT) AS is_offer, o.offer_date AS fin_offer_dat
+FROM leads l LEFT JOIN i ON i.lead_id = l.id LEFT JOIN s ON s.lead_id = l.id
+LEFT JOIN a ON a.lead_id = l.id LEFT JOIN o ON o.lead_id = l.id
+LEFT JOIN staff c ON c.id = l.counsellor_id LEFT JOIN branches cb ON cb.id = c.branch_id
+LEFT JOIN branches lb ON lb.id = l.branch_id
+"""

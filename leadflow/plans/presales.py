@@ -17,7 +17,7 @@ from leadflow.operators.lookups import branch_names, has_any
 from leadflow.operators.summaries import (TRAILING_WINDOWS, complete, in_window, many_with_shares_and_total,
                                           term_sort_key, trailing_counts, with_shares_and_total)
 from leadflow.plans.lead_labels import EXCLUDED_ASSOCIATE_ID, TAG_OTP_VERIFIED
-from leadflow.sources.sinks import write_bundle
+from leadflow.sources.snapshots import publish_bundle
 from leadflow.sources.tables import Tables
 
 DEFAULT_AS_OF = "2026-01-01"
@@ -145,11 +145,11 @@ def presales_summary(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS
 
 def publish_presales_report(spark: SparkSession, base_dir: str, out_root: str,
                             as_of: str = DEFAULT_AS_OF) -> list[str]:
-    """Write each summary (with header) under `out_root/report=<name>`; they are computed once, together."""
+    """Write every summary and show them together; `snapshots.read_bundle` reads them. They are computed once."""
     rows = presales_summary(spark, base_dir, as_of).persist()
     try:
-        return write_bundle({name: rows.where(F.col("summary") == name).drop("summary") for name in SUMMARIES},
-                            out_root, fmt="csv")
+        return publish_bundle(spark, {name: rows.where(F.col("summary") == name).drop("summary") for name in SUMMARIES},
+                              out_root)
     finally:
         rows.unpersist()
 

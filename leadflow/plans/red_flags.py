@@ -16,10 +16,10 @@ from leadflow.functions.timeutil import (date_lit, fractional_hours, full_name,
                                          local_date, local_time, ts_lit)
 from leadflow.operators import history as H
 from leadflow.operators.lookups import staff_names
-from leadflow.operators.ordering import time_block, with_previous
+from leadflow.operators.ordering import first_per_key, time_block, with_previous
 from leadflow.plans.lead_labels import TAG_DISQUALIFIED
-from leadflow.plans.lead_state import lead_state
-from leadflow.sources.sinks import write_bundle
+from leadflow.plans.lead_state import lead_state, lead_state_sql
+from leadflow.sources.snapshots import publish_bundle
 from leadflow.sources.tables import Tables
 
 DEFAULT_AS_OF = "2026-01-01"
@@ -94,7 +94,8 @@ def sales_cadence_flags(spark: SparkSession, base_dir: str, as_of: str = DEFAULT
     return sales_cadence_flags_of(Tables(spark, base_dir), as_of)
 
 
-def delayed_tasks_of(t: Tables, as_of=DEFAULT_AS_OF, since: str = DELAYED_SINCE) -> DataFrame:
+def delayed_tasks_of(t: Tables, as_of=DEFAULT_AS_OF, since: str = DELAYED_SINCE, more: tuple[str, ...] = ()) -> DataFrame:
+    """The delayed tasks, with `more` columns of theirs."""
     state = lead_state(t).select("lead_id", "cur_status", "last_qualified_at")
     remind_date = local_date("remind_at")
     hours = fractional_hours("remind_at", "updated_at")
@@ -107,7 +108,7 @@ def delayed_tasks_of(t: Tables, as_of=DEFAULT_AS_OF, since: str = DELAYED_SINCE)
     on_time = F.when(is_saturday(remind_date), hours <= 48).otherwise(hours <= 24)
     return x.where(~on_time).select(
         F.col("id").alias("task_id"), "lead_id", "created_by_id", "created_by", "branch_name",
-        remind_date.alias("remind_date"), hours.alias("hours"), "cur_status")
+        remind_date.alias("remind_date"), hours.alias("hours"), "cur_status", *more)
 
 
 def delayed_tasks(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF,
@@ -175,14 +176,19 @@ def ageing_counsellor_pivot(spark: SparkSession, base_dir: str, as_of: str = DEF
 
 def flagged_rows(t: Tables, as_of=DEFAULT_AS_OF, since=DELAYED_SINCE, excluded_lead_id=EXCLUDED_LEAD_ID,
                  intakes=tuple(OPPORTUNITY_INTAKES)) -> DataFrame:
-    """Long table (report, branch_name, person, lead_id) of every red-flag check."""
+    """Long table (report, branch_name, person, lead_id, task_created_at, task_id) of every red-flag check.
+
+    The task is the one that was flagged; checks of whole leads have none.
+    """
+    no_task = [F.lit(None).cast("timestamp_ntz").alias("task_created_at"), F.lit(None).cast("bigint").alias("task_id")]
     names = staff_names(t.staff, t.branches)
     cad = (sales_cadence_flags_of(t, as_of).where(F.col("calls_made") != CADENCE_OK)
            .join(names.select(F.col("staff_id").alias("created_by_id"), "staff_name"), "created_by_id", "left")
            .select(F.lit("sales_cadence").alias("report"), "branch_name",
-                   F.col("staff_name").alias("person"), "lead_id"))
-    delayed = delayed_tasks_of(t, as_of, since).select(
-        F.lit("delayed_tasks").alias("report"), "branch_name", F.col("created_by").alias("person"), "lead_id")
+                   F.col("staff_name").alias("person"), "lead_id", "task_created_at", "task_id"))
+    delayed = delayed_tasks_of(t, as_of, since, more=("created_at",)).select(
+        F.lit("delayed_tasks").alias("report"), "branch_name", F.col("created_by").alias("person"), "lead_id",
+        local_time("created_at").alias("task_created_at"), "task_id")
     lead_branch = t.leads.select(F.col("id").alias("lead_id"), F.col("branch_id").alias("_lb"))
     branches = F.broadcast(t.branches.select(F.col("id").alias("_lb"), F.col("name").alias("_lead_branch")))
     idle = (no_active_tasks_of(t, excluded_lead_id)
@@ -191,11 +197,11 @@ def flagged_rows(t: Tables, as_of=DEFAULT_AS_OF, since=DELAYED_SINCE, excluded_l
             .join(lead_branch, "lead_id", "left").join(branches, "_lb", "left")
             .select(F.lit("no_active_tasks").alias("report"),
                     F.coalesce("staff_branch", "_lead_branch").alias("branch_name"),
-                    F.col("staff_name").alias("person"), "lead_id"))
+                    F.col("staff_name").alias("person"), "lead_id", *no_task))
     opp = (ageing_leads_of(t, as_of)
            .where((F.col("cur_status") == "OPPORTUNITY") & F.col("intake_term").isin(*intakes))
            .select(F.lit("opportunity").alias("report"), "branch_name",
-                   F.col("counsellor_name").alias("person"), "lead_id"))
+                   F.col("counsellor_name").alias("person"), "lead_id", *no_task))
     return reduce(DataFrame.unionByName, [cad, delayed, idle, opp])
 
 
@@ -228,6 +234,27 @@ def red_flag_counts(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_
     return red_flag_counts_of(flagged_rows(Tables(spark, base_dir), as_of))
 
 
+def red_flag_lead_lists_of(t: Tables, flagged: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per check, each flagged lead once with the person and branch to ask; all PROCESSING leads as a list of their own.
+
+    If several tasks flag a lead, the one created first names both.
+    """
+    first = first_per_key(flagged, ["report", "lead_id"], [F.col("task_created_at"), F.col("task_id")])
+    processing = ageing_leads_of(t, as_of).where(F.col("cur_status") == "PROCESSING").select(
+        F.lit("processing").alias("report"), "lead_id", F.col("counsellor_name").alias("person"), "branch_name")
+    qualified = lead_state(t).select("lead_id", F.to_date("qualified_at").alias("_qualified"))
+    rows = first.select("report", "lead_id", "person", "branch_name").unionByName(processing)
+    dated = F.col("report").isin("processing", "opportunity")
+    return rows.join(qualified, "lead_id", "left").select(
+        "report", "lead_id", "person", "branch_name", F.when(dated, F.col("_qualified")).alias("qualified_date"))
+
+
+def red_flag_lead_lists(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The leads behind the red-flag counts, once per check."""
+    t = Tables(spark, base_dir)
+    return red_flag_lead_lists_of(t, flagged_rows(t, as_of), as_of)
+
+
 def red_flag_bundle(t: Tables, as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
     """The daily report's named tables."""
     ageing = ageing_leads_of(t, as_of)
@@ -240,6 +267,7 @@ def red_flag_bundle(t: Tables, as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
         "ageing_branch_pivot": ageing_pivot(ageing, "branch_name"),
         "ageing_counsellor_pivot": ageing_pivot(ageing, "counsellor_name"),
         "red_flag_counts": red_flag_counts_of(flagged),
+        "red_flag_lead_lists": red_flag_lead_lists_of(t, flagged, as_of),
     }
 
 
@@ -257,8 +285,8 @@ def counsellor_red_flag_report(spark: SparkSession, base_dir: str, as_of: str =
 
 def publish_red_flag_report(spark: SparkSession, base_dir: str, out_root: str,
                             as_of: str = DEFAULT_AS_OF) -> list[str]:
-    """Write every table of the daily report under `out_root/report=<name>`."""
-    return write_bundle(red_flag_bundle(Tables(spark, base_dir), as_of), out_root)
+    """Write every table of the daily report and show them together; `snapshots.read_bundle` reads them."""
+    return publish_bundle(spark, red_flag_bundle(Tables(spark, base_dir), as_of), out_root)
 
 
 def previous_task_time_of(t: Tables) -> DataFrame:
@@ -430,3 +458,27 @@ SELECT task_id, lead_id, creator_name, created_at,
     AS previous_created_at
 FROM t
 """
+
+RED_FLAG_LEAD_LISTS_SQL = f"""
+WITH a AS ({AGEING_LEADS_SQL}), q AS ({lead_state_sql()}),
+f AS (
+  SELECT 'sales_cadence' AS report, c.lead_id, s.first_name || ' ' || s.last_name AS person, c.branch_name, c.task_id
+  FROM ({SALES_CADENCE_FLAGS_SQL}) c LEFT JOIN staff s ON s.id = c.created_by_id
+  WHERE c.calls_made <> 'Tasks created properly'
+  UNION ALL
+  SELECT 'delayed_tasks', lead_id, created_by, branch_name, task_id FROM ({DELAYED_TASKS_SQL})
+  UNION ALL
+  SELECT 'no_active_tasks', n.lead_id, s.first_name || ' ' || s.last_name, coalesce(sb.name, lb.name), NULL
+  FROM ({NO_ACTIVE_TASKS_SQL}) n LEFT JOIN staff s ON s.id = n.counsellor_id
+  LEFT JOIN branches sb ON sb.id = s.branch_id
+  LEFT JOIN leads l ON l.id = n.lead_id LEFT JOIN branches lb ON lb.id = l.branch_id
+  UNION ALL
+  SELECT CASE cur_status WHEN 'PROCESSING' THEN 'processing' ELSE 'opportunity' END, lead_id, counsellor_name,
+    branch_name, NULL
+  FROM a WHERE cur_status = 'PROCESSING'
+    OR (cur_status = 'OPPORTUNITY' AND intake_term IN ('Fall,2025', 'Spring,2026')))
+SELECT f.report, f.lead_id, f.person, f.branch_name,
+  CASE WHEN f.report IN ('processing', 'opportunity') THEN CAST(q.qualified_at AS DATE) END AS qualified_date
+FROM f LEFT JOIN tasks t ON t.id = f.task_id LEFT JOIN q ON q.lead_id = f.lead_id
+QUALIFY row_number() OVER (PARTITION BY f.report, f.lead_id ORDER BY t.created_at, t.id) = 1
+"""

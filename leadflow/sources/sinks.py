@@ -1,4 +1,4 @@
-"""Writers: whole-table replacement, versioned publication, ledgers, report bundles.
+"""Writers: whole-table replacement, versioned publication.
 
 Nothing here deletes data it did not write in the same call.
 """
@@ -62,15 +62,3 @@ def read_current(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFr
     if path is None:
         raise FileNotFoundError(f"no committed version under {root}")
     return spark.read.format(fmt).load(path)
-
-
-def write_bundle(tables: dict[str, DataFrame], root: str, fmt: str = "parquet",
-                 skip_empty: bool = False) -> list[str]:
-    """Write each named table under `root/report=<name>`; return the names written."""
-    written = []
-    for name, df in tables.items():
-        if skip_empty and df.isEmpty():
-            continue
-        write_table(df, f"{root.rstrip('/')}/report={name}", fmt=fmt)
-        written.append(name)
-    return written

@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from leadflow.plans import marts as M
-from tests.compare import duck
+from tests.compare import assert_same, duck
 
 
 def test_lead_mart_one_row_per_lead(spark, base_dir):
@@ -36,3 +36,8 @@ def test_retry_reruns_once():
             raise RuntimeError("first run fails")
         return "ok"
     assert M.run_with_retry(job, retries=1, delay_seconds=0) == "ok" and len(calls) == 2
+
+
+def test_progress_columns(spark, base_dir):
+    assert_same(M.lead_progress_columns(spark, base_dir), M.LEAD_PROGRESS_COLUMNS_SQL, base_dir)
+    assert set(M.lead_progress_columns(spark, base_dir).columns) <= set(M.lead_mart(spark, base_dir).columns)

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadflow.plans import presales as PS
+from leadflow.sources.snapshots import read_bundle
 from tests.compare import assert_same
 
 CASES = [
@@ -69,7 +70,7 @@ def test_the_plan_reads_the_lead_base_once(spark, sf001):
 def test_published_summaries(spark, sf001, tmp_path):
     names = PS.publish_presales_report(spark, sf001, str(tmp_path), as_of="2025-06-01")
     assert len(names) == 14
-    total = spark.read.csv(f"{tmp_path}/report=otp_all", header=True).where("category = 'Total'").collect()
+    total = read_bundle(spark, str(tmp_path))["otp_all"].where("category = 'Total'").collect()
     assert len(total) == 1 and int(total[0].last_90) > 0
 
 

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadflow.plans import red_flags as RF
+from leadflow.sources.snapshots import read_bundle
 from tests.compare import assert_same
 
 CASES = [
@@ -12,6 +13,7 @@ CASES = [
     (RF.ageing_branch_pivot, RF.AGEING_BRANCH_PIVOT_SQL),
     (RF.ageing_counsellor_pivot, RF.AGEING_COUNSELLOR_PIVOT_SQL),
     (RF.red_flag_counts, RF.RED_FLAG_COUNTS_SQL),
+    (RF.red_flag_lead_lists, RF.RED_FLAG_LEAD_LISTS_SQL),
     (RF.previous_task_time, RF.PREVIOUS_TASK_TIME_SQL),
 ]
 
@@ -38,3 +40,14 @@ def test_working_dates_saturday_gives_monday_twice(spark):
 def test_report_digest_runs(spark, sf001):
     df = RF.counsellor_red_flag_report(spark, sf001)
     assert df.count() > 0 and "sales_cadence_leads" in df.columns
+
+
+def test_lists_agree_with_the_counts_of_their_report(spark, sf001, tmp_path):
+    names = RF.publish_red_flag_report(spark, sf001, str(tmp_path), as_of="2025-10-22")
+    report = read_bundle(spark, str(tmp_path))
+    assert list(report) == names
+    lists = report["red_flag_lead_lists"]
+    assert lists.count() == lists.select("report", "lead_id").distinct().count()
+    listed = {r.report for r in lists.collect()}
+    assert {"sales_cadence", "delayed_tasks", "processing"} <= listed
+    assert {r.report for r in report["red_flag_counts"].collect()} <= listed
