@@ -68,6 +68,7 @@ LOGIN_AUDIT_SINCE = "2024-12-10"  # the application audit records log-ins from t
 PARTNER_SINCE = "2023-01-01"
 LENDER_SINCE = "2025-09-01"
 UPLOAD_SINCE = "2025-06-06"
+CATERABLE_SINCE = "2025-06-10"
 
 
 def spelled(c: str) -> str:
@@ -101,12 +102,19 @@ def last_changes(history: DataFrame) -> DataFrame:
         F.max_by("previous_status", "history_id").alias("previous"))
 
 
+def latest_opportunities(history: DataFrame) -> DataFrame:
+    """(lead_id, last_opportunity_at): local time at which a lead last became an opportunity."""
+    return H.status_transitions(history).where("status = 'OPPORTUNITY'").groupBy("lead_id").agg(
+        local_time(F.max("history_date")).alias("last_opportunity_at"))
+
+
 def loan_lead_mart_of(t: Tables) -> DataFrame:
     audit = t.loan_status_history
     # repeated calls are copies with one id; the list stays inside its row
     calls = t.loan_leads.withColumn("calls", F.array_distinct("calls")).withColumnRenamed("id", "lead_id")
     x = (calls.join(last_changes(audit), "lead_id", "left")
          .join(H.status_milestones(audit, LOAN_MILESTONES), "lead_id", "left")
+         .join(latest_opportunities(audit), "lead_id", "left")
          .join(first_logins(t.loan_applications), "lead_id", "left"))
     x = role_lookup(x, staff_names(t.staff), "staff_id",
                     {"agent": "agent_id", "sanction_agent": "sanction_agent_id", "am_agent": "am_agent_id"},
@@ -141,7 +149,7 @@ def loan_lead_mart_of(t: Tables) -> DataFrame:
         F.expr(f"CASE WHEN {unserved} THEN 0 ELSE 1 END").alias("caterable"),
         F.col("agent_staff_name").alias("agent_name"), F.col("sanction_agent_staff_name").alias("sanction_agent_name"),
         F.col("am_agent_staff_name").alias("am_agent_name"),
-        *LOAN_MILESTONES, local_time("logged_in_at").alias("logged_in_at"), local_time("updated_at").alias("updated_at"))
+        *LOAN_MILESTONES, "last_opportunity_at", local_time("logged_in_at").alias("logged_in_at"), local_time("updated_at").alias("updated_at"))
 
 
 def loan_lead_mart(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -229,7 +237,7 @@ def loan_lost_extracts(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_
     extract = (F.when((F.col("status") == "LOST") & recent("last_change_at") & (reason == "not-applied"), "not_applied")
                .when((F.col("status") == "LOST") & recent("last_change_at") & (reason == "not-responding"),
                      "not_responding")
-               .when((F.col("status") == "OPPORTUNITY") & recent("opportunity_at"), "opportunity"))
+               .when((F.col("status") == "OPPORTUNITY") & recent("last_opportunity_at"), "opportunity"))
     rows = loan_lead_mart_of(t).where("is_repeated = 0").withColumn("extract", extract).where("extract IS NOT NULL")
     contacts = t.loan_leads.select(F.col("id").alias("lead_id"), "phone", "email")
     return rows.join(contacts, "lead_id").select(
@@ -251,7 +259,7 @@ def _uploads(leads: DataFrame, name: str, since: str) -> DataFrame:
         F.date_format(local_time("created_at"), "yyyy-MM-dd'T'HH:mm:ss'+05:30'").alias("conversion_time"))
 
 
-def conversion_caterable(spark: SparkSession, base_dir: str, since: str = UPLOAD_SINCE) -> DataFrame:
+def conversion_caterable(spark: SparkSession, base_dir: str, since: str = CATERABLE_SINCE) -> DataFrame:
     """Upload list of advert leads that a loan can be offered to; each run replaces the last list."""
     return _uploads(Tables(spark, base_dir).loan_leads, "EC for Caterable Leads", since)
 

@@ -67,5 +67,23 @@ def test_qualified_conversions_are_sent_once(spark, sf001, tmp_path):
     loans.send_qualified_conversions(spark, sf001, ledger)
     loans.send_qualified_conversions(spark, sf001, ledger)
     assert spark.read.parquet(ledger).count() == expected > 0
-    every = {r.email for r in loans.conversion_caterable(spark, sf001).collect()}
+    every = {r.email for r in loans.conversion_caterable(spark, sf001, loans.UPLOAD_SINCE).collect()}
     assert {r.email for r in loans.conversion_qualified(spark, sf001).collect()} <= every
+
+
+def test_a_lead_that_became_an_opportunity_again_is_called(spark, sf001):
+    """The extract equals a plain search of the audit, on a day that has leads with an earlier opportunity."""
+    history = {}
+    for r in spark.read.parquet(f"{sf001}/loan_status_history.parquet").distinct().orderBy("history_id").collect():
+        history.setdefault(r.lead_id, []).append(r)
+    shift, starts = dt.timedelta(minutes=330), {}
+    for lead, rows in history.items():
+        starts[lead] = [b.history_date + shift for a, b in zip([None, *rows], rows)
+                        if b.status == "OPPORTUNITY" and (a is None or a.status != "OPPORTUNITY")]
+    open_leads = {r.id for r in spark.read.parquet(f"{sf001}/loan_leads.parquet").collect()
+                  if r.status == "OPPORTUNITY" and r.is_repeated == 0 and starts.get(r.id)}
+    again = [lead for lead in open_leads if len(starts[lead]) > 1] or sorted(open_leads)
+    day = max(starts[again[0]]).date() + dt.timedelta(1)
+    found = {r.lead_id for r in loans.loan_lost_extracts(spark, sf001, str(day)).collect() if r.extract == "opportunity"}
+    assert again[0] in found
+    assert found == {lead for lead in open_leads if 1 <= (day - max(starts[lead]).date()).days <= 2}
