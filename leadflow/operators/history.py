@@ -105,18 +105,26 @@ def _cycle_aggregates(sets: dict[str, list[str]]) -> list[Column]:
     return [column for pair in zip(found["first"], found["last"], strict=True) for column in pair]
 
 
-def _with_bounds(rows: DataFrame, bounds: DataFrame) -> DataFrame:
-    return rows.join(bounds.select("lead_id", "first_start", "second_start", "last_start"), "lead_id", "left")
+def _with_bounds(rows: DataFrame, bounds: DataFrame, block_width: int) -> DataFrame:
+    """Rows with the cycle bounds of their lead.
+
+    The bounds are first carried to each block of the lead's history, and rows meet them there. So a lead with a
+    large share of the audit is spread over as many tasks as it has blocks.
+    """
+    rows = rows.withColumn("_block", id_block("history_id", block_width))
+    carried = rows.select("lead_id", "_block").distinct().join(
+        bounds.select("lead_id", "first_start", "second_start", "last_start"), "lead_id")
+    return rows.join(carried, ["lead_id", "_block"], "left")
 
 
-def cycle_milestones(history: DataFrame, bounds: DataFrame,
-                     sets: dict[str, list[str]] = CYCLE_MILESTONES) -> DataFrame:
+def cycle_milestones(history: DataFrame, bounds: DataFrame, sets: dict[str, list[str]] = CYCLE_MILESTONES,
+                     block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
     """Milestones inside the first cycle [s1, s2) and the last cycle [sl, inf).
 
     A lead with a single cycle has an empty first cycle (all first_* NULL).
     Every lead of the audit gets a row.
     """
-    rows = _with_bounds(history.select("lead_id", "history_date", "status"), bounds)
+    rows = _with_bounds(history.select("history_id", "lead_id", "history_date", "status"), bounds, block_width)
     return rows.groupBy("lead_id").agg(*_cycle_aggregates(sets))
 
 
@@ -145,6 +153,12 @@ def final_status_summary(history: DataFrame) -> DataFrame:
     return history.groupBy("lead_id").agg(*_final_aggregates()).selectExpr("lead_id", *_FINAL_COLUMNS)
 
 
+def status_and_milestones(history: DataFrame, sets: dict[str, list[str]]) -> DataFrame:
+    """`final_status_summary` and `status_milestones` in one aggregation, which needs no order among the rows."""
+    return history.groupBy("lead_id").agg(*first_times(sets, "is_repeated = 0"), *_final_aggregates()).selectExpr(
+        "lead_id", *sets, *_FINAL_COLUMNS)
+
+
 def last_status_change(transitions: DataFrame) -> DataFrame:
     """Local time and status of the latest real change (ties on date: highest id)."""
     return transitions.groupBy("lead_id").agg(
@@ -154,7 +168,7 @@ def last_status_change(transitions: DataFrame) -> DataFrame:
 
 def lead_history(rows: DataFrame, milestones: dict[str, list[str]] = STATUS_MILESTONES,
                  cycles: dict[str, list[str]] = CYCLE_MILESTONES,
-                 any_time: dict[str, list[str]] | None = None) -> DataFrame:
+                 any_time: dict[str, list[str]] | None = None, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
     """Everything the marts and reports keep of a lead's audit, in one aggregation.
 
     `rows` come from `with_previous_status` with is_repeated. The result joins, per lead, `status_milestones`,
@@ -162,7 +176,7 @@ def lead_history(rows: DataFrame, milestones: dict[str, list[str]] = STATUS_MILE
     `any_time` sets over all rows, repeated leads included.
     """
     changed = "(previous_status IS NULL OR status <> previous_status)"
-    summary = _with_bounds(rows, cycle_bounds(real_changes(rows))).groupBy("lead_id").agg(
+    summary = _with_bounds(rows, cycle_bounds(real_changes(rows)), block_width).groupBy("lead_id").agg(
         *first_times(milestones, "is_repeated = 0"), *_cycle_aggregates(cycles), *first_times(any_time or {}),
         *_final_aggregates(),
         F.expr(f"max(CASE WHEN {changed} THEN {local_time_sql('history_date')} END)").alias("last_change_at"),

@@ -24,21 +24,29 @@ def status_audit(t: Tables) -> DataFrame:
     return t.memo("status_audit", build)
 
 
+QUALIFIED = {"qualified_at": H.STATUS_MILESTONES["qualified_at"]}
+
+
 def lead_state(t: Tables) -> DataFrame:
-    """Per lead: current status and time, first qualification (NULL when disqualified), last-cycle qualification.
+    """Per lead: current status and its time, and first qualification (NULL when disqualified).
+
+    Columns: lead_id, cur_status, cur_status_at, qualified_at.
+    """
+    disqualified = disqualified_leads(t.lead_tags).withColumn("_dq", F.lit(True))
+    return H.status_and_milestones(t.status_history, QUALIFIED).join(disqualified, "lead_id", "left").select(
+        "lead_id", "cur_status", "cur_status_at", F.when(F.col("_dq").isNull(), F.col("qualified_at")).alias("qualified_at"))
+
+
+def last_qualifications(t: Tables) -> DataFrame:
+    """(lead_id, last_qualified_at): qualification in the lead's last sales cycle.
 
-    Columns: lead_id, cur_status, cur_status_at, qualified_at, last_qualified_at.
-    Computed and stored once per table set, for all reports that share it.
+    Cycles need the audit in order, so this is computed and stored once per table set, for all reports that share it.
     """
     def build() -> DataFrame:
         ensure_checkpoint_dir(t.spark)
-        qualified = {"qualified_at": H.STATUS_MILESTONES["qualified_at"]}
-        rows = H.with_previous_status(t.status_history, "is_repeated")
-        disqualified = disqualified_leads(t.lead_tags).withColumn("_dq", F.lit(True))
-        return H.lead_history(rows, qualified, qualified).join(disqualified, "lead_id", "left").select(
-            "lead_id", "cur_status", "cur_status_at",
-            F.when(F.col("_dq").isNull(), F.col("qualified_at")).alias("qualified_at"), "last_qualified_at").checkpoint()
-    return t.memo("lead_state", build)
+        bounds = H.cycle_bounds(H.status_transitions(t.status_history))
+        return H.cycle_milestones(t.status_history, bounds, QUALIFIED).select("lead_id", "last_qualified_at").checkpoint()
+    return t.memo("last_qualifications", build)
 
 
 def lead_state_sql() -> str:

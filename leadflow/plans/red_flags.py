@@ -18,7 +18,7 @@ from leadflow.operators import history as H
 from leadflow.operators.lookups import staff_names
 from leadflow.operators.ordering import first_per_key, time_block, with_previous
 from leadflow.plans.lead_labels import TAG_DISQUALIFIED
-from leadflow.plans.lead_state import lead_state, lead_state_sql
+from leadflow.plans.lead_state import last_qualifications, lead_state, lead_state_sql
 from leadflow.sources.snapshots import publish_bundle
 from leadflow.sources.tables import Tables
 
@@ -55,7 +55,7 @@ def working_dates(p) -> list:
 
 def sales_cadence_flags_of(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
     leads = t.leads
-    state = lead_state(t).select("lead_id", "last_qualified_at")
+    state = last_qualifications(t)
     dq = t.lead_tags.where(F.col("tag_id") == TAG_DISQUALIFIED).select("lead_id")
     slot = F.col("preferred_time_slot")
     parsed = F.when(slot != "", slot.try_cast("timestamp_ntz"))
@@ -96,7 +96,7 @@ def sales_cadence_flags(spark: SparkSession, base_dir: str, as_of: str = DEFAULT
 
 def delayed_tasks_of(t: Tables, as_of=DEFAULT_AS_OF, since: str = DELAYED_SINCE, more: tuple[str, ...] = ()) -> DataFrame:
     """The delayed tasks, with `more` columns of theirs."""
-    state = lead_state(t).select("lead_id", "cur_status", "last_qualified_at")
+    state = lead_state(t).select("lead_id", "cur_status").join(last_qualifications(t), "lead_id")
     remind_date = local_date("remind_at")
     hours = fractional_hours("remind_at", "updated_at")
     x = (t.tasks.where((F.col("is_deleted") == 0) & (F.col("created_by_system") == 0)

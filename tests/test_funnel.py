@@ -44,3 +44,18 @@ def test_status_milestones_schema(spark, sf001):
     df = funnel.status_milestones(spark, sf001)
     assert schema_of(df)[0] == ("lead_id", "bigint")
     assert all(t == "timestamp_ntz" for _, t in schema_of(df)[1:])
+
+
+def test_a_hot_lead_is_spread_over_the_blocks_of_its_history(spark, sf001):
+    """Made-up audit: all rows belong to one lead. Small blocks give the same milestones, in more than one task."""
+    from pyspark.sql import functions as F
+
+    from leadflow.operators import history as H
+    audit = spark.read.parquet(f"{sf001}/status_history.parquet").withColumn("lead_id", F.lit(1).cast("long")).limit(4000)
+    audit = audit.dropDuplicates(["history_id"]).persist()
+    bounds = H.cycle_bounds(H.status_transitions(audit))
+    whole = H.cycle_milestones(audit, bounds).collect()
+    assert len(whole) == 1 and whole == H.cycle_milestones(audit, bounds, block_width=100).collect()
+    rows = H._with_bounds(audit, bounds, 100).repartition(8, "lead_id", "_block")
+    assert rows.select(F.spark_partition_id()).distinct().count() > 4
+    audit.unpersist()
