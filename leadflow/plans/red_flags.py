@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.functions import labels as L
-from leadflow.functions.timeutil import (date_lit, fractional_hours, full_name, is_saturday, is_sunday,
+from leadflow.functions.timeutil import (date_lit, fractional_hours, is_saturday, is_sunday,
                                          local_date, local_time, ts_lit)
-from leadflow.operators import history as H
 from leadflow.operators.lookups import staff_names
 from leadflow.operators.ordering import first_per_key, time_block, with_previous
 from leadflow.plans.lead_labels import TAG_DISQUALIFIED
