@@ -14,6 +14,12 @@ similarity is at least 75 %. This is an exact set-similarity join:
     None of these filters can reject a similar pair.
 4.  The Jaccard similarity of the rest is computed from the lines themselves.
 
+`judge_lines` reports every link. Where only the repeated lines matter
+(`repeated_lines`), each line is first compared with the earliest line that
+shares one of its MinHash samples. That settles nearly all members of a group
+of near copies with one comparison each. The full join then looks for earlier
+partners of the other lines only, among all lines, so the result is the same.
+
 Rarity comes from the word counts of the whole corpus, in 65,536 hashed
 counters, so the order fits every task. A shared counter only makes a word
 look more frequent than it is, which costs time but never a match.
@@ -39,10 +45,14 @@ MIN_PERCENT = 75
 COUNTER_BITS = 16
 #: Lists of line numbers are broadcast to the scan that picks the lines up to this many numbers in all.
 BROADCAST_NUMBERS = 4_000_000
+#: Lines known to repeat an earlier one are broadcast up to this many (16 bytes each).
+BROADCAST_LINES = 500_000
+#: MinHash samples per line; two similar lines share none with a probability of at most 0.25 ** SAMPLES.
+SAMPLES = 3
 
 LISTED_LINE = StructType([StructField("line", IntegerType()), StructField("size", IntegerType()),
                           StructField("bits_0", LongType()), StructField("bits_1", LongType()),
-                          StructField("prefix", ArrayType(LongType()))])
+                          StructField("keys", ArrayType(LongType()))])
 
 
 def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -105,8 +115,8 @@ def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(x).view(np.int64))
 
 
-def _list_lines(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray,
-                rank: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
+def _list_lines(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray, rank: np.ndarray,
+                samples: int) -> tuple[np.ndarray, list[pa.Array]]:
     """Row and LISTED_LINE fields of the wanted lines, given as row * 2^32 + line."""
     row, number, first, hashes = _lines(data, offsets)
     use = np.isin((row << 32) + number, wanted)
@@ -123,15 +133,23 @@ def _list_lines(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray,
     bit = (scramble(ranked) & np.uint64(127)).astype(np.int64)
     flips = np.bincount(line * 128 + bit, minlength=len(size) * 128) & 1
     bits = np.packbits(flips.astype(np.uint8).reshape(-1, 128), axis=1).view(np.uint64)
-    length = size - -(-MIN_PERCENT * size // 100) + 1
-    prefix = np.arange(len(ranked)) - bounds[:-1][line] < length[line]
-    lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)).astype(np.int32)), _signed(ranked[prefix]))
+    if samples:
+        length = np.full(len(size), samples)
+        keys = np.stack([np.minimum.reduceat(scramble(ranked + np.uint64(i)), bounds[:-1])
+                         for i in range(1, samples + 1)], axis=1).ravel()
+    else:
+        length = size - -(-MIN_PERCENT * size // 100) + 1
+        keys = ranked[np.arange(len(ranked)) - bounds[:-1][line] < length[line]]
+    lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)).astype(np.int32)), _signed(keys))
     return row, [pa.array(number.astype(np.int32)), pa.array(size.astype(np.int32)), _signed(bits[:, 0]),
                  _signed(bits[:, 1]), lists]
 
 
-def listed_lines(text: Column, numbers: Column, rank: np.ndarray) -> Column:
-    """array<LISTED_LINE>: size, parity bitmap and rarest words of the numbered lines of each text."""
+def listed_lines(text: Column, numbers: Column, rank: np.ndarray, samples: int) -> Column:
+    """array<LISTED_LINE>: size, parity bitmap and keys of the numbered lines of each text.
+
+    The keys are the rarest words, or that many MinHash samples if `samples` is not 0.
+    """
     def find(texts: pa.Array, numbers: pa.Array) -> pa.Array:
         rows, values = [np.zeros(0, np.int64)], []
         starts = numbers.offsets.to_numpy()
@@ -139,14 +157,14 @@ def listed_lines(text: Column, numbers: Column, rank: np.ndarray) -> Column:
         for at, data, offsets in blocks(texts):
             own = starts[at:at + len(offsets)]
             wanted = (np.repeat(np.arange(len(offsets) - 1), np.diff(own)) << 32) + flat[own[0]:own[-1]]
-            row, fields = _list_lines(data, offsets, wanted, rank)
+            row, fields = _list_lines(data, offsets, wanted, rank, samples)
             if len(row):
                 rows.append(row + at)
                 values.append(pa.StructArray.from_arrays(fields, names=LISTED_LINE.names))
         if not values:
             return pa.array([[]] * len(texts), pa.list_(pa.struct([
                 ("line", pa.int32()), ("size", pa.int32()), ("bits_0", pa.int64()), ("bits_1", pa.int64()),
-                ("prefix", pa.list_(pa.int64()))])))
+                ("keys", pa.list_(pa.int64()))])))
         ends = np.searchsorted(np.concatenate(rows), np.arange(len(texts) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.concat_arrays(values))
 
@@ -160,27 +178,58 @@ def _by_document(places: DataFrame) -> DataFrame:
     return F.broadcast(lists) if size <= BROADCAST_NUMBERS else lists
 
 
-def candidates(texts: DataFrame, firsts: DataFrame, rank: np.ndarray) -> DataFrame:
-    """Pairs (a, b) of first occurrences, a the earlier, that pass every filter; all are structs (id, line)."""
-    listed = texts.join(_by_document(firsts), "id").select(
-        "id", F.explode(listed_lines(F.col("text"), F.col("numbers"), rank)).alias("l"))
-    place, word = F.posexplode("l.prefix").alias("place", "word"), ["id", "l.line", "l.size", "l.bits_0", "l.bits_1"]
-    # size and place share a column: the rows of this join are most of what the operator moves
-    under = listed.select(*word, place).select(
-        "word", "id", "line", (F.shiftleft(F.col("size").cast("long"), 32) + F.col("place")).alias("shape"),
+def list_lines(texts: DataFrame, numbers: DataFrame, rank: np.ndarray, samples: int = 0) -> DataFrame:
+    """(id, LISTED_LINE fields) of the numbered lines."""
+    return texts.join(numbers, "id").select(
+        "id", F.explode(listed_lines(F.col("text"), F.col("numbers"), rank, samples)).alias("l")).select("id", "l.*")
+
+
+def _bitmaps_allow(x: str, y: str, both: Column) -> Column:
+    """Whether two parity bitmaps differ in no more bits than similar sets of `both` words in all may."""
+    distance = sum((F.bit_count(F.col(f"{x}.bits_{i}").bitwiseXOR(F.col(f"{y}.bits_{i}"))) for i in (0, 1)), F.lit(0))
+    share = 100 + MIN_PERCENT  # similar sets have at least MIN_PERCENT * both / share words in common
+    return share * distance <= (share - 2 * MIN_PERCENT) * both
+
+
+def first_partners(sampled: DataFrame) -> DataFrame:
+    """Pairs (a, b): a line b with the earliest line a under each of its samples, where the filters allow it."""
+    under = sampled.select(F.explode("keys").alias("key"),
+                           F.struct("id", "line", "size", "bits_0", "bits_1").alias("y"))
+    heads = under.groupBy("key").agg(F.min("y").alias("x"), F.count("*").alias("n")).where("n > 1")
+    sizes = F.col("x.size"), F.col("y.size")
+    return under.join(heads, "key").where(
+        ((F.col("x.id") != F.col("y.id")) | (F.col("x.line") != F.col("y.line")))
+        & (100 * F.least(*sizes) >= MIN_PERCENT * F.greatest(*sizes)) & _bitmaps_allow("x", "y", sizes[0] + sizes[1])
+    ).select(F.struct("x.id", "x.line").alias("a"), F.struct("y.id", "y.line").alias("b")).distinct()
+
+
+def candidates(listed: DataFrame, settled: DataFrame | None = None) -> DataFrame:
+    """Pairs (a, b) of listed lines, a the earlier, that pass every filter; all are structs (id, line).
+
+    Lines of `settled` (id, line) still serve as a, but no partner is sought for them.
+    """
+    sought = F.lit(1)
+    if settled is not None:
+        known = settled.withColumn("known", F.lit(True))
+        known = F.broadcast(known) if settled.count() <= BROADCAST_LINES else known
+        listed = listed.join(known, ["id", "line"], "left")
+        sought = F.when(F.col("known"), 0).otherwise(1)
+    # size, place and whether a partner is sought share a column: the rows of this join are most of what is moved
+    under = listed.select("id", "line", "size", "bits_0", "bits_1", sought.alias("sought"),
+                          F.posexplode("keys").alias("place", "word")).select(
+        "word", "id", "line",
+        (F.shiftleft(F.col("size").cast("long"), 32) + 2 * F.col("place").cast("long") + F.col("sought")).alias("shape"),
         "bits_0", "bits_1")
     x, y = under.alias("x"), under.alias("y")
     x_size, y_size = F.shiftright("x.shape", 32), F.shiftright("y.shape", 32)
-    x_rest, y_rest = (size - F.col(f"{side}.shape").bitwiseAND(F.lit(0xFFFFFFFF))
+    x_rest, y_rest = (size - F.shiftright(F.col(f"{side}.shape").bitwiseAND(F.lit(0xFFFFFFFF)), 1)
                       for side, size in (("x", x_size), ("y", y_size)))
-    distance = sum((F.bit_count(F.col(f"x.bits_{i}").bitwiseXOR(F.col(f"y.bits_{i}"))) for i in (0, 1)), F.lit(0))
     both = x_size + y_size
-    share = 100 + MIN_PERCENT  # similar sets have at least MIN_PERCENT * both / share words in common
     earlier = (F.col("x.id") < F.col("y.id")) | ((F.col("x.id") == F.col("y.id")) & (F.col("x.line") < F.col("y.line")))
     return x.join(y, (F.col("x.word") == F.col("y.word")) & earlier
-                  & (share * distance <= (share - 2 * MIN_PERCENT) * both)
+                  & (F.col("y.shape").bitwiseAND(F.lit(1)) == 1) & _bitmaps_allow("x", "y", both)
                   & (100 * F.least(x_size, y_size) >= MIN_PERCENT * F.greatest(x_size, y_size))
-                  & (share * F.least(x_rest, y_rest) >= MIN_PERCENT * both)).select(
+                  & ((100 + MIN_PERCENT) * F.least(x_rest, y_rest) >= MIN_PERCENT * both)).select(
         F.struct("x.id", "x.line").alias("a"), F.struct("y.id", "y.line").alias("b")).distinct()
 
 
@@ -205,9 +254,9 @@ def similar(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(found, pa.bool_())
 
 
-def links(texts: DataFrame, firsts: DataFrame, rank: np.ndarray) -> DataFrame:
-    """Pairs (a, b) of different word sets that are similar, named by their first occurrences, a the earlier."""
-    pairs = candidates(texts, firsts, rank).checkpoint()
+def links(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of lines whose word sets are similar."""
+    pairs = pairs.checkpoint()
     wanted = _by_document(pairs.select(F.explode(F.array("a", "b")).alias("at")).distinct())
     chosen = texts.join(wanted, "id").select("id", F.explode(F.arrays_zip(
         "numbers", pick_lines("text", "numbers").alias("words"))).alias("l")).select(
@@ -217,6 +266,17 @@ def links(texts: DataFrame, firsts: DataFrame, rank: np.ndarray) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(similar("left", "right")).select("a", "b")
 
 
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    ensure_checkpoint_dir(docs.sparkSession)
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where(
+        "id IS NOT NULL AND text IS NOT NULL")
+
+
+def _first_lines(every: DataFrame) -> DataFrame:
+    """First occurrence `at` (id, line) of each word set."""
+    return every.groupBy("set_a", "set_b").agg(F.min(F.struct("id", "line")).alias("at"))
+
+
 def judge_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_lines, n_removed, removed, n_links, class_id) per document that has a line with a word.
 
@@ -225,12 +285,10 @@ def judge_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     holds the first occurrence of one of its lines or of a line similar to that. Lines without words never
     match. Rows that share an id are read as one document. Rows with a NULL id take no part.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where(
-        "id IS NOT NULL AND text IS NOT NULL")
+    texts = _texts(docs, id_col, text_col)
     every, rank = scan_lines(texts)
-    firsts = every.groupBy("set_a", "set_b").agg(F.min(F.struct("id", "line")).alias("at"))
-    found = links(texts, firsts, rank).checkpoint()
+    firsts = _first_lines(every)
+    found = links(texts, candidates(list_lines(texts, _by_document(firsts), rank))).checkpoint()
     ends = found.select(F.col("b").alias("at"), F.col("a.id").alias("partner"), F.lit(1).alias("later")).union(
         found.select(F.col("a").alias("at"), F.col("a.id").alias("partner"), F.lit(0).alias("later")))
     linked = ends.groupBy("at").agg(F.count("*").alias("n_links"), F.max("later").alias("later"),
@@ -245,6 +303,26 @@ def judge_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         F.min("class_id").alias("class_id")).withColumnRenamed("id", id_col)
 
 
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   samples: int = SAMPLES) -> DataFrame:
+    """(id, n_lines, removed) per document that has a line with a word, as `judge_lines` gives them, without links.
+
+    More `samples` settle more lines before the full join. They do not change the result.
+    """
+    texts = _texts(docs, id_col, text_col)
+    every, rank = scan_lines(texts)
+    firsts = _first_lines(every)
+    numbers = _by_document(firsts)
+    settled = links(texts, first_partners(list_lines(texts, numbers, rank, samples))).select(
+        "b.*").distinct().checkpoint()
+    others = links(texts, candidates(list_lines(texts, numbers, rank), settled)).select("b.*").distinct()
+    later = settled.union(others).select(F.struct("id", "line").alias("at"), F.lit(True).alias("later"))
+    judged = every.join(firsts.join(later, "at", "left"), ["set_a", "set_b"]).select(
+        "id", "line", ((F.struct("id", "line") != F.col("at")) | F.coalesce("later", F.lit(False))).alias("gone"))
+    return judged.groupBy(F.col("id").alias(id_col)).agg(
+        F.count("*").alias("n_lines"), F.collect_list(F.when(F.col("gone"), F.col("line"))).alias("removed"))
+
+
 @F.arrow_udf(StringType())
 def without_lines(text: pa.Array, removed: pa.Array) -> pa.Array:
     """Each text without the numbered lines; unchanged where there are none."""
@@ -269,9 +347,9 @@ def document_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """`docs` without lines that repeat an earlier one; documents that lose every line with a word go too."""
-    judged = judge_lines(docs).where("n_removed > 0").select(
+    judged = repeated_lines(docs).where(F.size("removed") > 0).select(
         F.col("doc_id").alias("_id"), F.col("removed").alias("_removed"),
-        (F.col("n_removed") == F.col("n_lines")).alias("_empty")).checkpoint()
+        (F.size("removed") == F.col("n_lines")).alias("_empty")).checkpoint()
     if (judged.agg(F.sum(F.size("_removed") + 2)).first()[0] or 0) <= BROADCAST_NUMBERS:
         judged = F.broadcast(judged)
     cut = packed_rows(docs, "doc_id", "text").join(judged, F.col("doc_id") == F.col("_id"), "left").where(

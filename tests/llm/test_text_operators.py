@@ -117,16 +117,26 @@ def test_similar_lines(spark, documents):
     lines += [line.replace("w1", "v1", 1) for line in lines] + ["", " ", "only", "only"]
     rng.shuffle(lines)
     texts = ["\n".join(lines[i:i + 6]) for i in range(0, len(lines), 6)] + [None, "", "\n\n"]
-    seen, gone, total = [], Counter(), Counter()
+    # a large group of lines that are near copies of each other, but not all of them of the first
+    stem = [f"s{i}" for i in range(20)]
+    texts += ["\n".join(" ".join(stem[:i] + [f"d{doc}_{i}"] + stem[i + 1:] + [f"e{doc}"] * (i % 3)) for i in range(8))
+              for doc in range(12)]
+    seen, gone, total = [], {}, Counter()
     for doc, text in enumerate(texts, start=1):
-        for line in (text or "").split("\n"):
+        for number, line in enumerate((text or "").split("\n")):
             words = set(line.split())
             if words:
                 total[doc] += 1
-                gone[doc] += any(100 * len(words & s) >= 75 * len(words | s) for s in seen)
+                if any(100 * len(words & s) >= 75 * len(words | s) for s in seen):
+                    gone.setdefault(doc, []).append(number)
                 seen.append(words)
     found = similar_lines.judge_lines(documents(texts)).collect()
-    assert {r.doc_id: (r.n_lines, r.n_removed) for r in found} == {d: (n, gone[d]) for d, n in total.items()}
+    assert {r.doc_id: (r.n_lines, r.n_removed) for r in found} == {
+        d: (n, len(gone.get(d, []))) for d, n in total.items()}
+    expected = {d: (n, gone.get(d, [])) for d, n in total.items()}
+    for samples in (3, 1):  # with one sample, the full join has to find more of them
+        found = similar_lines.repeated_lines(documents(texts), samples=samples).collect()
+        assert {r.doc_id: (r.n_lines, sorted(r.removed)) for r in found} == expected
     kept = similar_lines.drop_repeated_lines(spark, documents(["a b\nc d", "c d", "c d\ne f", None]), "").collect()
     assert sorted((r.doc_id, r.text) for r in kept) == [(1, "a b\nc d"), (3, "e f"), (4, None)]
 
