@@ -32,6 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leadflow.llm.text_blocks import release_memory
 from leadflow.session import work_dir
 from leadflow.sources.tables import read_table
 
@@ -290,7 +291,7 @@ def _encode_blocks(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.
             held.append((names, *encoder.encode(texts)))
             if sum(len(h[1]) for h in held) >= BLOCK_IDS:
                 yield block()
-        pa.default_memory_pool().release_unused()  # what the last batch took
+        release_memory()  # what the last batch took
     if held:
         yield block()
 

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
-from leadflow.llm.text_blocks import blocks
+from leadflow.llm.text_blocks import blocks, release_memory
 from leadflow.sources.tables import read_table
 
 #: Distinct words remembered by a task before it starts a new memory.
@@ -217,7 +217,7 @@ def encode(text: Column, vocabulary_path: str) -> Column:
             part, n = bpe.encode([whole[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)])
             found.append(part)
             counts.append(n)
-        pa.default_memory_pool().release_unused()  # what the last batch took
+        release_memory()  # what the last batch took
         return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)).astype(np.int32)),
                                         pa.array(np.concatenate(found)))
 
@@ -230,7 +230,7 @@ def decode(ids: Column, vocabulary_path: str) -> Column:
     A NULL list gives an empty text.
     """
     def text(lists: pa.Array) -> pa.Array:
-        pa.default_memory_pool().release_unused()
+        release_memory()
         tokens = load(vocabulary_path).tokens
         parts = []
         for at in range(0, len(lists), 256):
