@@ -84,7 +84,8 @@ def count_long(tokenizer, text: str, chunk: int = CHUNK_CHARS, overlap: int = OV
         while True:
             start = left.end - shared
             if start <= left.start:
-                left = _Chunk(tokenizer, text, left.start, left.end + chunk)
+                # twice as long each time, so that a text without boundaries takes linear time in all
+                left = _Chunk(tokenizer, text, left.start, 2 * left.end - left.start)
                 break
             right = _Chunk(tokenizer, text, start, left.end + chunk)
             found = _common_boundary(text, left, right, done)
