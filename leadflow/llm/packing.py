@@ -1,11 +1,11 @@
-"""Batches of similar length for training, with nearly the least possible padding.
+"""Batches of similar length for training, with the least possible padding.
 
 A batch is padded to the upper length of its bucket. The bucket bounds come
 from dynamic programming over the histogram of all lengths, which finds the
-`BUCKETS` bounds with the smallest total padding that it can tell. The histogram keeps every
-length up to 1,024 tokens and 64 cells for each doubling above, so its size does
-not grow with the data. Only the longest length of a cell may be a bound, so the
-padding is the least up to 1,024 tokens and nearly the least above.
+`BUCKETS` bounds with the smallest total padding. The histogram holds every
+length that occurs. D different lengths take at least D * D / 2 tokens, so it
+grows no faster than the square root of the corpus, and two numbers for each
+length are all that leaves the executors.
 
 Inside a bucket of length L, batches hold floor(TOKEN_BUDGET / L) documents,
 at least one: a document longer than the budget is a batch alone, never cut.
@@ -29,7 +29,6 @@ from leadflow.sources.tables import read_table
 
 BUCKETS = 16
 TOKEN_BUDGET = 65_536
-EXACT_LENGTHS = 1024
 
 #: How the byte-level vocabulary splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -53,35 +52,39 @@ def text_length(text: Column, ranks_path: str) -> Column:
     return F.arrow_udf(count, LongType())(text)
 
 
-def _cell(length: Column) -> Column:
-    """Histogram cell of a length: itself up to EXACT_LENGTHS, then 64 cells for each doubling."""
-    step = F.pow(F.lit(2.0), F.floor(F.log2(F.greatest(length, F.lit(1)).cast("double"))) - 6).cast("long")
-    return F.when(length <= EXACT_LENGTHS, length).otherwise(F.floor(length / step) * step).cast("long")
+def best_bounds(length: np.ndarray, count: np.ndarray, buckets: int) -> list[int]:
+    """Upper lengths of at most `buckets` buckets with the least padding, for different lengths in ascending order.
 
-
-def best_bounds(longest: np.ndarray, count: np.ndarray, total: np.ndarray, buckets: int) -> list[int]:
-    """Upper lengths of at most `buckets` buckets with the least padding, for cells in ascending order of length."""
-    n = len(longest)
+    The longer the last length of a bucket, the later the best start of that bucket. So the best start for the
+    middle length halves the search for the lengths on either side.
+    """
+    n = len(length)
     if n == 0:
         return []
-    rows, tokens = np.append(0, np.cumsum(count)), np.append(0, np.cumsum(total))
+    rows, tokens = np.append(0, np.cumsum(count)), np.append(0, np.cumsum(count * length))
     cost = np.full(n + 1, np.inf)
     cost[0] = 0
     choices = []
     for _ in range(min(buckets, n)):
-        new, choice = np.full(n + 1, np.inf), np.zeros(n + 1, dtype=np.int64)
-        new[0] = 0
-        for end in range(1, n + 1):
-            padded = cost[:end] + (rows[end] - rows[:end]) * float(longest[end - 1]) - (tokens[end] - tokens[:end])
-            choice[end] = np.argmin(padded)
-            new[end] = padded[choice[end]]
+        new, choice = np.zeros(n + 1), np.zeros(n + 1, dtype=np.int64)
+        spans = [(1, n, 0, n - 1)]
+        while spans:
+            low, high, first, last = spans.pop()
+            if low > high:
+                continue
+            end = (low + high) // 2
+            start = slice(first, min(last, end - 1) + 1)
+            padded = cost[start] + (rows[end] - rows[start]) * float(length[end - 1]) - (tokens[end] - tokens[start])
+            best = int(np.argmin(padded))
+            new[end], choice[end] = padded[best], first + best
+            spans += [(low, end - 1, first, first + best), (end + 1, high, first + best, last)]
         cost = new
         choices.append(choice)
     bounds, end = [], n
     for choice in reversed(choices):
         if end == 0:
             break
-        bounds.append(int(longest[end - 1]))
+        bounds.append(int(length[end - 1]))
         end = int(choice[end])
     return bounds[::-1]
 
@@ -92,15 +95,12 @@ def pack(lengths: DataFrame, id_col: str = "doc_id", length_col: str = "n_tokens
 
     `batch` numbers the batches inside a bucket and `place` the rows inside a batch, both from 0. A NULL
     length counts as 0. Rows of length 0 go to the first bucket. Repeated rows and NULL ids are packed as they are.
+    Columns of `lengths` that are named like the added ones are replaced.
     """
     ensure_checkpoint_dir(lengths.sparkSession)
     rows = lengths.withColumn(length_col, F.coalesce(F.col(length_col), F.lit(0)).cast("long")).checkpoint()
-    # bounded by EXACT_LENGTHS + 64 cells for each doubling of the length
-    cells = rows.groupBy(_cell(F.col(length_col)).alias("cell")).agg(
-        F.max(length_col).alias("longest"), F.count("*").alias("n"), F.sum(length_col).alias("total")).orderBy(
-        "cell").collect()
-    bounds = best_bounds(np.array([c["longest"] for c in cells]), np.array([c["n"] for c in cells]),
-                         np.array([c["total"] for c in cells]), buckets)
+    histogram = rows.groupBy(F.col(length_col).alias("length")).agg(F.count("*").alias("n")).orderBy("length").toArrow()
+    bounds = best_bounds(histogram["length"].to_numpy(), histogram["n"].to_numpy(), buckets)
     bucket = F.coalesce(*[F.when(F.col(length_col) <= b, F.lit(max(b, 1))) for b in bounds], F.lit(None)).cast("long")
     numbered = number_rows(rows.withColumn("bucket_length", bucket), "bucket_length", id_col, "_slot")
     size = F.greatest(F.lit(1), F.floor(F.lit(token_budget) / F.col("bucket_length"))).cast("long")

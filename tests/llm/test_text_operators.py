@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -248,15 +249,19 @@ def test_shards_keep_equal_texts_together(documents):
 
 
 def test_bucket_bounds_are_optimal():
-    from itertools import combinations
-    lengths = [1, 2, 3, 7, 8, 20, 21, 50]
-    counts = np.array([5, 1, 4, 9, 2, 3, 3, 1])
-    found = packing.best_bounds(np.array(lengths), counts, counts * lengths, 3)
-
-    def padding(bounds):
-        return sum(c * (min(b for b in bounds if b >= n) - n) for n, c in zip(lengths, counts))
-
-    assert padding(found) == min(padding((*b, 50)) for b in combinations(lengths[:-1], 2))
+    rng = random.Random(11)
+    for _ in range(60):
+        lengths = sorted(rng.sample(range(rng.choice([15, 200_000])), rng.randint(1, 11)))
+        counts = np.array([rng.randint(1, 9) for _ in lengths])
+        buckets = rng.randint(1, 5)
+
+        def padding(bounds):
+            return sum(c * (min(b for b in bounds if b >= n) - n) for n, c in zip(lengths, counts))
+
+        found = packing.best_bounds(np.array(lengths), counts, buckets)
+        inner = min(buckets, len(lengths)) - 1
+        assert len(found) <= buckets
+        assert padding(found) == min(padding((*b, lengths[-1])) for b in combinations(lengths[:-1], inner))
 
 
 def test_batches_keep_to_the_budget(spark):
