@@ -226,8 +226,9 @@ def candidates(listed: DataFrame, settled: DataFrame | None = None) -> DataFrame
                       for side, size in (("x", x_size), ("y", y_size)))
     both = x_size + y_size
     earlier = (F.col("x.id") < F.col("y.id")) | ((F.col("x.id") == F.col("y.id")) & (F.col("x.line") < F.col("y.line")))
-    return x.join(y, (F.col("x.word") == F.col("y.word")) & earlier
-                  & (F.col("y.shape").bitwiseAND(F.lit(1)) == 1) & _bitmaps_allow("x", "y", both)
+    # both sides of the join stay the same rows, so that Spark moves them once: a filter on y alone would split them
+    wanted = both * F.col("y.shape").bitwiseAND(F.lit(1)) > 0
+    return x.join(y, (F.col("x.word") == F.col("y.word")) & earlier & wanted & _bitmaps_allow("x", "y", both)
                   & (100 * F.least(x_size, y_size) >= MIN_PERCENT * F.greatest(x_size, y_size))
                   & ((100 + MIN_PERCENT) * F.least(x_rest, y_rest) >= MIN_PERCENT * both)).select(
         F.struct("x.id", "x.line").alias("a"), F.struct("y.id", "y.line").alias("b")).distinct()

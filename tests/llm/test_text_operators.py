@@ -112,6 +112,23 @@ def test_near_duplicate_groups(documents, texts):
     assert near_duplicates.group_near_duplicates(documents([])).count() == 0
 
 
+def test_similar_lines_are_listed_and_moved_once(spark, documents):
+    texts = similar_lines._texts(documents(["a b c d e", "a b c d e f", "x y"]), "doc_id", "text")
+    every, rank = similar_lines.scan_lines(texts)
+    numbers = similar_lines._by_document(every.select(F.struct("id", "line").alias("at")))
+    listed = similar_lines.list_lines(texts, numbers, rank)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # small lists would not be moved at all
+    try:
+        for settled, expected in ((None, [(1, 2)]), (every.where("id = 1"), [(1, 2)]), (every.where("id = 2"), [])):
+            pairs = similar_lines.candidates(listed, settled and settled.select("id", "line"))
+            assert [(r.a.id, r.b.id) for r in pairs.collect()] == expected
+            plan = pairs._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+            assert "ReusedExchange" in plan or not expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_similar_lines(spark, documents):
     rng = random.Random(3)
     lines = [_prose(rng, rng.randint(1, 30), 400) for _ in range(80)]
