@@ -24,10 +24,11 @@ def identity_keys(leads: DataFrame) -> DataFrame:
 
 def student_identity_clusters_of(leads: DataFrame) -> DataFrame:
     comp = connected_components(identity_keys(leads), node="lead_id", key="key")
-    x = comp.join(leads.select(F.col("id").alias("lead_id"), "student_id"), "lead_id")
+    # no side is small enough to broadcast, whatever the size of the file suggests
+    x = comp.join(leads.select(F.col("id").alias("lead_id"), "student_id").hint("merge"), "lead_id")
     sizes = x.groupBy("component").agg(F.count("*").alias("cluster_size"),
                                        F.count_distinct("student_id").alias("students"))
-    return x.join(sizes, "component").select("lead_id", F.col("component").alias("cluster_id"),
+    return x.join(sizes.hint("merge"), "component").select("lead_id", F.col("component").alias("cluster_id"),
                                              "cluster_size", "students")
 
 

@@ -1,3 +1,4 @@
+from leadflow.operators.graph import smaller_labels
 from leadflow.plans import identity as ID
 from tests.compare import duck
 
@@ -51,3 +52,14 @@ def test_chain_links_transitively(spark):
     leads = spark.createDataFrame(rows, "id long, student_id long, phone string, email string")
     got = {r.lead_id: (r.cluster_id, r.cluster_size) for r in ID.student_identity_clusters_of(leads).collect()}
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1), 5: (5, 1), 6: (6, 1)}
+
+
+def test_labels_are_never_broadcast(spark):
+    members = spark.createDataFrame([(1, "a"), (2, "a"), (2, "b"), (3, "b")], "node long, key string")
+    labels = spark.createDataFrame([(1, 1), (2, 2), (3, 3)], "node long, label long")
+    leads = spark.createDataFrame([(1, 10, "1", None)], "id long, student_id long, phone string, email string")
+    # limits make the tables look small, as a compressed file does
+    for rows in (smaller_labels(members.limit(4), labels.limit(3)), ID.student_identity_clusters_of(leads.limit(1))):
+        rows.collect()
+        assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert {r.node: r.label for r in smaller_labels(members, labels).collect()} == {1: 1, 2: 1, 3: 1}
