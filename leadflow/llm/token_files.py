@@ -19,11 +19,9 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
-from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -32,27 +30,31 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadflow.llm.text_blocks import release_memory
+from leadflow.llm.text_blocks import IS_SPACE, fold_ascii_case, release_memory, words
 from leadflow.session import work_dir
 from leadflow.sources.tables import read_table
 
-if TYPE_CHECKING:
-    from tokenizers import Tokenizer
-
 END_ID = 2
 MAX_BITS = 18
 LANE = 256
 PART_IDS = BLOCK_IDS = 1 << 18
-#: Distinct strings that each memory of a task keeps before it drops those seen once.
+#: Distinct strings that the memory of a task keeps before it drops those seen once.
 REMEMBERED = 200_000
-#: Stands for the end of a document among its words.
+#: Stands for the end of a document among its words and pieces.
 END = b"\n"
 BLOCK_BYTES = 2 << 20
 
-# Words of these characters are lower-cased and cut the same way by Python's own functions, as long as the
-# vocabulary asks for just these steps.
-_PLAIN_WORD = "^[!-~À-ÖØ-öø-ÿ]*$"
-_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|\n|[^\na-z0-9ß-öø-ÿ]+")
+# Words of these characters are lower-cased and cut into pieces the same way here, as long as the vocabulary asks for
+# just these steps: ASCII without the apostrophe, and the letters from À to ÿ, whose first byte is _LATIN.
+_PLAIN_PIECE = "^[!-&(-~ß-öø-ÿ]*$"
+_LATIN = 0xC3
+_SPACE, _LETTER, _DIGIT, _MARK, _ODD = range(5)
+_KINDS = np.full(256, _ODD, np.uint8)
+_KINDS[0x21:0x7F] = _MARK
+_KINDS[[*range(0x41, 0x5B), *range(0x61, 0x7B), _LATIN]] = _LETTER
+_KINDS[0x30:0x3A] = _DIGIT
+_KINDS[0x27] = _ODD
+_KINDS[IS_SPACE] = _SPACE
 _PLAIN_STEPS = ("NFC", r"\s+", "Lowercase", r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+", "ByteLevel")
 
 
@@ -68,11 +70,6 @@ class _Runs:
     def __init__(self, ids: np.ndarray, lengths: np.ndarray):
         self.ids, self.lengths = ids, lengths
 
-    @classmethod
-    def encoded(cls, encoder: Tokenizer, texts: list[str]) -> _Runs:
-        found = [e.ids for e in encoder.encode_batch_fast(texts, add_special_tokens=False)]
-        return cls(np.fromiter(chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64, len(found)))
-
     def take(self, which: np.ndarray) -> _Runs:
         lengths = self.lengths[which]
         ends = np.cumsum(lengths)
@@ -107,25 +104,27 @@ class _Memory:
         self._number = {texts[old]: new for new, old in enumerate(keep.tolist())}
         self._runs, self._used = self._runs.take(keep), self._used[keep] // 2
 
-    def take(self, texts: list) -> _Runs:
+    def take(self, texts: list, index: np.ndarray) -> _Runs:
+        """Ids of texts[i] for every i of `index`; no string stands in `texts` twice."""
         if len(self._number) > REMEMBERED:
             self._forget()
-        new = list(set(texts) - self._number.keys())
+        new = [text for text in texts if text not in self._number]
         if new:
             runs = self._encode(new)
             self._number.update(zip(new, range(len(self._number), len(self._number) + len(new)), strict=True))
             self._runs = self._runs.followed_by(runs)
             self._used = np.append(self._used, np.zeros(len(new), np.int64))
-        index = np.fromiter(map(self._number.__getitem__, texts), np.int64, len(texts))
-        self._used += np.bincount(index, minlength=len(self._used))
-        return self._runs.take(index)
+        number = np.fromiter(map(self._number.__getitem__, texts), np.int64, len(texts))
+        self._used[number] += np.bincount(index, minlength=len(texts))
+        return self._runs.take(number[index])
 
 
 class WordEncoder:
     """Token ids of texts, for a vocabulary that drops white space and encodes every word by itself.
 
-    Plain words are cut into pieces by the vocabulary's own rules, and the pieces go through the library; other
-    words go through it as they are. Both words and pieces are remembered.
+    Plain words are cut into pieces by the vocabulary's own rules, for a whole block of texts at once, and the pieces
+    go straight to the library's model. Other words go through the library's whole chain of steps as they are.
+    Both are remembered.
     """
 
     def __init__(self, path: str):
@@ -136,40 +135,79 @@ class WordEncoder:
         self._library = Tokenizer.from_file(path)
         self._library.no_truncation()
         self._library.no_padding()
-        inner = Tokenizer(self._library.model)
-        inner.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self._special = [t["content"] for t in spec["added_tokens"]]
-        self._has_plain_steps = _steps(spec) == _PLAIN_STEPS
-        self._pieces = _Memory(lambda pieces: _Runs.encoded(inner, pieces))
-        self._words = _Memory(self._encode_words)
-
-    def _encode_words(self, words: list[bytes]) -> _Runs:
-        texts = pa.array(words, pa.binary()).cast(pa.string())
-        plain = pc.match_substring_regex(texts, _PLAIN_WORD) if self._has_plain_steps else pa.array([False] * len(words))
+        self._model = self._library.model
+        self._special = [t["content"].encode() for t in spec["added_tokens"]]
+        # a special string of one kind of characters could not be told from a piece
+        self._has_plain_steps = _steps(spec) == _PLAIN_STEPS and all(
+            len(set(_KINDS[list(special)])) > 1 for special in self._special)
+        # the model reads each byte as a character of its own
+        byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._characters = {byte: character for c in (*range(0x21, 0x7F), *range(0xC0, 0x100)) for byte, character in zip(
+            chr(c).encode(), byte_level.pre_tokenize_str(chr(c))[0][0], strict=True)}
+        self._memory = _Memory(self._encode_new)
+
+    def _encode_new(self, strings: list[bytes]) -> _Runs:
+        texts = pa.array(strings, pa.binary()).cast(pa.string())
+        plain = pc.match_substring_regex(texts, _PLAIN_PIECE) if self._has_plain_steps else pa.array([False] * len(texts))
+        for special in self._special:
+            plain = pc.and_not(plain, pc.match_substring(texts, special.decode()))
+        odd = texts.filter(pc.invert(plain)).to_pylist()
+        chained = iter(self._library.encode_batch_fast(odd, add_special_tokens=False))
+        tokenize, characters = self._model.tokenize, self._characters
+        found = []
+        for string, is_plain in zip(strings, plain.to_numpy(zero_copy_only=False).tolist(), strict=True):
+            if is_plain:
+                piece = string.decode("latin-1")
+                found.append([t.id for t in tokenize(piece if string.isascii() else piece.translate(characters))])
+            else:
+                ids = next(chained).ids
+                found.append([END_ID] if string == END else ids)
+        return _Runs(np.fromiter(chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64, len(found)))
+
+    def _cut(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Bytes with plain words in lower case; where pieces and odd words start, and where they end."""
+        starts, ends, _ = words(data, offsets)
+        if not len(starts) or not self._has_plain_steps:
+            return data, starts, ends
+        kinds = _KINDS[data]
+        second = np.flatnonzero(data[:-1] == _LATIN) + 1
+        kinds[second] = np.where((data[second] == 0x97) | (data[second] == 0xB7), _ODD, _LETTER)  # × and ÷
+        odd = kinds == _ODD
+        whole = data.tobytes()
         for special in self._special:
-            plain = pc.and_not(plain, pc.match_substring(texts, special))
-        plain = plain.to_numpy(zero_copy_only=False) & (np.array(words, object) != END)
-        place, runs = np.zeros(len(words), np.int64), _Runs(np.array([END_ID], np.int32), np.ones(1, np.int64))
-        if not plain.all():
-            odd = np.array([w != END for w in words]) & ~plain
-            place[odd] = np.arange(odd.sum()) + 1
-            runs = runs.followed_by(_Runs.encoded(self._library, texts.filter(pa.array(odd)).to_pylist()))
-        if plain.any():
-            place[plain] = np.arange(plain.sum()) + len(runs.lengths)
-            joined = b"\n".join(w for w, p in zip(words, plain, strict=True) if p).decode()
-            pieces = _PIECES.findall(joined.lower() + "\n")
-            ends = np.array([i for i, piece in enumerate(pieces) if piece == "\n"])
-            runs = runs.followed_by(self._pieces.take([p for p in pieces if p != "\n"]).merged(ends - np.arange(len(ends))))
-        return runs.take(place)
+            at = whole.find(special)
+            while at >= 0:
+                odd[at] = True
+                at = whole.find(special, at + 1)
+        odd_words = np.unique(np.searchsorted(starts, np.flatnonzero(odd), side="right") - 1)
+        lower = fold_ascii_case(data)
+        lower[second] += ((data[second] < 0x9F) * 0x20).astype(np.uint8)
+        # a piece starts with a word, with another kind of character, and with every digit
+        cut = np.append(True, (kinds[1:] != kinds[:-1]) | (kinds[1:] == _DIGIT)) & (kinds != _SPACE)
+        cut[starts] = True
+        sizes = (ends - starts)[odd_words]
+        inside = np.repeat(starts[odd_words] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+        lower[inside], cut[inside] = data[inside], False
+        cut[starts[odd_words]] = True
+        pieces = np.flatnonzero(cut)
+        # it ends where the next one starts, or with its word
+        word_end = ends[np.searchsorted(starts, pieces, side="right") - 1]
+        return lower, pieces, np.minimum(np.append(pieces[1:], len(data)), word_end)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each followed by END_ID, and their number for each text."""
-        words, ends = [], []
-        for text in texts.cast(pa.binary()).to_pylist():
-            words += text.split()
-            words.append(END)
-            ends.append(len(words))
-        found = self._words.take(words).merged(np.array(ends, np.int64))
+        texts = texts.cast(pa.binary()).to_pylist()
+        data = np.frombuffer(b"".join(texts), np.uint8)
+        offsets = np.append(0, np.cumsum([len(text) for text in texts]))
+        data, starts, ends = self._cut(data, offsets)
+        bounds = np.append(0, np.cumsum(ends - starts)).astype(np.int32)
+        strings = pa.Array.from_buffers(pa.binary(), len(starts), [
+            None, pa.py_buffer(bounds), pa.py_buffer(data[~IS_SPACE[data]])]).dictionary_encode()
+        different = strings.dictionary.to_numpy(zero_copy_only=False).tolist()
+        # every text is followed by END
+        after = np.searchsorted(starts, offsets[1:])
+        index = np.insert(strings.indices.to_numpy(), after, len(different))
+        found = self._memory.take([*different, END], index).merged(after + np.arange(1, len(offsets)))
         return found.ids, found.lengths
 
 

@@ -84,6 +84,14 @@ def test_ids_equal_the_library(remembered, monkeypatch, tmp_path, spark, documen
         start += len(ids)
 
 
+def test_words_share_the_pieces_that_were_encoded():
+    import pyarrow as pa
+    encoder = token_files.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoder.encode(pa.array(["Ära ära, ÄRA. 121", None, "It's ÷", "ÄRA<|endoftext|>"]).fill_null(""))
+    assert set(encoder._memory._number) == {
+        token_files.END, b".", b",", b"1", b"2", *(w.encode() for w in ("ära", "It's", "÷", "ÄRA<|endoftext|>"))}
+
+
 def test_null_and_repeated_ids_and_no_rows(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = spark.createDataFrame([(7, "b"), (None, "a a"), (7, "b"), (7, None), (1, "c")], "doc_id int, text string")
