@@ -38,7 +38,7 @@ from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, IntegerType,
 
 from leadflow.llm.text_blocks import (SpanHasher, blocks, order_within_rows, packed_rows, runs, scramble, with_text,
                                       words)
-from leadflow.session import ensure_checkpoint_dir
+from leadflow.session import ensure_checkpoint_dir, stored
 from leadflow.sources.tables import read_table
 
 MIN_PERCENT = 75
@@ -173,7 +173,7 @@ def listed_lines(text: Column, numbers: Column, rank: np.ndarray, samples: int)
 
 def _by_document(places: DataFrame) -> DataFrame:
     """(id, numbers) from structs `at` (id, line), broadcast if they are few; a list is bounded by its document."""
-    lists = places.groupBy(F.col("at.id").alias("id")).agg(F.collect_list("at.line").alias("numbers")).checkpoint()
+    lists = stored(places.groupBy(F.col("at.id").alias("id")).agg(F.collect_list("at.line").alias("numbers")))
     size = lists.agg(F.sum(F.size("numbers") + 2)).first()[0] or 0
     return F.broadcast(lists) if size <= BROADCAST_NUMBERS else lists
 
@@ -257,7 +257,7 @@ def similar(left: pa.Array, right: pa.Array) -> pa.Array:
 
 def links(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) of lines whose word sets are similar."""
-    pairs = pairs.checkpoint()
+    pairs = stored(pairs)
     wanted = _by_document(pairs.select(F.explode(F.array("a", "b")).alias("at")).distinct())
     chosen = texts.join(wanted, "id").select("id", F.explode(F.arrays_zip(
         "numbers", pick_lines("text", "numbers").alias("words"))).alias("l")).select(
@@ -289,7 +289,7 @@ def judge_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     texts = _texts(docs, id_col, text_col)
     every, rank = scan_lines(texts)
     firsts = _first_lines(every)
-    found = links(texts, candidates(list_lines(texts, _by_document(firsts), rank))).checkpoint()
+    found = stored(links(texts, candidates(list_lines(texts, _by_document(firsts), rank))))
     ends = found.select(F.col("b").alias("at"), F.col("a.id").alias("partner"), F.lit(1).alias("later")).union(
         found.select(F.col("a").alias("at"), F.col("a.id").alias("partner"), F.lit(0).alias("later")))
     linked = ends.groupBy("at").agg(F.count("*").alias("n_links"), F.max("later").alias("later"),
@@ -314,8 +314,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     every, rank = scan_lines(texts)
     firsts = _first_lines(every)
     numbers = _by_document(firsts)
-    settled = links(texts, first_partners(list_lines(texts, numbers, rank, samples))).select(
-        "b.*").distinct().checkpoint()
+    settled = stored(links(texts, first_partners(list_lines(texts, numbers, rank, samples))).select("b.*").distinct())
     others = links(texts, candidates(list_lines(texts, numbers, rank), settled)).select("b.*").distinct()
     later = settled.union(others).select(F.struct("id", "line").alias("at"), F.lit(True).alias("later"))
     judged = every.join(firsts.join(later, "at", "left"), ["set_a", "set_b"]).select(
@@ -348,9 +347,9 @@ def document_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """`docs` without lines that repeat an earlier one; documents that lose every line with a word go too."""
-    judged = repeated_lines(docs).where(F.size("removed") > 0).select(
+    judged = stored(repeated_lines(docs).where(F.size("removed") > 0).select(
         F.col("doc_id").alias("_id"), F.col("removed").alias("_removed"),
-        (F.size("removed") == F.col("n_lines")).alias("_empty")).checkpoint()
+        (F.size("removed") == F.col("n_lines")).alias("_empty")))
     if (judged.agg(F.sum(F.size("_removed") + 2)).first()[0] or 0) <= BROADCAST_NUMBERS:
         judged = F.broadcast(judged)
     cut = packed_rows(docs, "doc_id", "text").join(judged, F.col("doc_id") == F.col("_id"), "left").where(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC session clock (all stored times are UTC
 # wall-clock values without zone), ANSI casts, adaptive execution with skew
@@ -84,5 +84,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     spark.sparkContext.setCheckpointDir(base)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """`df` as a checkpoint, for jobs that shuffle much in several steps.
+
+    The shuffle files behind it go as soon as it is written. Spark otherwise keeps them until its driver happens to
+    collect garbage, so that those of all steps can pile up.
+    """
+    spark, name = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        return df.select("*").checkpoint()  # a query takes the setting of the moment it is made
+    finally:
+        spark.conf.set(name, before)
+
+
 def env_flag(name: str) -> bool:
     return os.environ.get(name, "").lower() in ("1", "true", "yes")

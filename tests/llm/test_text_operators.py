@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from leadflow.llm import (html_text, html_training_pages, near_duplicates, packing, quality, repeated_passages, sharding,
                           similar_lines, suffix_arrays, token_counts, vector_search, word_bpe)
+from leadflow.session import ensure_checkpoint_dir, stored
 
 ODD = [None, "", "   \n\t ", "one", "a b c", "Straße é ñ 日本語 😀", "x" * 5000, "#$% | <b>\n\n#$% | <b>", "a\x00b \x1c c"]
 
@@ -129,6 +130,18 @@ def test_similar_lines_are_listed_and_moved_once(spark, documents):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
+def test_stored_rows_leave_no_shuffle_files(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in files.mkString("\n").split("\n") if "/shuffle_" in name}
+
+    ensure_checkpoint_dir(spark)
+    before = shuffled()
+    rows = stored(spark.range(1000).repartition(3, "id"))
+    assert not shuffled() - before
+    assert rows.count() == rows.distinct().count() == 1000
+
+
 def test_similar_lines(spark, documents):
     rng = random.Random(3)
     lines = [_prose(rng, rng.randint(1, 30), 400) for _ in range(80)]
