@@ -35,7 +35,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from leadflow.llm.text_blocks import (SpanHasher, blocks, fold_ascii_case, order_within_rows, run_hashes, scramble,
                                       windows_inside, words)
 from leadflow.operators.graph import connected_components
-from leadflow.session import ensure_checkpoint_dir
+from leadflow.session import ensure_checkpoint_dir, limit_batches
 from leadflow.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -259,6 +259,7 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The rows of `docs` without those that nearly repeat a document of smaller id."""
+    limit_batches(spark)
     groups = group_near_duplicates(docs).checkpoint()
     gone = groups.where(~F.col("kept")).select("doc_id").distinct()
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)

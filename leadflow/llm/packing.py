@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from leadflow.llm.numbering import number_rows
-from leadflow.session import ensure_checkpoint_dir
+from leadflow.session import ensure_checkpoint_dir, limit_batches
 from leadflow.sources.tables import read_table
 
 BUCKETS = 16
@@ -124,4 +124,5 @@ def document_batches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pack_kept(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Training batch of every row of `docs`."""
+    limit_batches(spark)
     return pack_documents(docs)

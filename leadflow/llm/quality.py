@@ -41,7 +41,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from leadflow.llm.text_blocks import (SpanHasher, blocks, order_within_rows, packed_rows, run_hashes, runs,
                                       windows_inside, words)
-from leadflow.session import ensure_checkpoint_dir
+from leadflow.session import ensure_checkpoint_dir, limit_batches
 from leadflow.sources.tables import read_table
 
 WINDOW_WORDS = 8
@@ -298,6 +298,7 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The rows of `docs` that the quality rules keep, in all their columns."""
     ensure_checkpoint_dir(spark)
+    limit_batches(spark)
     labels = read_table(spark, base_dir, "labels").select("doc_id", "quality")
     labelled = with_counts(docs.select("doc_id", "lang", "text")).drop("text").join(labels, "doc_id", "left")
     counted = with_counts(packed_rows(docs, "lang"), "_row.text")  # each text travels once

@@ -37,7 +37,7 @@ from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, IntegerType,
 
 from leadflow.llm.suffix_arrays import permuted_common_prefixes, suffix_array
 from leadflow.llm.text_blocks import SpanHasher, blocks, packed_rows, with_text
-from leadflow.session import ensure_checkpoint_dir
+from leadflow.session import ensure_checkpoint_dir, limit_batches
 from leadflow.sources.tables import read_table
 
 REPEAT_BYTES = 200
@@ -267,7 +267,9 @@ def repeated_passage_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """`docs` with every passage that repeats cut out of its text; no row goes. A NULL text stays NULL."""
+    limit_batches(spark)
     cut = cut_repeated_passages(packed_rows(docs, "doc_id", "text"))
+    changed = F.when(F.col("cut.n_removed") > 0, F.col("cut.kept_bytes"))  # other texts are not sent to the function
     text = F.when(F.col("text").isNull() | (F.col("cut.n_removed") == 0), F.col("text")).otherwise(
-        whole_characters("cut.kept_bytes"))
+        whole_characters(changed))
     return cut.select(with_text(text, docs).alias("_row")).select("_row.*")

@@ -38,7 +38,7 @@ from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, IntegerType,
 
 from leadflow.llm.text_blocks import (SpanHasher, blocks, order_within_rows, packed_rows, runs, scramble, with_text,
                                       words)
-from leadflow.session import ensure_checkpoint_dir, stored
+from leadflow.session import ensure_checkpoint_dir, limit_batches, stored
 from leadflow.sources.tables import read_table
 
 MIN_PERCENT = 75
@@ -347,6 +347,7 @@ def document_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """`docs` without lines that repeat an earlier one; documents that lose every line with a word go too."""
+    limit_batches(spark)
     judged = stored(repeated_lines(docs).where(F.size("removed") > 0).select(
         F.col("doc_id").alias("_id"), F.col("removed").alias("_removed"),
         (F.size("removed") == F.col("n_lines")).alias("_empty")))
@@ -354,5 +355,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) ->
         judged = F.broadcast(judged)
     cut = packed_rows(docs, "doc_id", "text").join(judged, F.col("doc_id") == F.col("_id"), "left").where(
         ~F.coalesce("_empty", F.lit(False)))
-    text = F.when(F.col("_id").isNull(), F.col("text")).otherwise(without_lines("text", "_removed"))
+    # a condition around the function does not keep texts from it: only NULL in their place spares them the way
+    changed = F.when(F.col("_id").isNotNull(), F.col("text"))
+    text = F.when(F.col("_id").isNull(), F.col("text")).otherwise(without_lines(changed, "_removed"))
     return cut.select(with_text(text, docs).alias("_row")).select("_row.*")

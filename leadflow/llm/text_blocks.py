@@ -36,7 +36,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     global _POWERS, _INVERSES
     if len(_POWERS) < n:
         for name, base in (("_POWERS", _BASE), ("_INVERSES", pow(_BASE, -1, 1 << 64))):
-            table = np.full(max(n, BLOCK_BYTES * 2), base, dtype=np.uint64)
+            table = np.full(max(n, BLOCK_BYTES + 1), base, dtype=np.uint64)
             table[0] = 1
             globals()[name] = np.multiply.accumulate(table)
     return _POWERS[:n], _INVERSES[:n]

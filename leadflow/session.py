@@ -84,6 +84,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     spark.sparkContext.setCheckpointDir(base)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Send rows to Python functions in batches of about 4 MB, unless the session names a size of its own.
+
+    Spark goes by the number of rows, which suits short ones. With whole texts a batch takes tens of megabytes, several
+    times over, and the executor's process keeps much of that memory after it is freed.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if name not in spark.conf.getAll:
+        spark.conf.set(name, "4m")
+
+
 def stored(df: DataFrame) -> DataFrame:
     """`df` as a checkpoint, for jobs that shuffle much in several steps.
 

@@ -7,12 +7,13 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from leadflow.llm import (html_text, html_training_pages, near_duplicates, packing, quality, repeated_passages, sharding,
                           similar_lines, suffix_arrays, token_counts, vector_search, word_bpe)
-from leadflow.session import ensure_checkpoint_dir, stored
+from leadflow.session import ensure_checkpoint_dir, limit_batches, stored
 
 ODD = [None, "", "   \n\t ", "one", "a b c", "Straße é ñ 日本語 😀", "x" * 5000, "#$% | <b>\n\n#$% | <b>", "a\x00b \x1c c"]
 
@@ -172,6 +173,43 @@ def test_similar_lines(spark, documents):
     assert sorted((r.doc_id, r.text) for r in kept) == [(1, "a b\nc d"), (3, "e f"), (4, None)]
 
 
+def test_only_texts_that_change_are_sent_to_be_cut(spark, documents, monkeypatch):
+    sent = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("string")
+    def counted(text, *_):
+        sent.add(len(text) - text.null_count)
+        return text.cast("string")
+
+    passage = "".join(chr(97 + i * i % 23) for i in range(211))
+    for module, name, stage, texts in (
+            (similar_lines, "without_lines", similar_lines.drop_repeated_lines, ["a b\nc d", "c d\ne f", "g h", "i j"]),
+            (repeated_passages, "whole_characters", repeated_passages.drop_repeated_passages,
+             [f"{passage} {passage}", "g h", "i j", None])):
+        monkeypatch.setattr(module, name, counted)
+        before = sent.value
+        assert len(stage(spark, documents(texts), "").collect()) == 4
+        assert sent.value - before == 1
+
+
+def test_texts_travel_in_small_batches(spark):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    texts = spark.range(0, 4000, 1, 1).select(F.repeat(F.lit("x"), 3000).alias("text"))
+    rows = F.arrow_udf(lambda text: pa.array([len(text)] * len(text), pa.int64()), "long")
+    before = spark.conf.getAll.get(name)
+    try:
+        spark.conf.unset(name)
+        limit_batches(spark)
+        assert texts.select(F.max(rows("text"))).first()[0] < 2000
+        spark.conf.set(name, "1m")
+        limit_batches(spark)
+        assert spark.conf.get(name) == "1m"
+    finally:
+        spark.conf.unset(name)
+        if before:
+            spark.conf.set(name, before)
+
+
 def test_suffix_array_and_common_prefixes(monkeypatch):
     rng = random.Random(2)
     for case in range(300):
