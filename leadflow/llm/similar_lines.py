@@ -14,8 +14,13 @@ similarity is at least 75 %. This is an exact set-similarity join:
     None of these filters can reject a similar pair.
 4.  The Jaccard similarity of the rest is computed from the lines themselves.
 
-`judge_lines` reports every link. Where only the repeated lines matter
-(`repeated_lines`), each line is first compared with the earliest line that
+`judge_lines` counts every link, but never makes a row for each. Lines are put
+into groups of near copies first, by the earliest line that shares a MinHash
+key. The join then only has to find groups that hold similar lines, and the
+lines of such groups are compared in blocks, each of which gives one count per
+line. How lines are grouped changes the time this takes, never a count.
+
+Where only the repeated lines matter (`repeated_lines`), each line is first compared with the earliest line that
 shares one of its MinHash samples. That settles nearly all members of a group
 of near copies with one comparison each. The full join then looks for earlier
 partners of the other lines only, among all lines, so the result is the same.
@@ -27,11 +32,12 @@ look more frequent than it is, which costs time but never a match.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, IntegerType, LongType, StringType, StructField,
                                StructType)
@@ -49,6 +55,15 @@ BROADCAST_NUMBERS = 4_000_000
 BROADCAST_LINES = 500_000
 #: MinHash samples per line; two similar lines share none with a probability of at most 0.25 ** SAMPLES.
 SAMPLES = 3
+#: Keys that put near copies into one group, each made of two MinHash samples.
+GROUP_KEYS = 3
+#: Lines are compared in blocks of about this many bytes, LINE_BYTES added for each line: at most 2,048 lines.
+COMPARED_BYTES = 1 << 20
+LINE_BYTES = 512
+#: Small blocks are compared together, up to this many lines.
+PACKED_LINES = 64
+#: Words that a block of lines is compared by at once.
+COMPARED_WORDS = 4096
 
 LISTED_LINE = StructType([StructField("line", IntegerType()), StructField("size", IntegerType()),
                           StructField("bits_0", LongType()), StructField("bits_1", LongType()),
@@ -79,9 +94,32 @@ def _distinct(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nda
     return hashes, line, np.searchsorted(line, np.arange(len(first)))
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lines of (id, text) rows as (id, line, set_a, set_b); then, with a NULL id, (counter, words) of the whole task."""
-    names = ["id", "line", "set_a", "set_b"]
+def _bitmaps(hashes: np.ndarray, line: np.ndarray, n: int) -> np.ndarray:
+    """128 bits for each of n lines: the parity of the number of its words that fall on each bit."""
+    bit = (scramble(hashes) & np.uint64(127)).astype(np.int64)
+    flips = np.bincount(line * 128 + bit, minlength=n * 128) & 1
+    return np.packbits(flips.astype(np.uint8).reshape(-1, 128), axis=1).view(np.uint64)
+
+
+def _group_fields(hashes: np.ndarray, line: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
+    """Size, parity bitmap and group keys of each line."""
+    size = np.diff(bounds)
+    bits = _bitmaps(hashes, line, len(size))
+    # word hashes are spread evenly, so that an odd factor is enough to put them in another order
+    factors = scramble(np.arange(1, 2 * GROUP_KEYS + 1, dtype=np.uint64)) | np.uint64(1)
+    samples = [np.minimum.reduceat(hashes * factor, bounds[:-1]) for factor in factors]
+    keys = np.stack([scramble(a + scramble(b)) for a, b in zip(samples[::2], samples[1::2])], axis=1)
+    ends = pa.array(np.arange(len(size) + 1, dtype=np.int32) * GROUP_KEYS)
+    return [pa.array(size.astype(np.int32)), _signed(bits[:, 0]), _signed(bits[:, 1]),
+            pa.ListArray.from_arrays(ends, _signed(keys.ravel()))]
+
+
+def _scan(batches: Iterator[pa.RecordBatch], grouped: bool) -> Iterator[pa.RecordBatch]:
+    """Lines of (id, text) rows as (id, line, set_a, set_b); then, with a NULL id, (counter, words) of the whole task.
+
+    `grouped` adds the columns of `_group_fields`.
+    """
+    names = ["id", "line", "set_a", "set_b"] + ["size", "bits_0", "bits_1", "keys"] * grouped
     total = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
     for batch in batches:
         ids = batch.column(0)
@@ -90,18 +128,30 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not len(row):
                 continue
             total += np.bincount((hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(total))
-            hashes, _, bounds = _distinct(hashes, first)
+            hashes, line, bounds = _distinct(hashes, first)
             a, b = (np.add.reduceat(scramble(hashes + np.uint64(i)), bounds[:-1]) for i in (1, 2))
             yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(row + at)), pa.array(number.astype(np.int32)), _signed(a), _signed(b)], names=names)
+                [ids.take(pa.array(row + at)), pa.array(number.astype(np.int32)), _signed(a), _signed(b)]
+                + (_group_fields(hashes, line, bounds) if grouped else []), names=names)
     some = np.flatnonzero(total)
+    rest = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64())][:len(names) - 3]
     yield pa.RecordBatch.from_arrays([pa.nulls(len(some), pa.int64()), pa.array(some.astype(np.int32)),
-                                      pa.array(total[some]), pa.nulls(len(some), pa.int64())], names=names)
+                                      pa.array(total[some]), *(pa.nulls(len(some), kind) for kind in rest)],
+                                     names=names)
 
 
-def scan_lines(texts: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """Every line that holds a word with its set fingerprint, and the rank of each word counter, rarest first."""
-    scanned = texts.select("id", "text").mapInArrow(_scan, "id long, line int, set_a long, set_b long").checkpoint()
+def scan_lines(texts: DataFrame, grouped: bool = False) -> tuple[DataFrame, np.ndarray]:
+    """Every line that holds a word with its set fingerprint, and the rank of each word counter, rarest first.
+
+    `grouped` adds what `leading_lines` needs.
+    """
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _scan(batches, grouped)
+
+    schema = "id long, line int, set_a long, set_b long"
+    if grouped:
+        schema += ", size int, bits_0 long, bits_1 long, keys array<long>"
+    scanned = texts.select("id", "text").mapInArrow(scan, schema).checkpoint()
     total = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
     counted = scanned.where("id IS NULL").groupBy("line").agg(F.sum("set_a"))
     for counter, n in counted.collect():  # at most 65,536 rows
@@ -130,9 +180,7 @@ def _list_lines(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray, rank:
     ranked = (rank[hashes >> top] << top) | (hashes & np.uint64((1 << int(top)) - 1))
     ranked, line, bounds = _distinct(ranked, first)
     size = np.diff(bounds)
-    bit = (scramble(ranked) & np.uint64(127)).astype(np.int64)
-    flips = np.bincount(line * 128 + bit, minlength=len(size) * 128) & 1
-    bits = np.packbits(flips.astype(np.uint8).reshape(-1, 128), axis=1).view(np.uint64)
+    bits = _bitmaps(ranked, line, len(size))
     if samples:
         length = np.full(len(size), samples)
         keys = np.stack([np.minimum.reduceat(scramble(ranked + np.uint64(i)), bounds[:-1])
@@ -191,18 +239,40 @@ def _bitmaps_allow(x: str, y: str, both: Column) -> Column:
     return share * distance <= (share - 2 * MIN_PERCENT) * both
 
 
+def _may_be_similar(x: str, y: str) -> Column:
+    """Whether the sizes and parity bitmaps of two lines allow the similarity."""
+    sizes = F.col(f"{x}.size"), F.col(f"{y}.size")
+    return (100 * F.least(*sizes) >= MIN_PERCENT * F.greatest(*sizes)) & _bitmaps_allow(x, y, sizes[0] + sizes[1])
+
+
+def leading_lines(every: DataFrame, firsts: DataFrame) -> DataFrame:
+    """(at, lead): the earliest line that shares a group key with `at`, the first line of a set, and may be similar."""
+    under = every.select(F.explode("keys").alias("key"), F.struct("id", "line", "size", "bits_0", "bits_1").alias("y"))
+    heads = under.withColumn("x", F.first("y").over(Window.partitionBy("key").orderBy("y.id", "y.line")))
+    return heads.where(((F.col("x.id") != F.col("y.id")) | (F.col("x.line") != F.col("y.line")))
+                       & _may_be_similar("x", "y")).groupBy(F.struct("y.id", "y.line").alias("at")).agg(
+        F.min(F.struct("x.id", "x.line")).alias("lead")).join(firsts.select("at"), "at", "left_semi")
+
+
 def first_partners(sampled: DataFrame) -> DataFrame:
     """Pairs (a, b): a line b with the earliest line a under each of its samples, where the filters allow it."""
     under = sampled.select(F.explode("keys").alias("key"),
                            F.struct("id", "line", "size", "bits_0", "bits_1").alias("y"))
     heads = under.groupBy("key").agg(F.min("y").alias("x"), F.count("*").alias("n")).where("n > 1")
-    sizes = F.col("x.size"), F.col("y.size")
     return under.join(heads, "key").where(
-        ((F.col("x.id") != F.col("y.id")) | (F.col("x.line") != F.col("y.line")))
-        & (100 * F.least(*sizes) >= MIN_PERCENT * F.greatest(*sizes)) & _bitmaps_allow("x", "y", sizes[0] + sizes[1])
+        ((F.col("x.id") != F.col("y.id")) | (F.col("x.line") != F.col("y.line"))) & _may_be_similar("x", "y")
     ).select(F.struct("x.id", "x.line").alias("a"), F.struct("y.id", "y.line").alias("b")).distinct()
 
 
+def in_groups(listed: DataFrame, leads: DataFrame) -> DataFrame:
+    """The listed lines under the place of their lead: `candidates` then gives pairs of different groups."""
+    leads = leads.select("at.id", "at.line", "lead")
+    leads = F.broadcast(leads) if leads.count() <= BROADCAST_LINES else leads
+    return listed.join(leads, ["id", "line"], "left").select(
+        F.coalesce("lead.id", "id").alias("id"), F.coalesce("lead.line", "line").alias("line"),
+        "size", "bits_0", "bits_1", "keys")
+
+
 def candidates(listed: DataFrame, settled: DataFrame | None = None) -> DataFrame:
     """Pairs (a, b) of listed lines, a the earlier, that pass every filter; all are structs (id, line).
 
@@ -255,18 +325,167 @@ def similar(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(found, pa.bool_())
 
 
+def _chosen_lines(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """(at, words) of the lines at `places`."""
+    return texts.join(_by_document(places), "id").select("id", F.explode(F.arrays_zip(
+        "numbers", pick_lines("text", "numbers").alias("words"))).alias("l")).select(
+        F.struct("id", F.col("l.numbers").alias("line")).alias("at"), F.col("l.words").alias("words"))
+
+
 def links(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) of lines whose word sets are similar."""
     pairs = stored(pairs)
-    wanted = _by_document(pairs.select(F.explode(F.array("a", "b")).alias("at")).distinct())
-    chosen = texts.join(wanted, "id").select("id", F.explode(F.arrays_zip(
-        "numbers", pick_lines("text", "numbers").alias("words"))).alias("l")).select(
-        F.struct("id", F.col("l.numbers").alias("line")).alias("at"), F.col("l.words").alias("words"))
+    chosen = _chosen_lines(texts, pairs.select(F.explode(F.array("a", "b")).alias("at")).distinct())
     left = chosen.select(F.col("at").alias("a"), F.col("words").alias("left"))
     right = chosen.select(F.col("at").alias("b"), F.col("words").alias("right"))
     return pairs.join(left, "a").join(right, "b").where(similar("left", "right")).select("a", "b")
 
 
+class _Block:
+    """Places and word sets of some lines."""
+
+    def __init__(self, ids: np.ndarray, lines: np.ndarray, sizes: np.ndarray, hashes: np.ndarray):
+        self.ids, self.lines, self.sizes, self.hashes = ids, lines, sizes, hashes
+
+    def __add__(self, other: _Block) -> _Block:
+        return _Block(*(np.concatenate(both) for both in zip(vars(self).values(), vars(other).values())))
+
+
+def _similar_lines(x: _Block, y: _Block) -> np.ndarray:
+    """Matrix of which lines of x are similar to which of y; rows of the same place do not count."""
+    same = x is y
+    both = x if same else x + y
+    _, word, uses = np.unique(both.hashes, return_inverse=True, return_counts=True)
+    shared = uses > 1  # other words are in one line only
+    line = np.repeat(np.arange(len(both.sizes)), both.sizes)[shared[word]]
+    word = (np.cumsum(shared) - 1)[word[shared[word]]]
+    common = np.zeros((len(x.sizes), len(y.sizes)), dtype=np.float32)
+    n = int(shared.sum())
+    for start in range(0, n, COMPARED_WORDS):
+        use = (word >= start) & (word < start + COMPARED_WORDS)
+        holds = np.zeros((len(both.sizes), min(COMPARED_WORDS, n - start)), dtype=np.float32)
+        holds[line[use], word[use] - start] = 1
+        common += holds[:len(x.sizes)] @ holds[-len(y.sizes):].T
+    needed = -(-MIN_PERCENT * (x.sizes[:, None] + y.sizes) // (100 + MIN_PERCENT))
+    found = common >= needed
+    if same:
+        found &= (x.ids[:, None] != x.ids) | (x.lines[:, None] != x.lines)
+    return found
+
+
+def _tally(x: _Block, y: _Block, found: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Of the lines of x that are similar to any of y: id, line, number of those, and the earliest one's id and line."""
+    n = found.sum(axis=1)
+    some = np.flatnonzero(n)
+    order = np.lexsort((y.lines, y.ids))
+    first = order[found[some][:, order].argmax(axis=1)] if len(some) else some
+    return x.ids[some], x.lines[some], n[some], y.ids[first], y.lines[first]
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links of each block's own lines with each other and with its guests, which follow them."""
+    key, own, compared = None, None, False
+    tallies: list[tuple[np.ndarray, ...]] = []
+
+    def compare_own() -> None:
+        nonlocal compared
+        if own is not None and not compared and len(own.ids) > 1:
+            tallies.append(_tally(own, own, _similar_lines(own, own)))
+        compared = True
+
+    def counted() -> pa.RecordBatch:
+        columns = [np.concatenate(c) for c in zip(*tallies)] if tallies else [np.zeros(0, np.int64)] * 5
+        tallies.clear()
+        return pa.RecordBatch.from_arrays([pa.array(c.astype(kind)) for c, kind in zip(
+            columns, (np.int64, np.int32, np.int64, np.int64, np.int32))], names=["id", "line", "n", "a_id", "a_line"])
+
+    for batch in batches:
+        sizes, hashes = [], []
+        for _, data, offsets in blocks(batch.column("words")):
+            _, _, first, found = _lines(data, offsets)
+            found, _, bounds = _distinct(found, first)
+            sizes.append(np.diff(bounds).astype(np.int32))
+            hashes.append(found)
+        if not sizes:
+            continue
+        sizes, hashes = np.concatenate(sizes), np.concatenate(hashes)
+        ends = np.append(0, np.cumsum(sizes, dtype=np.int64))
+        ids, lines = batch.column("id").to_numpy(), batch.column("line").to_numpy()
+        guest = batch.column("guest").to_numpy(zero_copy_only=False)
+        block = np.stack([batch.column(c).to_numpy().astype(np.int64)
+                          for c in ("host_id", "host_line", "part")], axis=1)
+        # words of different blocks never match, so that small blocks can be compared together
+        salt = scramble(scramble(scramble(block[:, 0].view(np.uint64)) + block[:, 1].view(np.uint64))
+                        + block[:, 2].view(np.uint64))
+        hashes ^= np.repeat(salt, sizes)
+
+        def rows(start: int, end: int) -> _Block:
+            return _Block(ids[start:end], lines[start:end], sizes[start:end], hashes[ends[start]:ends[end]])
+
+        cuts = [0, *(np.flatnonzero((block[1:] != block[:-1]).any(axis=1)) + 1).tolist(), len(block)]
+        at = 0
+        while at < len(cuts) - 1:
+            start, end = cuts[at], cuts[at + 1]
+            # the first and the last block of a batch may go on in another one
+            last = max(at, min(bisect_right(cuts, start + PACKED_LINES) - 1, len(cuts) - 2)) if at else at
+            if last > at:
+                some, visits = rows(start, cuts[last]), guest[start:cuts[last]]
+                tallies.append(_tally(some, some, _similar_lines(some, some) & ~(visits[:, None] & visits)))
+                at = last
+                continue
+            at += 1
+            if block[start].tolist() != key:
+                compare_own()
+                key, own, compared = block[start].tolist(), None, False
+            first_guest = start + int(np.searchsorted(guest[start:end], True))
+            if first_guest > start:
+                own = rows(start, first_guest) if own is None else own + rows(start, first_guest)
+            if own is not None and first_guest < end:
+                compare_own()
+                for low in range(first_guest, end, COMPARED_BYTES // LINE_BYTES):
+                    some = rows(low, min(low + COMPARED_BYTES // LINE_BYTES, end))
+                    found = _similar_lines(own, some)
+                    tallies += [_tally(own, some, found), _tally(some, own, found.T)]
+        yield counted()
+    compare_own()
+    yield counted()
+
+
+def count_links(texts: DataFrame, leads: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(at, n_links, partner) of each line that is similar to another one; `partner` is the earliest of those.
+
+    `leads` (at, lead) puts lines into groups; a line without a lead is in its own. `pairs` (a, b) names the different
+    groups that may hold lines similar to each other. A group is cut into blocks. Each block meets its own lines, those
+    of the blocks after it, and those of the smaller groups it is paired with.
+    """
+    groups = leads.select("lead").union(pairs.select(F.explode(F.array("a", "b")))).distinct()
+    alone = groups.select(F.col("lead").alias("at"), "lead").join(leads.select("at"), "at", "left_anti")
+    members = stored(leads.select("at", "lead").union(alone))
+    lines = stored(members.join(_chosen_lines(texts, members.select("at")), "at"))
+    weights = stored(lines.groupBy("lead").agg(F.sum(F.octet_length("words") + LINE_BYTES).alias("weight")).withColumn(
+        "blocks", F.ceil(F.col("weight") / COMPARED_BYTES).cast("int")))
+    part = F.pmod(F.xxhash64("at.id", "at.line"), F.col("blocks")).cast("int")
+    own = lines.join(weights, "lead").select(
+        F.col("lead").alias("host"), "at", "words", part.alias("own"),
+        F.explode(F.sequence(F.lit(0), part)).alias("part")).select(
+        "host", "part", (F.col("part") < F.col("own")).alias("guest"), "at", "words")
+    a, b = (weights.select(F.col("lead").alias(side), F.struct("weight", "blocks", "lead").alias(f"{side}_group"))
+            for side in "ab")
+    sides = F.col("a_group"), F.col("b_group")
+    visits = pairs.join(a, "a").join(b, "b").select(
+        F.greatest(*sides).alias("host"), F.least(*sides)["lead"].alias("lead"))
+    guests = lines.join(visits, "lead").select(
+        F.col("host.lead").alias("host"), F.explode(F.sequence(F.lit(0), F.col("host.blocks") - 1)).alias("part"),
+        F.lit(True).alias("guest"), "at", "words")
+    met = own.union(guests).select(F.col("host.id").alias("host_id"), F.col("host.line").alias("host_line"), "part",
+                                   "guest", "at.*", "words")
+    block = ["host_id", "host_line", "part"]
+    return met.repartition(*block).sortWithinPartitions(*block, "guest").mapInArrow(
+        _compare, "id long, line int, n long, a_id long, a_line int").groupBy(F.struct("id", "line").alias("at")).agg(
+        F.sum("n").alias("n_links"),
+        F.min(F.struct(F.col("a_id").alias("id"), F.col("a_line").alias("line"))).alias("partner"))
+
+
 def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where(
@@ -287,17 +506,16 @@ def judge_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     match. Rows that share an id are read as one document. Rows with a NULL id take no part.
     """
     texts = _texts(docs, id_col, text_col)
-    every, rank = scan_lines(texts)
-    firsts = _first_lines(every)
-    found = stored(links(texts, candidates(list_lines(texts, _by_document(firsts), rank))))
-    ends = found.select(F.col("b").alias("at"), F.col("a.id").alias("partner"), F.lit(1).alias("later")).union(
-        found.select(F.col("a").alias("at"), F.col("a.id").alias("partner"), F.lit(0).alias("later")))
-    linked = ends.groupBy("at").agg(F.count("*").alias("n_links"), F.max("later").alias("later"),
-                                    F.min("partner").alias("partner"))
-    sets = firsts.join(linked, "at", "left")
+    every, rank = scan_lines(texts, grouped=True)
+    firsts = stored(_first_lines(every))
+    leads = stored(leading_lines(every, firsts))
+    pairs = stored(candidates(in_groups(list_lines(texts, _by_document(firsts), rank), leads)))
+    sets = firsts.join(stored(count_links(texts, leads, pairs)), "at", "left")
     judged = every.join(sets, ["set_a", "set_b"]).select(
-        "id", "line", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.least("at.id", "partner").alias("class_id"),
-        ((F.struct("id", "line") != F.col("at")) | (F.coalesce("later", F.lit(0)) == 1)).alias("gone"))
+        "id", "line", F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.least("at.id", "partner.id").alias("class_id"),
+        ((F.struct("id", "line") != F.col("at")) | F.coalesce(F.col("partner") < F.col("at"), F.lit(False))
+         ).alias("gone"))
     return judged.groupBy("id").agg(
         F.count("*").alias("n_lines"), F.count_if("gone").alias("n_removed"),
         F.collect_list(F.when(F.col("gone"), F.col("line"))).alias("removed"), F.sum("n_links").alias("n_links"),

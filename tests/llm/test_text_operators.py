@@ -173,6 +173,38 @@ def test_similar_lines(spark, documents):
     assert sorted((r.doc_id, r.text) for r in kept) == [(1, "a b\nc d"), (3, "e f"), (4, None)]
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 5000])
+def test_links_of_near_copies_are_counted_without_pairs(documents, monkeypatch, block_bytes):
+    monkeypatch.setattr(similar_lines, "COMPARED_BYTES", block_bytes)  # small blocks: a group is cut into many
+    rng = random.Random(8)
+    stem = [f"s{i}" for i in range(30)]
+    lines = [" ".join(stem[:i % 30] + [f"d{i}"] + stem[i % 30 + 1:]) for i in range(150)]
+    for _ in range(60):  # small groups, some of them similar to only a part of another
+        words = _prose(rng, rng.randint(3, 25), 300).split()
+        lines += [" ".join(words[i:]) for i in range(rng.randint(1, 5)) if words[i:]]
+    rng.shuffle(lines)
+    texts = ["\n".join(lines[i:i + 4]) for i in range(0, len(lines), 4)]
+    places, sets = {}, []
+    for doc, text in enumerate(texts, start=1):
+        for line in text.split("\n"):
+            places.setdefault(frozenset(line.split()), doc)
+            sets.append((doc, frozenset(line.split())))
+    near = {x: [y for y in places if y != x and 100 * len(x & y) >= 75 * len(x | y)] for x in places}
+    expected = {}
+    for doc, words in sets:
+        n, group = expected.get(doc, (0, doc))
+        expected[doc] = n + len(near[words]), min(group, *(places[y] for y in [words, *near[words]]))
+    found = similar_lines.judge_lines(documents(texts)).collect()
+    assert {r.doc_id: (r.n_links, r.class_id) for r in found} == expected
+
+    texts = similar_lines._texts(documents(texts), "doc_id", "text")
+    every, rank = similar_lines.scan_lines(texts, grouped=True)
+    firsts = similar_lines._first_lines(every)
+    listed = similar_lines.list_lines(texts, similar_lines._by_document(firsts), rank)
+    pairs = similar_lines.candidates(similar_lines.in_groups(listed, similar_lines.leading_lines(every, firsts)))
+    assert pairs.count() < len(places) < sum(map(len, near.values())) / 50
+
+
 def test_only_texts_that_change_are_sent_to_be_cut(spark, documents, monkeypatch):
     sent = spark.sparkContext.accumulator(0)
 
