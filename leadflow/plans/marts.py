@@ -47,8 +47,9 @@ def _lead_base(t: Tables) -> DataFrame:
         F.lit(True).alias("_applied"), F.max(F.coalesce(F.col("offer_letter") != "", F.lit(False))).alias("_has_letter"))
     staff = t.staff.select(F.col("id").alias("_sid"), full_name("first_name", "last_name").alias("_sname"),
                            F.col("branch_id").alias("_sbranch"))
-    x = (t.leads.withColumnRenamed("id", "lead_id").join(tag_flags_of(t.lead_tags), "lead_id", "left")
-         .join(history, "lead_id", "left").join(applied, "student_id", "left"))
+    # students first: the columns of all other joins are then dealt by lead once, and stay there
+    x = (t.leads.withColumnRenamed("id", "lead_id").join(applied, "student_id", "left")
+         .join(tag_flags_of(t.lead_tags), "lead_id", "left").join(history, "lead_id", "left"))
     for role, fk in (("associate", "associate_id"), ("counsellor", "counsellor_id"),
                      ("admission_agent", "admission_agent_id")):
         s = staff.select(F.col("_sid").alias(f"_{role}_id"), F.col("_sname").alias(f"{role}_name"),
