@@ -9,7 +9,7 @@ neither loses nor repeats a call.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,16 +29,19 @@ def _use_rocksdb(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
-def new_calls(stream: DataFrame) -> DataFrame:
-    """First arrival of every call id, with its talk seconds."""
-    return stream.dropDuplicates(["id"]).select(*CALL_COLUMNS, call_seconds().alias("seconds"))
+def new_calls(stream: DataFrame, *columns: str | Column) -> DataFrame:
+    """First arrival of every call id, with the `columns` and its talk seconds.
+
+    They are taken before the calls are dealt by id, so that nothing else of a call is moved.
+    """
+    return stream.select("id", *columns, call_seconds().alias("seconds")).dropDuplicates(["id"])
 
 
 def start_call_ingest(spark: SparkSession, source: str, target: str, checkpoint: str,
                       available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append each new call once to the Parquet table at `target` (exactly-once file sink)."""
     _use_rocksdb(spark)
-    w = (new_calls(read_stream(spark, source, max_files_per_trigger))
+    w = (new_calls(read_stream(spark, source, max_files_per_trigger), *[c for c in CALL_COLUMNS if c != "id"])
          .writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start(target)
@@ -55,7 +58,7 @@ def call_log_stream_ingest(spark: SparkSession, base_dir: str, out_dir: str | No
 def call_increments(calls: DataFrame) -> DataFrame:
     """Per (local day, service, lead): new calls, connected calls, talk seconds."""
     sec = F.col("seconds")
-    return calls.groupBy(local_date("created_at").alias("day"), "service", "lead_id").agg(
+    return calls.groupBy("day", "service", "lead_id").agg(
         F.count("id").alias("calls"), F.count_if(F.coalesce(sec > 10, F.lit(False))).alias("connected"),
         F.sum(sec).alias("seconds"))
 
@@ -73,7 +76,9 @@ def start_daily_call_counts(spark: SparkSession, source: str, root: str, availab
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         call_increments(batch).write.mode("overwrite").parquet(f"{inc_root}/batch={batch_id}")
 
-    w = (new_calls(read_stream(spark, source, max_files_per_trigger)).writeStream
+    calls = new_calls(read_stream(spark, source, max_files_per_trigger),
+                      local_date("created_at").alias("day"), "service", "lead_id")
+    w = (calls.writeStream
          .foreachBatch(write_batch).option("checkpointLocation", f"{root.rstrip('/')}/_checkpoint"))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()

@@ -73,3 +73,23 @@ def test_later_merges_with_default_arguments_add_to_the_copy(spark, odd, tmp_pat
     for name in ("a", "b", "a"):
         SS.status_audit_merge(spark, f"{tmp_path}/{name}", path)
     assert_same(SS.read_audit(spark, path), SS.STATUS_AUDIT_MERGE_SQL, odd)
+
+
+def test_only_what_is_counted_of_a_call_is_dealt_by_its_id(spark, sf001, capsys):
+    query = SC.start_daily_call_counts(spark, f"{sf001}/call_log.parquet", tempfile.mkdtemp(prefix="daily-"))
+    query.awaitTermination()
+    capsys.readouterr()
+    query.explain()
+    lines = capsys.readouterr().out.splitlines()
+    dealt = lines[next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(id" in line) + 1]
+    assert "Project" in dealt and "AS day" in dealt and "AS seconds" in dealt
+
+
+def test_daily_counts_of_calls_with_missing_values(spark, odd, tmp_path):
+    """Made-up gaps: calls without lead, service, time, status or duration are counted as the rest."""
+    calls = spark.read.parquet(f"{odd}/call_log.parquet")
+    for k, name in enumerate(["lead_id", "service", "created_at", "status", "call_duration", "duration"]):
+        calls = calls.withColumn(name, F.when(F.col("id") % 7 != k, F.col(name)))
+    calls.coalesce(1).write.parquet(f"{tmp_path}/written")
+    os.rename(next(tmp_path.glob("written/*.parquet")), tmp_path / "call_log.parquet")
+    assert_same(SC.daily_call_counts_stream(spark, str(tmp_path)), SC.DAILY_CALL_COUNTS_STREAM_SQL, str(tmp_path))
