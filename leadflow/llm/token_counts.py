op4_token_counts: encode every different word once

Symptom: counting tokens takes 927 CPU seconds a GB, nearly all of it in Python.
Evidence: the tokenizers library encoded every text in full, though most of its words had just been encoded in other texts. On 10,000 documents, 5.2 million words hold 0.6 million different ones.
Fix: where the vocabulary encodes words one by one, texts are cut into words and each different word of about 8 million characters is encoded once. Other vocabularies and very long texts are encoded as before. Freed memory is given back after each batch.
Effect: at 0.6 GB of input CPU 668 -> 590 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 59 -> 46 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6678 -> 4529 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 167 -> 113 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 316 -> 248 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,20 +1,27 @@
 """Token counts of whole texts, huge ones included, as the tokenizers library gives them.
 
-Short texts are encoded in groups. A long text is encoded in overlapping
-chunks, so that memory depends on the chunk and not on the text. Two chunks
-are spliced at a word that both encode alike: same place, same tokens. Where
-such a word ends, both have a word boundary, and since the splitting pattern
-looks back no further than the last boundary, everything after it is encoded
-as it would be in the whole text. The word must end well before the first
-chunk does, so that nothing cut off there can have changed it. If an overlap
-holds no such word (a long run without boundaries), it is doubled, up to both
-chunks becoming one.
+Short texts are encoded in groups. If the vocabulary never joins white space to
+what stands before it, a group is cut into words, and equal words are encoded
+once.
+
+A long text is encoded in overlapping chunks, so that memory depends on the
+chunk and not on the text. Two chunks are spliced at a word that both encode
+alike: same place, same tokens. Where such a word ends, both have a word
+boundary, and since the splitting pattern looks back no further than the last
+boundary, everything after it is encoded as it would be in the whole text. The
+word must end well before the first chunk does, so that nothing cut off there
+can have changed it. If an overlap holds no such word (a long run without
+boundaries), it is doubled, up to both chunks becoming one.
 """
 
 from __future__ import annotations
 
 import os
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from leadflow.llm.text_blocks import release_memory
 from leadflow.sources.tables import read_table
 
 CHUNK_CHARS = 60_000
@@ -29,6 +37,12 @@ OVERLAP_CHARS = 256
 #: Longer than any special token and than what the splitting pattern looks ahead.
 MARGIN_CHARS = 32
 GROUP_CHARS = 500_000
+#: Characters of texts whose words are looked up together: more of them repeat more words, but take more memory.
+SHARED_CHARS = 8_000_000
+#: Characters of different words that are encoded at a time.
+WORDS_CHARS = 50_000
+#: White space and what follows it. The control characters 1C to 1F are white space to Python, but not to vocabularies.
+WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
 LIMIT = 512
 
 
@@ -97,38 +111,65 @@ def count_long(tokenizer, text: str, chunk: int = CHUNK_CHARS, overlap: int = OV
     return total + len(left.ids) - done
 
 
-def count_all(tokenizer, texts: list[str | None]) -> np.ndarray:
-    counts = np.zeros(len(texts), dtype=np.int64)
-    group: list[int] = []
-    size = 0
-
-    def flush() -> None:
-        for i, e in zip(group, tokenizer.encode_batch_fast([texts[i] for i in group], add_special_tokens=False),
-                        strict=True):
-            counts[i] = len(e)
-        group.clear()
-
-    for i, text in enumerate(texts):
-        if not text:
-            continue
-        if len(text) > CHUNK_CHARS:
-            counts[i] = count_long(tokenizer, text)
-            continue
-        group.append(i)
+def groups(texts: Iterable[str], chars: int) -> Iterator[list[str]]:
+    """Consecutive texts of about `chars` characters together."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
         size += len(text)
-        if size > GROUP_CHARS:
-            flush()
-            size = 0
-    flush()
-    return counts
+        if size > chars:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
+def encodes_words_alone(tokenizer) -> bool:
+    """Whether the tokens of a text are those of its words (see WORD), each encoded by itself."""
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    split = tokenizer.pre_tokenizer
+    return (tokenizer.normalizer is None and isinstance(split, ByteLevel) and split.use_regex
+            and not split.add_prefix_space
+            and not any(t.lstrip or t.rstrip or t.single_word or re.search(r"\s", t.content)
+                        for t in tokenizer.get_added_tokens_decoder().values()))
+
+
+def count_whole(tokenizer, texts: list[str]) -> list[int]:
+    return [len(e) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def count_by_words(tokenizer, texts: list[str]) -> list[int]:
+    """As count_whole(), with every different word encoded once."""
+    number = defaultdict(count().__next__)
+    found = [np.fromiter(map(number.__getitem__, WORD.findall(text)), np.int32) for text in texts]
+    counts = [np.zeros(0, np.int64)]
+    for words in groups(number, WORDS_CHARS):
+        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        counts.append(np.bincount(np.array(encoding.word_ids, dtype=np.int64), minlength=len(words)))
+    counts = np.concatenate(counts)
+    return [int(counts[words].sum()) for words in found]
+
+
+def count_all(tokenizer, texts: Iterable[str | None]) -> np.ndarray:
+    count_short, chars = ((count_by_words, SHARED_CHARS) if encodes_words_alone(tokenizer) else
+                          (count_whole, GROUP_CHARS))
+    counts = []
+    for group in groups((text or "" for text in texts), chars):
+        short = count_short(tokenizer, [text if len(text) <= CHUNK_CHARS else "" for text in group])
+        counts += [count_long(tokenizer, text) if len(text) > CHUNK_CHARS else n
+                   for text, n in zip(group, short, strict=True)]
+    return np.array(counts, dtype=np.int64)
 
 
 def token_count(text: Column, tokenizer_path: str) -> Column:
     """Tokens of each whole text; 0 for a NULL or empty one. Special strings in a text count as their token."""
-    def count(texts: pa.Array) -> pa.Array:
-        return pa.array(count_all(load_tokenizer(tokenizer_path), texts.to_pylist()))
+    def tokens(texts: pa.Array) -> pa.Array:
+        found = count_all(load_tokenizer(tokenizer_path), (text.as_py() for text in texts))
+        release_memory()
+        return pa.array(found)
 
-    return F.arrow_udf(count, LongType())(text)
+    return F.arrow_udf(tokens, LongType())(text)
 
 
 def document_token_counts(spark: SparkSession, base_dir: str, tokenizer_path: str | None = None) -> DataFrame:

@@ -301,6 +301,39 @@ def test_token_counts(documents, texts):
         i: len(tokenizer.encode(t or "", add_special_tokens=False)) for i, t in enumerate(cases, start=1)}
 
 
+@pytest.mark.parametrize("vocabulary", ["byte_bpe_50k", "word_bpe_49k"])
+def test_counts_by_words_are_those_of_whole_texts(vocabulary):
+    """Made-up texts full of unusual white space and control characters."""
+    tokenizer = token_counts.load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], f"{vocabulary}.json"))
+    rng = random.Random(6)
+    parts = [" ", " ", "  ", "\n", "\t", "\r\n", "\x0b", "\x1c", "\x1f", "\x85", "\xa0", "\u180e", "\u2003", "\u200b", "\u3000",
+             "a", "the", "é", "e\u0301", "I'll", "'s", "12", "½", "!?", "日本", "<|endoftext|>", "\0", "🙂"]
+    texts = [None, "", " ", *("".join(rng.choices(parts, k=rng.randint(1, 60))) for _ in range(3000))]
+    assert token_counts.count_all(tokenizer, texts).tolist() == [
+        len(tokenizer.encode(t or "", add_special_tokens=False)) for t in texts]
+
+
+def test_equal_words_are_encoded_once():
+    class Recorder:
+        """Passes everything on to the library and keeps the number of characters it was given to encode."""
+        chars = 0
+
+        def __getattr__(self, name):
+            found = getattr(tokenizer, name)
+            if not name.startswith("encode"):
+                return found
+
+            def encode(texts, **options):
+                self.chars += sum(map(len, texts))
+                return found(texts, **options)
+            return encode
+
+    tokenizer = token_counts.load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    recorder, texts = Recorder(), ["one two three four " * 50] * 20
+    assert token_counts.count_all(recorder, texts).tolist() == [len(tokenizer.encode(t)) for t in texts]
+    assert 0 < recorder.chars < 40
+
+
 def test_spliced_chunks_count_like_the_whole_text():
     tokenizer = token_counts.load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rng = random.Random(4)
